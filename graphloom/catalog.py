@@ -1,0 +1,92 @@
+"""The recipe catalogue: the worked example graph and its source tables.
+
+Three vertex sources (recipes, categories, ingredients) and two link sources
+(recipe to category, recipe to ingredient).  Label and property names keep
+the source files' spellings (``incredient``, ``avaialbleBy``), since they
+are the names stored in the graph.  Keys are integers (recipe_id,
+category_id) or text (incredient_name); every other property is stored as
+text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from graphloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource
+from graphloom.schema import EdgeLabel, GraphSchema, VertexLabel
+from graphloom.sources.tables import read_tables
+
+RECIPE = "recipe"
+CATEGORIES = "categories"
+INGREDIENT = "incredient"
+AVAILABLE_BY = "avaialbleBy"
+CONTAINS = "contains"
+
+# Recipe properties in declared order.
+RECIPE_PROPERTIES = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
+CONTAINS_PROPERTIES = ("comment", "qty", "unit")
+
+_text = T.StringType()
+RECIPE_GRAPH = GraphSchema(
+    property_types={
+        "recipe_id": T.LongType(),
+        **{p: _text for p in RECIPE_PROPERTIES},
+        "category_id": T.LongType(),
+        "category": _text,
+        "incredient_name": _text,
+        **{p: _text for p in CONTAINS_PROPERTIES},
+    },
+    vertices=(
+        VertexLabel(RECIPE, "recipe_id", RECIPE_PROPERTIES),
+        VertexLabel(CATEGORIES, "category_id", ("category",)),
+        VertexLabel(INGREDIENT, "incredient_name"),
+    ),
+    edges=(
+        EdgeLabel(AVAILABLE_BY, RECIPE, CATEGORIES),
+        EdgeLabel(CONTAINS, RECIPE, INGREDIENT, CONTAINS_PROPERTIES),
+    ),
+)
+
+RECIPE_LOAD = LoadSpec(
+    schema=RECIPE_GRAPH,
+    vertex_sources=(
+        VertexSource("recipes", RECIPE),
+        VertexSource("categories", CATEGORIES),
+        VertexSource("ingredients", INGREDIENT),
+    ),
+    edge_sources=(
+        EdgeSource("recipe_categories", AVAILABLE_BY, "recipe_id", "category_id"),
+        EdgeSource(
+            "recipe_ingredients", CONTAINS, "recipe_id", "incredient_name", order_by="line_no", row_ref="line_no"
+        ),
+    ),
+)
+
+SOURCE_TABLES = ("recipes", "categories", "ingredients", "recipe_categories", "recipe_ingredients")
+UPDATE_TABLE = "update_lines"
+
+# The typed record an update line carries: the recipe source schema.
+RECIPE_RECORD = T.StructType(
+    [
+        T.StructField("recipe_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("sodium", T.DoubleType()),
+        T.StructField("date", T.TimestampType()),
+        T.StructField("calories", T.DoubleType()),
+        T.StructField("descr", T.StringType()),
+        T.StructField("protein", T.StringType()),
+        T.StructField("fat", T.StringType()),
+        T.StructField("rating", T.DoubleType()),
+    ]
+)
+
+
+def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five catalogue source tables of ``folder`` as DataFrames."""
+    return read_tables(spark, folder, list(SOURCE_TABLES))
+
+
+def recipe_plan(spark: SparkSession, folder: str) -> LoadPlan:
+    """The lazy catalogue graph over the source tables of ``folder``."""
+    return LoadPlan(RECIPE_LOAD, source_tables(spark, folder))

@@ -1,0 +1,53 @@
+"""Parsing JSON update bodies under a fixed record schema.
+
+Rules, applied per field of the schema:
+
+* a field that is absent, JSON null, or of a JSON type that does not fit its
+  column is null (a quoted number in an integer column, a string in a
+  double column, ``5.0`` for an integer key);
+* a JSON number given for a text column yields its JSON text;
+* timestamps are ISO-8601 text read as UTC;
+* unknown fields are ignored.
+
+The body itself is classified as a JSON object or not; anything else (empty
+text, ``not json``, an array, a bare scalar) is malformed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# JSON value kinds (as named by schema_of_variant) a text column accepts:
+# strings, and numbers, which keep their JSON text.
+_TEXT_COMPATIBLE = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
+
+
+def is_json_object(body: Column) -> Column:
+    """True when the text is a JSON object (``{}`` included), else false."""
+    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+
+
+def parse_json_record(body: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object body into a struct of ``schema`` with the rules above."""
+    parsed = F.from_json(body, schema, {"timeZone": "UTC", "mode": "PERMISSIVE"})
+    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    if not text_fields:
+        return parsed
+    variant = F.try_parse_json(body)
+    fields = []
+    for f in schema.fields:
+        value = parsed[f.name]
+        if f.name in text_fields:
+            kind = F.schema_of_variant(F.try_variant_get(variant, f"$['{f.name}']", "variant"))
+            # When the variant parse gives up (duplicate keys), keep from_json's value.
+            ok = variant.isNull() | kind.rlike(_TEXT_COMPATIBLE)
+            value = F.when(ok, value)
+        fields.append(value.alias(f.name))
+    return F.when(parsed.isNotNull(), F.struct(*fields))
+
+
+def field_names(body: Column) -> Column:
+    """Top-level field names of a JSON object body (null for non-objects)."""
+    return F.json_object_keys(body)

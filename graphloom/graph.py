@@ -1,0 +1,165 @@
+"""A named graph stored as one Parquet table per label.
+
+Layout under ``<root>/<name>``::
+
+    _schema.json                         the declared schema, saved once
+    vertices/<label>/batch=<n>/...        one directory per upsert
+    edges/<label>/batch=<n>/...
+
+Every upsert writes its (already merged) rows to a new ``batch=<n>``
+directory, ``n`` one above the highest present, so a write never touches a
+path that a plan reads.  Readers take only batches whose ``_SUCCESS``
+marker exists: an unfinished batch is invisible.  Across batches the merge
+rule is the same as within one: per key and property, the non-null value of
+the latest batch wins, and a null never erases a value.
+
+A write is proportional to its batch, but a read of several batches merges
+the whole label with one shuffle.  :meth:`Graph.compact` writes the merged
+state as a new *base* batch; reads then start at the newest base.
+
+Labels are written by one writer at a time (a lock per label), so vertex
+and edge labels can be loaded from several threads at once.
+"""
+
+from __future__ import annotations
+
+import threading
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from graphloom import fs
+from graphloom.functions.ids import vertex_id
+from graphloom.operators.merge import latest_non_null
+from graphloom.schema import GraphSchema
+
+_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+_LOCKS_GUARD = threading.Lock()
+
+BASE_MARKER = "_BASE"
+
+
+def _label_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS[path]
+
+
+class Graph:
+    """Open (or create) the graph ``name`` under ``root`` with ``schema``.
+
+    Re-opening with the same schema is a no-op; a different schema raises.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: GraphSchema):
+        self.spark = spark
+        self.name = name
+        self.schema = schema
+        self.path = f"{root.rstrip('/')}/{name}"
+        schema_path = f"{self.path}/_schema.json"
+        if fs.exists(spark, schema_path):
+            stored = GraphSchema.from_json(fs.read_text(spark, schema_path))
+            if stored.to_json() != schema.to_json():
+                raise ValueError(f"graph {name!r} exists with a different schema")
+        else:
+            fs.mkdirs(spark, self.path)
+            fs.write_text(spark, schema_path, schema.to_json(), overwrite=True)
+
+    # ----------------------------------------------------------------- paths
+    def label_path(self, kind: str, label: str) -> str:
+        return f"{self.path}/{kind}/{label}"
+
+    def _batch_numbers(self, kind: str, label: str) -> list[int]:
+        out = []
+        for name in fs.list_dirs(self.spark, self.label_path(kind, label)):
+            if name.startswith("batch="):
+                try:
+                    out.append(int(name.split("=", 1)[1]))
+                except ValueError:
+                    continue
+        return sorted(out)
+
+    def committed_batches(self, kind: str, label: str) -> list[int]:
+        """Batches readers see: committed ones from the newest base on."""
+        base = self.label_path(kind, label)
+        done = [n for n in self._batch_numbers(kind, label) if fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS")]
+        bases = [n for n in done if fs.exists(self.spark, f"{base}/batch={n}/{BASE_MARKER}")]
+        if bases:
+            done = [n for n in done if n >= bases[-1]]
+        return done
+
+    # ----------------------------------------------------------------- reads
+    def _read(self, kind: str, label: str) -> DataFrame:
+        struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
+        batches = self.committed_batches(kind, label)
+        base = self.label_path(kind, label)
+        if not batches:
+            return self.spark.createDataFrame([], struct)
+        if len(batches) == 1:
+            return self.spark.read.schema(struct).parquet(f"{base}/batch={batches[0]}")
+        paths = [f"{base}/batch={n}" for n in batches]
+        rows = self.spark.read.option("basePath", base).parquet(*paths)
+        if kind == "vertices":
+            v = self.schema.vertex(label)
+            keys, props = [v.key], list(v.properties)
+        else:
+            keys, props = ["src", "dst"], list(self.schema.edge(label).properties)
+        if props:
+            merged = rows.groupBy(*keys).agg(*[latest_non_null(p, F.col("batch")) for p in props])
+        else:
+            merged = rows.select(*keys).distinct()
+        if kind == "vertices":
+            merged = merged.withColumns({"id": vertex_id(label, F.col(keys[0])), "label": F.lit(label)})
+        else:
+            merged = merged.withColumn("label", F.lit(label))
+        return merged.select(*[f.name for f in struct.fields])
+
+    def vertices(self, label: str | None = None) -> DataFrame:
+        """One label's vertices, or all labels padded with nulls."""
+        if label is not None:
+            return self._read("vertices", label)
+        return _union([self._read("vertices", v.name) for v in self.schema.vertices])
+
+    def edges(self, label: str | None = None) -> DataFrame:
+        """One label's edges, or all labels padded with nulls."""
+        if label is not None:
+            return self._read("edges", label)
+        return _union([self._read("edges", e.name) for e in self.schema.edges])
+
+    # ---------------------------------------------------------------- writes
+    def _write(self, kind: str, label: str, rows: DataFrame, base: bool = False, batch: int | None = None) -> int:
+        struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
+        path = self.label_path(kind, label)
+        with _label_lock(path):
+            n = batch if batch is not None else max(self._batch_numbers(kind, label), default=-1) + 1
+            target = f"{path}/batch={n}"
+            rows.write.mode("overwrite").parquet(target)
+            if base:
+                fs.write_text(self.spark, f"{target}/{BASE_MARKER}", "", overwrite=True)
+        return n
+
+    def next_batch(self, kind: str, label: str) -> int:
+        return max(self._batch_numbers(kind, label), default=-1) + 1
+
+    def upsert_vertices(self, label: str, rows: DataFrame, batch: int | None = None) -> int:
+        """Store merged vertex rows (``id, label, key, properties``) as a new batch."""
+        return self._write("vertices", label, rows, batch=batch)
+
+    def upsert_edges(self, label: str, rows: DataFrame, batch: int | None = None) -> int:
+        """Store merged edge rows (``src, dst, label, properties``) as a new batch."""
+        return self._write("edges", label, rows, batch=batch)
+
+    def batch_committed(self, kind: str, label: str, batch: int) -> bool:
+        return fs.exists(self.spark, f"{self.label_path(kind, label)}/batch={batch}/_SUCCESS")
+
+    def compact(self, kind: str, label: str) -> int:
+        """Write the merged state of a label as a new base batch."""
+        return self._write(kind, label, self._read(kind, label), base=True)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

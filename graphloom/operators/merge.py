@@ -1,0 +1,39 @@
+"""Merging many records of one key into one: the last non-null value wins.
+
+For each property the value comes from the greatest row, among the key's
+rows where that property is non-null, in the order ``(*order, *properties)``
+(the caller's ordering columns, then the property values themselves in
+declared order; nulls lowest, text by code points).  A null never erases a
+value.  Because the order ends with every property, the result does not
+depend on input order or partitioning.
+
+This is one ``groupBy`` with ``max_by`` aggregates, which Spark evaluates
+with a map-side partial aggregation: a hot key costs one row per partition
+in the shuffle, not one row per record.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_non_null(prop: str, ordering: Column) -> Column:
+    """``max_by(prop, ordering)`` over the rows where ``prop`` is non-null."""
+    return F.max_by(F.col(prop), F.when(F.col(prop).isNotNull(), ordering)).alias(prop)
+
+
+def merge_latest(
+    df: DataFrame,
+    keys: Sequence[str],
+    properties: Sequence[str],
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """One row per ``keys`` with each property merged as described above."""
+    if not properties:
+        return df.select(*keys).distinct()
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ordering = F.struct(*order_cols, *[F.col(p) for p in properties])
+    return df.groupBy(*keys).agg(*[latest_non_null(p, ordering) for p in properties])

@@ -1,0 +1 @@
+"""Whole-graph plans: loading source tables as a graph and reading it back."""

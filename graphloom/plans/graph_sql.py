@@ -1,0 +1,146 @@
+"""Reference SQL (DuckDB) for the graph jobs of :mod:`graphloom.plans.graph_jobs`.
+
+Each constant states, over the source tables registered as views under their
+own names, the rows the job of the same name returns.  Tests run both and
+compare.
+"""
+
+from graphloom.plans.duckdb_text import RECIPE_TEXT_COLUMNS, latest, text_key
+
+_RECIPE_PROPS = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
+_RECIPE_ORDER = ", ".join(f"{p} DESC NULLS LAST" for p in _RECIPE_PROPS)
+
+RECIPE_TEXT = f"""
+SELECT recipe_id, {", ".join(RECIPE_TEXT_COLUMNS)} FROM recipes
+"""
+
+RECIPE_VERTICES_SQL = f"""
+WITH t AS ({RECIPE_TEXT})
+SELECT 'recipe:' || CAST(recipe_id AS VARCHAR) AS id, 'recipe' AS label, recipe_id,
+       {", ".join(latest(p, _RECIPE_ORDER) for p in _RECIPE_PROPS)}
+FROM t WHERE recipe_id IS NOT NULL GROUP BY recipe_id
+"""
+
+CATEGORY_VERTICES_SQL = """
+SELECT 'categories:' || CAST(category_id AS VARCHAR) AS id, 'categories' AS label, category_id,
+       first(category ORDER BY category DESC NULLS LAST) FILTER (WHERE category IS NOT NULL) AS category
+FROM categories WHERE category_id IS NOT NULL GROUP BY category_id
+"""
+
+INGREDIENT_VERTICES_SQL = """
+SELECT DISTINCT 'incredient:' || incredient_name AS id, 'incredient' AS label, incredient_name
+FROM ingredients WHERE incredient_name IS NOT NULL
+"""
+
+AVAILABLE_BY_EDGES_SQL = """
+SELECT DISTINCT 'recipe:' || CAST(recipe_id AS VARCHAR) AS src, 'categories:' || CAST(category_id AS VARCHAR) AS dst,
+       'avaialbleBy' AS label
+FROM recipe_categories WHERE recipe_id IS NOT NULL AND category_id IS NOT NULL
+"""
+
+_CONTAINS_ACCEPTED = f"""
+SELECT line_no, 'recipe:' || CAST({text_key('recipe_id')} AS VARCHAR) AS src, 'incredient:' || incredient_name AS dst,
+       comment, qty, unit
+FROM recipe_ingredients
+WHERE recipe_id IS NOT NULL AND incredient_name IS NOT NULL AND {text_key('recipe_id')} IS NOT NULL
+"""
+
+CONTAINS_EDGES_SQL = f"""
+WITH a AS ({_CONTAINS_ACCEPTED})
+SELECT src, dst, 'contains' AS label,
+       {", ".join(latest(p, "line_no DESC") for p in ("comment", "qty", "unit"))}
+FROM a GROUP BY src, dst
+"""
+
+EDGE_SINGLE_SQL = f"""
+WITH a AS ({_CONTAINS_ACCEPTED})
+SELECT src, dst, 'contains' AS label,
+       {", ".join(latest(p, "comment DESC NULLS LAST, qty DESC NULLS LAST, unit DESC NULLS LAST") for p in ("comment", "qty", "unit"))}
+FROM a GROUP BY src, dst
+"""
+
+VERTEX_CONFORM_SQL = """
+SELECT 'recipe' AS label, CAST(recipe_id AS VARCHAR) AS key_text,
+       'recipe:' || CAST(recipe_id AS VARCHAR) AS id,
+       CASE WHEN recipe_id IS NULL THEN 'null_key' END AS reason
+FROM recipes
+UNION ALL
+SELECT 'categories', CAST(category_id AS VARCHAR), 'categories:' || CAST(category_id AS VARCHAR),
+       CASE WHEN category_id IS NULL THEN 'null_key' END
+FROM categories
+UNION ALL
+SELECT 'incredient', incredient_name, 'incredient:' || incredient_name,
+       CASE WHEN incredient_name IS NULL THEN 'null_key' END
+FROM ingredients
+"""
+
+EDGE_CONFORM_SQL = f"""
+SELECT 'avaialbleBy' AS label, CAST(NULL AS BIGINT) AS line_no,
+       CASE WHEN category_id IS NOT NULL THEN 'recipe:' || CAST(recipe_id AS VARCHAR) END AS src,
+       CASE WHEN recipe_id IS NOT NULL THEN 'categories:' || CAST(category_id AS VARCHAR) END AS dst,
+       CASE WHEN recipe_id IS NULL OR category_id IS NULL THEN 'null_key' END AS reason
+FROM recipe_categories
+UNION ALL
+SELECT 'contains', line_no,
+       CASE WHEN incredient_name IS NOT NULL THEN 'recipe:' || CAST({text_key('recipe_id')} AS VARCHAR) END,
+       CASE WHEN {text_key('recipe_id')} IS NOT NULL THEN 'incredient:' || incredient_name END,
+       CASE WHEN recipe_id IS NULL OR incredient_name IS NULL THEN 'null_key'
+            WHEN {text_key('recipe_id')} IS NULL THEN 'bad_key' END
+FROM recipe_ingredients
+"""
+
+REJECTED_ROWS_SQL = f"""
+SELECT 'recipe' AS label, 'null_key' AS reason, CAST(NULL AS VARCHAR) AS raw_key, CAST(NULL AS BIGINT) AS line_no
+FROM recipes WHERE recipe_id IS NULL
+UNION ALL
+SELECT 'categories', 'null_key', NULL, NULL FROM categories WHERE category_id IS NULL
+UNION ALL
+SELECT 'incredient', 'null_key', NULL, NULL FROM ingredients WHERE incredient_name IS NULL
+UNION ALL
+SELECT 'avaialbleBy', 'null_key', NULL, NULL FROM recipe_categories WHERE recipe_id IS NULL OR category_id IS NULL
+UNION ALL
+SELECT 'contains', CASE WHEN recipe_id IS NULL OR incredient_name IS NULL THEN 'null_key' ELSE 'bad_key' END,
+       CASE WHEN recipe_id IS NULL OR incredient_name IS NULL THEN NULL ELSE recipe_id END, line_no
+FROM recipe_ingredients
+WHERE recipe_id IS NULL OR incredient_name IS NULL OR {text_key('recipe_id')} IS NULL
+"""
+
+PROPERTY_CAST_SQL = RECIPE_TEXT
+
+VERTEX_LABEL_SQL = "SELECT *, 'recipe' AS label FROM recipes"
+
+EDGE_LABEL_SQL = """
+SELECT recipe_id, category_id, 'recipe' AS srcLabel, 'categories' AS dstLabel, 'avaialbleBy' AS edgeLabel
+FROM recipe_categories
+"""
+
+EDGE_PROJECT_SQL = """
+SELECT 'recipe:' || CAST(recipe_id AS VARCHAR) AS src, 'categories:' || CAST(category_id AS VARCHAR) AS dst,
+       'avaialbleBy' AS label
+FROM recipe_categories
+"""
+
+EDGE_PROJECT_PROPS_SQL = f"""
+SELECT line_no, 'recipe:' || CAST({text_key('recipe_id')} AS VARCHAR) AS src, 'incredient:' || incredient_name AS dst,
+       'contains' AS label, comment, qty, unit
+FROM recipe_ingredients
+"""
+
+VERTEX_ID_SQL = f"""
+SELECT DISTINCT recipe_id AS raw, 'recipe:' || CAST({text_key('recipe_id')} AS VARCHAR) AS id
+FROM recipe_ingredients WHERE recipe_id IS NOT NULL
+"""
+
+VERTEX_UPSERT_SQL = """
+SELECT 'categories:' || CAST(category_id AS VARCHAR) AS id, 'categories' AS label, category_id,
+       CASE WHEN category_id % 2 = 0 AND category IS NOT NULL THEN upper(category) ELSE category END AS category
+FROM categories
+"""
+
+EDGE_UPSERT_SQL = f"""
+WITH a AS ({_CONTAINS_ACCEPTED})
+SELECT src, dst, 'contains' AS label,
+       {latest("comment", "line_no DESC")}, {latest("qty", "line_no DESC")},
+       upper(first(unit ORDER BY line_no DESC) FILTER (WHERE unit IS NOT NULL)) AS unit
+FROM a GROUP BY src, dst
+"""

@@ -1,0 +1,236 @@
+"""Loading a set of entity and link tables as one graph.
+
+A :class:`LoadSpec` says which source table feeds which label and through
+which columns.  :class:`LoadPlan` turns source DataFrames into the lazy plans
+of every label (check, split, merge): it can be queried directly, like a
+stored graph, and Catalyst prunes it down to the columns and labels a query
+uses.  :func:`load_graph` writes those plans into a :class:`~graphloom.graph.Graph`,
+one label at a time or several at once, and reports per-label counts.
+"""
+
+from __future__ import annotations
+
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from graphloom.functions.ids import vertex_id
+from graphloom.graph import Graph
+from graphloom.operators.conform import check_edges, check_vertices, conform_edges, conform_vertices
+from graphloom.operators.merge import merge_latest
+from graphloom.schema import GraphSchema
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+        T.StructField("rows_written", T.LongType()),
+        T.StructField("seconds", T.DoubleType()),
+    ]
+)
+
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("raw_key", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class VertexSource:
+    """A table whose rows become vertices of ``label``.
+
+    ``key`` is the source column holding the label's key (default: the key's
+    name); ``properties`` maps property names to source columns (default:
+    every declared property, by name).
+    """
+
+    table: str
+    label: str
+    key: str | None = None
+    properties: dict[str, str] | None = None
+
+
+@dataclass(frozen=True)
+class EdgeSource:
+    """A link table whose rows become edges of ``label``.
+
+    ``order_by`` is a column that orders the rows of one edge for the merge
+    (later wins); ``row_ref`` identifies a source row in the quarantine.
+    """
+
+    table: str
+    label: str
+    src_key: str
+    dst_key: str
+    properties: dict[str, str] | None = None
+    order_by: str | None = None
+    row_ref: str | None = None
+
+
+@dataclass(frozen=True)
+class LoadSpec:
+    schema: GraphSchema
+    vertex_sources: tuple[VertexSource, ...]
+    edge_sources: tuple[EdgeSource, ...] = field(default=())
+
+    def vertex_source(self, label: str) -> VertexSource:
+        return next(s for s in self.vertex_sources if s.label == label)
+
+    def edge_source(self, label: str) -> EdgeSource:
+        return next(s for s in self.edge_sources if s.label == label)
+
+
+class LoadPlan:
+    """Lazy per-label plans over source DataFrames; a graph view that was never written."""
+
+    def __init__(self, spec: LoadSpec, tables: dict[str, DataFrame]):
+        self.spec = spec
+        self.schema = spec.schema
+        self.tables = tables
+
+    # ------------------------------------------------------------- checking
+    def checked_vertices(self, label: str) -> DataFrame:
+        s = self.spec.vertex_source(label)
+        return check_vertices(self.tables[s.table], self.schema, label, s.key, s.properties)
+
+    def checked_edges(self, label: str) -> DataFrame:
+        s = self.spec.edge_source(label)
+        return check_edges(
+            self.tables[s.table], self.schema, label, s.src_key, s.dst_key, s.properties, s.order_by, s.row_ref
+        )
+
+    def checked(self, kind: str, label: str) -> DataFrame:
+        return self.checked_vertices(label) if kind == "vertices" else self.checked_edges(label)
+
+    # -------------------------------------------------------------- merging
+    def merge_vertices(self, checked: DataFrame, label: str) -> DataFrame:
+        v = self.schema.vertex(label)
+        accepted = conform_vertices(checked, self.schema, label).accepted
+        merged = merge_latest(accepted, [v.key], list(v.properties))
+        return merged.select(
+            vertex_id(label, F.col(v.key)).alias("id"), F.lit(label).alias("label"), v.key, *v.properties
+        )
+
+    def merge_edges(self, checked: DataFrame, label: str) -> DataFrame:
+        e = self.schema.edge(label)
+        accepted = conform_edges(checked, self.schema, label).accepted
+        order = ["_order"] if "_order" in accepted.columns else []
+        merged = merge_latest(accepted, ["src", "dst"], list(e.properties), order)
+        return merged.select("src", "dst", F.lit(label).alias("label"), *e.properties)
+
+    def merged(self, kind: str, label: str, checked: DataFrame | None = None) -> DataFrame:
+        checked = checked if checked is not None else self.checked(kind, label)
+        if kind == "vertices":
+            return self.merge_vertices(checked, label)
+        return self.merge_edges(checked, label)
+
+    # ------------------------------------------------------- the graph view
+    def vertices(self, label: str) -> DataFrame:
+        return self.merged("vertices", label)
+
+    def edges(self, label: str) -> DataFrame:
+        return self.merged("edges", label)
+
+    def rejected(self, kind: str | None = None, label: str | None = None) -> DataFrame:
+        """Every refused source row: ``label, reason, raw_key, line_no``."""
+        frames = []
+        for k, labels in self.labels():
+            for name in labels:
+                if (kind is None or kind == k) and (label is None or label == name):
+                    checked = self.checked(k, name)
+                    if k == "vertices":
+                        frames.append(conform_vertices(checked, self.schema, name).rejected)
+                    else:
+                        frames.append(conform_edges(checked, self.schema, name).rejected)
+        out = frames[0]
+        for df in frames[1:]:
+            out = out.unionByName(df)
+        return out
+
+    def labels(self) -> list[tuple[str, list[str]]]:
+        return [
+            ("vertices", [s.label for s in self.spec.vertex_sources]),
+            ("edges", [s.label for s in self.spec.edge_sources]),
+        ]
+
+
+def _load_label(graph: Graph, plan: LoadPlan, kind: str, label: str) -> tuple:
+    spark = graph.spark
+    spark.sparkContext.setJobDescription(f"load {kind} {label}")
+    start = time.perf_counter()
+    counted = Observation(f"read_{kind}_{label}")
+    checked = plan.checked(kind, label).observe(
+        counted,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
+    )
+    written = Observation(f"written_{kind}_{label}")
+    merged = plan.merged(kind, label, checked).observe(written, F.count(F.lit(1)).alias("rows_written"))
+    if kind == "vertices":
+        batch = graph.upsert_vertices(label, merged)
+    else:
+        batch = graph.upsert_edges(label, merged)
+    rejected = plan.rejected(kind, label)
+    rejected.write.mode("overwrite").parquet(f"{graph.path}/rejected/{kind}/{label}/batch={batch}")
+    seconds = time.perf_counter() - start
+    read = counted.get
+    return (
+        "vertex" if kind == "vertices" else "edge",
+        label,
+        int(read["rows_read"]),
+        int(read["rows_rejected"]),
+        int(written.get["rows_written"]),
+        float(seconds),
+    )
+
+
+def load_graph(graph: Graph, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
+    """Write every label of ``plan`` into ``graph``; return the per-label report.
+
+    With ``parallelism`` above 1, labels are written as concurrent Spark jobs
+    (vertex and edge labels alike: edges never read vertices, so write order
+    does not matter).  The load waits for every label, then raises the first
+    failure if any label failed; a load is not atomic across labels, and
+    running it again is safe.
+    """
+    work = [(kind, name) for kind, labels in plan.labels() for name in labels]
+    if parallelism <= 1:
+        rows = [_load_label(graph, plan, kind, name) for kind, name in work]
+    else:
+        task = inheritable_thread_target(lambda item: _load_label(graph, plan, *item))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = [pool.submit(task, item) for item in work]
+            errors = [f.exception() for f in futures]
+            failed = [e for e in errors if e is not None]
+            if failed:
+                raise failed[0]
+            rows = [f.result() for f in futures]
+    return graph.spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def read_rejected(spark: SparkSession, graph: Graph) -> DataFrame:
+    """The quarantine of the latest load of every label of ``graph``."""
+    from graphloom import fs
+
+    paths = []
+    for kind in ("vertices", "edges"):
+        for label in fs.list_dirs(spark, f"{graph.path}/rejected/{kind}"):
+            base = f"{graph.path}/rejected/{kind}/{label}"
+            batches = sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, base) if n.startswith("batch="))
+            done = [b for b in batches if fs.exists(spark, f"{base}/batch={b}/_SUCCESS")]
+            if done:
+                paths.append(f"{base}/batch={done[-1]}")
+    if not paths:
+        return spark.createDataFrame([], REJECTED_SCHEMA)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(*paths)

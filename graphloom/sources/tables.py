@@ -1,0 +1,14 @@
+"""Reading source tables stored as Parquet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a DataFrame (filters and columns push down)."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in names}

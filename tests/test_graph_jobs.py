@@ -1,0 +1,34 @@
+"""Graph jobs against their reference SQL, on the small and the odd tables."""
+
+import pytest
+
+from graphloom.plans import graph_jobs as jobs
+from graphloom.plans import graph_sql as sql
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+CASES = [
+    (jobs.recipe_vertices, sql.RECIPE_VERTICES_SQL),
+    (jobs.category_vertices, sql.CATEGORY_VERTICES_SQL),
+    (jobs.ingredient_vertices, sql.INGREDIENT_VERTICES_SQL),
+    (jobs.available_by_edges, sql.AVAILABLE_BY_EDGES_SQL),
+    (jobs.contains_edges, sql.CONTAINS_EDGES_SQL),
+    (jobs.edge_single, sql.EDGE_SINGLE_SQL),
+    (jobs.vertex_conform, sql.VERTEX_CONFORM_SQL),
+    (jobs.edge_conform, sql.EDGE_CONFORM_SQL),
+    (jobs.rejected_rows, sql.REJECTED_ROWS_SQL),
+    (jobs.property_cast, sql.PROPERTY_CAST_SQL),
+    (jobs.vertex_label_job, sql.VERTEX_LABEL_SQL),
+    (jobs.edge_label_job, sql.EDGE_LABEL_SQL),
+    (jobs.edge_project_job, sql.EDGE_PROJECT_SQL),
+    (jobs.edge_project_props, sql.EDGE_PROJECT_PROPS_SQL),
+    (jobs.vertex_id_job, sql.VERTEX_ID_SQL),
+    (jobs.vertex_upsert, sql.VERTEX_UPSERT_SQL),
+    (jobs.edge_upsert, sql.EDGE_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf_small", "odd"])
+@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference(spark, request, folder_name, job, reference):
+    folder = request.getfixturevalue(folder_name)
+    assert_same_rows(spark_rows(job(spark, folder)), duckdb_rows(folder, reference))
