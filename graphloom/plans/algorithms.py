@@ -1,0 +1,222 @@
+"""Iterative graph algorithms as Spark jobs.
+
+Each iteration is a few joins and aggregations over edge tables; the state
+carried between iterations is written with ``checkpoint()`` to the
+session's shared checkpoint folder, which cuts the lineage (plans stay
+small) and survives the loss of executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from graphloom.catalog import AVAILABLE_BY, CATEGORIES, CONTAINS, INGREDIENT, RECIPE, RECIPE_GRAPH
+from graphloom.plans.analytics import int_key_of, key_of
+from graphloom.session import checkpoint_root
+
+
+def _persist(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# ------------------------------------------------------ connected components
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, as ``u, v`` with ``u != v``."""
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    return both.filter(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = _undirected(edges)
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    both = _undirected(edges)
+    low = both.filter(F.col("v") < F.col("u"))
+    m = low.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = low.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return spokes.unionByName(centre).filter(F.col("a") != F.col("b"))
+
+
+def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``id, component``: the smallest id of each node's connected component.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    every component into a star around its smallest node in O(log^2 n)
+    rounds; a round that changes no edge ends the loop.  Ids are compared as
+    text by code points.
+    """
+    current = _persist(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).filter(F.col("a") != F.col("b")).distinct())
+    for _ in range(max_rounds):
+        nxt = _small_star(_large_star(current))
+        nxt = _persist(nxt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        current = nxt
+        if same:
+            break
+    labels = _undirected(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    all_nodes = nodes.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
+        edges.select(F.col("dst").alias("id"))
+    ).distinct()
+    out = all_nodes.join(labels, all_nodes["id"] == labels["u"], "left")
+    return out.select("id", F.coalesce("component", "id").alias("component"))
+
+
+def connected_components(g) -> DataFrame:
+    """Connected components of the catalogue graph, edge direction ignored."""
+    nodes = None
+    for v in RECIPE_GRAPH.vertices:
+        ids = g.vertices(v.name).select("id")
+        nodes = ids if nodes is None else nodes.unionByName(ids)
+    edges = None
+    for e in RECIPE_GRAPH.edges:
+        part = g.edges(e.name).select("src", "dst")
+        edges = part if edges is None else edges.unionByName(part)
+    return components(nodes, edges)
+
+
+# ------------------------------------------------------------------ pagerank
+
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 300, check_every: int = 5
+) -> DataFrame:
+    """PageRank over an undirected edge list ``src, dst``: ``id, score``.
+
+    ``P(v) = (1 - d)/N + d * sum over neighbours u of P(u)/deg(u)``, deg the
+    number of distinct neighbours; every node has a neighbour, so scores sum
+    to one.  Iteration starts from the degree-proportional vector (the fixed
+    point without teleport).  Every ``check_every`` iterations the scores
+    are checkpointed and the loop stops once no score moved by more than
+    ``tol`` times itself in the last iteration.  The adjacency, with
+    ``1/deg`` attached, is partitioned by source node once and kept, so an
+    iteration shuffles only per-partition partial sums.
+    """
+    spark = edges.sparkSession
+    adj = (
+        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+        .filter(F.col("u") != F.col("v"))
+        .distinct()
+    )
+    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adj = _persist(adj.join(deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")).repartition(parts, "u"))
+    stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("two_e")).first()
+    n, two_e = int(stats["n"]), float(stats["two_e"])
+    teleport = (1.0 - damping) / n
+
+    def step(ranks: DataFrame) -> DataFrame:
+        contrib = adj.join(ranks, "u").select("v", (F.col("p") * F.col("w")).alias("c"))
+        new = contrib.groupBy("v").agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("p"))
+        return new.select(F.col("v").alias("u"), "p")
+
+    ranks = _persist(deg.select("u", (F.col("deg") / F.lit(two_e)).alias("p")).repartition(parts, "u"))
+    done = 0
+    while done < max_iter:
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        previous = _persist(ranks)
+        ranks = _persist(step(previous))
+        done += check_every
+        delta = ranks.join(previous.withColumnRenamed("p", "old"), "u").agg(
+            F.max(F.abs(F.col("p") - F.col("old")) / F.col("p")).alias("d")
+        ).first()["d"]
+        if delta is None or delta <= tol:
+            break
+    return ranks.select(F.col("u").alias("id"), F.col("p").alias("score"))
+
+
+def ingredient_pagerank(g) -> DataFrame:
+    """PageRank of ingredient nodes over the recipe-ingredient graph."""
+    ranks = pagerank(g.edges(CONTAINS).select("src", "dst"))
+    prefix = f"{INGREDIENT}:"
+    ingredients = ranks.filter(F.col("id").startswith(prefix))
+    return ingredients.select(key_of(F.col("id"), INGREDIENT).alias("incredient_name"), "score")
+
+
+# -------------------------------------------------------- ingredient distance
+
+
+def ingredient_distance(g, source: str = "kosher salt", max_hops: int = 1000) -> DataFrame:
+    """Recipe hops from one ingredient to every ingredient reachable from it.
+
+    A breadth-first search over the bipartite recipe-ingredient graph: each
+    level joins the ingredient frontier to the recipes using it (each recipe
+    expanded once) and those recipes to their ingredients not seen yet.
+    """
+    e = g.edges(CONTAINS).select("src", "dst")
+    start = f"{INGREDIENT}:{source}"
+    spark = e.sparkSession
+    seen = _persist(e.filter(F.col("dst") == start).select("dst").distinct().withColumn("hops", F.lit(0)))
+    frontier = seen.select("dst")
+    used = _persist(spark.createDataFrame([], "src string"))
+    hops = 0
+    while not frontier.isEmpty() and hops < max_hops:
+        hops += 1
+        recipes = e.join(frontier, "dst", "left_semi").select("src").distinct().join(used, "src", "left_anti")
+        recipes = _persist(recipes)
+        used = _persist(used.unionByName(recipes))
+        reached = e.join(recipes, "src", "left_semi").select("dst").distinct().join(seen, "dst", "left_anti")
+        reached = _persist(reached)
+        seen = _persist(seen.unionByName(reached.withColumn("hops", F.lit(hops))))
+        frontier = reached
+    return seen.select(key_of(F.col("dst"), INGREDIENT).alias("incredient_name"), F.col("hops").cast("int"))
+
+
+# ------------------------------------------------ category affinity propagation
+
+
+def category_affinity_propagation(g, max_rounds: int = 20) -> DataFrame:
+    """Suggest a category for recipes that have none, spreading until stable.
+
+    Per round, each ingredient carries a vote count per category (recipes
+    using it in that category); an uncategorised recipe with ingredients
+    takes the category with the most votes over its ingredients (ties: the
+    smallest category id).  Recipes assigned in one round vote in the next.
+    Votes are aggregated per ingredient first, so no recipe pair is formed.
+    Output: ``recipe_id, category_id, round, votes`` for assigned recipes.
+    """
+    contains = g.edges(CONTAINS).select("src", "dst")
+    links = g.edges(AVAILABLE_BY).select("src", int_key_of(F.col("dst"), CATEGORIES).alias("category_id"))
+    spark = contains.sparkSession
+    known = _persist(links.select("src", "category_id").distinct())
+    pending = _persist(contains.select("src").distinct().join(known.select("src"), "src", "left_anti"))
+    assigned = _persist(spark.createDataFrame([], "src string, category_id bigint, round int, votes bigint"))
+    newly = known
+    for rnd in range(1, max_rounds + 1):
+        votes_per_ing = contains.join(newly, "src").groupBy("dst", "category_id").agg(F.count(F.lit(1)).alias("w"))
+        if rnd > 1:
+            votes_per_ing = votes_per_ing.unionByName(previous_votes).groupBy("dst", "category_id").agg(
+                F.sum("w").alias("w")
+            )
+        votes_per_ing = _persist(votes_per_ing)
+        previous_votes = votes_per_ing
+        scores = (
+            contains.join(pending, "src", "left_semi")
+            .join(votes_per_ing, "dst")
+            .groupBy("src", "category_id")
+            .agg(F.sum("w").alias("votes"))
+        )
+        # Most votes first, then the smallest category id.
+        best = scores.groupBy("src").agg(
+            F.max(F.struct("votes", (-F.col("category_id")).alias("neg"))).alias("b")
+        )
+        chosen = _persist(
+            best.select("src", (-F.col("b.neg")).alias("category_id"), F.lit(rnd).alias("round"), F.col("b.votes").alias("votes"))
+        )
+        if chosen.isEmpty():
+            break
+        assigned = _persist(assigned.unionByName(chosen))
+        pending = _persist(pending.join(chosen.select("src"), "src", "left_anti"))
+        newly = chosen.select("src", "category_id")
+    return assigned.select(int_key_of(F.col("src"), RECIPE).alias("recipe_id"), "category_id", "round", "votes")

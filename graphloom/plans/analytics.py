@@ -1,0 +1,446 @@
+"""Questions answered from the recipe catalogue graph.
+
+Every function takes a *graph view*: anything with ``vertices(label)`` and
+``edges(label)`` returning the stored shapes, i.e. a stored
+:class:`~graphloom.graph.Graph` or a lazy :class:`~graphloom.plans.load.LoadPlan`.
+
+Design notes for large inputs:
+
+* counts are aggregated *before* joining with vertex tables, so joins see one
+  row per key instead of one per edge;
+* edges are unique per ``(src, dst)``, so ``count`` equals a distinct count
+  and no ``countDistinct`` (a second shuffle) is needed;
+* pair queries (co-occurring ingredients, similar recipes) prune candidates
+  with exact bounds before any pair is formed, and pairs are aggregated in
+  the same stage that forms them (partial aggregation), so only
+  ``(a, b, count)`` partials are shuffled;
+* hot keys (an ingredient on a tenth of all edges, recipes linked from
+  everywhere) are absorbed by map-side aggregation and AQE's skew-join
+  splitting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from graphloom.catalog import (
+    AVAILABLE_BY,
+    CATEGORIES,
+    CONTAINS,
+    INGREDIENT,
+    RECIPE,
+    RECIPE_GRAPH,
+)
+from graphloom.functions.folding import folded
+from graphloom.functions.ids import integer_key_from_text
+from graphloom.functions.text import text_form
+
+
+def key_of(id_col: Column, label: str) -> Column:
+    """The key text of a vertex id of ``label`` (the id without ``<label>:``)."""
+    return F.substring(id_col, len(label) + 2, 1 << 30)
+
+
+def int_key_of(id_col: Column, label: str) -> Column:
+    return key_of(id_col, label).cast("bigint")
+
+
+# ------------------------------------------------------------ simple counts
+
+
+def ingredient_recipe_counts(g) -> DataFrame:
+    """Ingredient vertices with the number of recipes whose contains edges reach them."""
+    counts = g.edges(CONTAINS).groupBy("dst").agg(F.count(F.lit(1)).alias("n_recipes"))
+    v = g.vertices(INGREDIENT).select("id", "incredient_name")
+    return v.join(counts, v["id"] == counts["dst"]).select("incredient_name", "n_recipes")
+
+
+def category_recipe_counts(g) -> DataFrame:
+    """Every category vertex with its number of distinct linked recipes (0 included)."""
+    counts = g.edges(AVAILABLE_BY).groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    c = g.vertices(CATEGORIES).select("id", "category_id", "category")
+    out = c.join(counts, c["id"] == counts["dst"], "left")
+    return out.select("category_id", "category", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_recipes"))
+
+
+def recipe_degree(g) -> DataFrame:
+    """Every recipe vertex with its numbers of contains and avaialbleBy edges."""
+    ing = g.edges(CONTAINS).groupBy("src").agg(F.count(F.lit(1)).alias("n_ingredients"))
+    cat = g.edges(AVAILABLE_BY).groupBy("src").agg(F.count(F.lit(1)).alias("n_categories"))
+    r = g.vertices(RECIPE).select("id", "recipe_id")
+    out = r.join(ing, r["id"] == ing["src"], "left").drop("src")
+    out = out.join(cat, out["id"] == cat["src"], "left")
+    return out.select(
+        "recipe_id",
+        F.coalesce("n_ingredients", F.lit(0)).cast("bigint").alias("n_ingredients"),
+        F.coalesce("n_categories", F.lit(0)).cast("bigint").alias("n_categories"),
+    )
+
+
+def _all_vertex_ids(g) -> DataFrame:
+    frames = [g.vertices(v.name).select("id") for v in RECIPE_GRAPH.vertices]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _all_edges(g) -> DataFrame:
+    frames = [g.edges(e.name).select("label", "src", "dst") for e in RECIPE_GRAPH.edges]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def dangling_edges(g) -> DataFrame:
+    """Stored edges whose src or dst is not the id of any vertex."""
+    ids = _all_vertex_ids(g)
+    edges = _all_edges(g)
+    out = edges.join(ids.select(F.col("id").alias("src"), F.lit(True).alias("src_ok")), "src", "left")
+    out = out.join(ids.select(F.col("id").alias("dst"), F.lit(True).alias("dst_ok")), "dst", "left")
+    out = out.filter(F.col("src_ok").isNull() | F.col("dst_ok").isNull())
+    missing = (
+        F.when(F.col("src_ok").isNull() & F.col("dst_ok").isNull(), "both")
+        .when(F.col("src_ok").isNull(), "src")
+        .otherwise("dst")
+    )
+    return out.select("label", "src", "dst", missing.alias("missing"))
+
+
+def orphan_vertices(g) -> DataFrame:
+    """Vertices of any label that are neither the src nor the dst of any edge."""
+    edges = _all_edges(g)
+    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    frames = [g.vertices(v.name).select("id", "label") for v in RECIPE_GRAPH.vertices]
+    verts = frames[0]
+    for f in frames[1:]:
+        verts = verts.unionByName(f)
+    return verts.join(ends, "id", "left_anti")
+
+
+# ------------------------------------------------------------- categories
+
+
+def _members(g) -> DataFrame:
+    """``src, category_id`` for avaialbleBy edges that end at a category vertex."""
+    c = g.vertices(CATEGORIES).select("id", "category_id")
+    e = g.edges(AVAILABLE_BY).select("src", "dst")
+    return e.join(c, e["dst"] == c["id"]).select("src", "category_id")
+
+
+def category_top_ingredients(g, top: int = 10) -> DataFrame:
+    """Per category, the ``top`` ingredients used by most of its member recipes."""
+    contains = g.edges(CONTAINS).select("src", "dst")
+    per = _members(g).join(contains, "src").groupBy("category_id", "dst").agg(F.count(F.lit(1)).alias("n_recipes"))
+    per = per.withColumn("incredient_name", key_of(F.col("dst"), INGREDIENT))
+    w = Window.partitionBy("category_id").orderBy(F.col("n_recipes").desc(), F.col("incredient_name"))
+    ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    return ranked.select("category_id", F.col("rank").cast("int"), "incredient_name", "n_recipes")
+
+
+def _category_member_recipes(g, columns: list[str]) -> DataFrame:
+    r = g.vertices(RECIPE).select("id", *[F.col(c).try_cast("double").alias(c) for c in columns])
+    e = g.edges(AVAILABLE_BY).select("src", "dst")
+    return e.join(r, e["src"] == r["id"]).drop("id", "src")
+
+
+def category_rating_stats(g) -> DataFrame:
+    """Per category vertex: member recipe vertices and their rating summary."""
+    m = _category_member_recipes(g, ["rating"])
+    stats = m.groupBy("dst").agg(
+        F.count(F.lit(1)).alias("n_recipes"),
+        F.count("rating").alias("n_rated"),
+        F.avg("rating").alias("avg_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    )
+    c = g.vertices(CATEGORIES).select("id", "category_id")
+    out = c.join(stats, c["id"] == stats["dst"], "left")
+    return out.select(
+        "category_id",
+        F.coalesce("n_recipes", F.lit(0)).cast("bigint").alias("n_recipes"),
+        F.coalesce("n_rated", F.lit(0)).cast("bigint").alias("n_rated"),
+        "avg_rating",
+        "min_rating",
+        "max_rating",
+    )
+
+
+def category_nutrition_stats(g) -> DataFrame:
+    """Per category vertex: mean calories and sodium of member recipe vertices."""
+    m = _category_member_recipes(g, ["calories", "sodium"])
+    stats = m.groupBy("dst").agg(
+        F.count("calories").alias("n_calories"),
+        F.avg("calories").alias("avg_calories"),
+        F.count("sodium").alias("n_sodium"),
+        F.avg("sodium").alias("avg_sodium"),
+    )
+    c = g.vertices(CATEGORIES).select("id", "category_id")
+    out = c.join(stats, c["id"] == stats["dst"], "left")
+    return out.select(
+        "category_id",
+        F.coalesce("n_calories", F.lit(0)).cast("bigint").alias("n_calories"),
+        "avg_calories",
+        F.coalesce("n_sodium", F.lit(0)).cast("bigint").alias("n_sodium"),
+        "avg_sodium",
+    )
+
+
+def category_overlap(g) -> DataFrame:
+    """Pairs of category ids (dangling ones included) sharing recipes, with how many.
+
+    Pairs are formed per recipe and counted in the same stage (partial
+    aggregation), so a recipe linked to every category costs CPU, not shuffle.
+    """
+    e = g.edges(AVAILABLE_BY).select("src", int_key_of(F.col("dst"), CATEGORIES).alias("cat"))
+    a, b = e.alias("a"), e.alias("b")
+    pairs = a.join(b, (F.col("a.src") == F.col("b.src")) & (F.col("a.cat") < F.col("b.cat")))
+    return pairs.groupBy(F.col("a.cat").alias("category_a"), F.col("b.cat").alias("category_b")).agg(
+        F.count(F.lit(1)).alias("n_recipes")
+    )
+
+
+# ---------------------------------------------------------------- recipes
+
+
+def recipes_per_month(g) -> DataFrame:
+    """Recipe vertices per UTC calendar month of their date, with mean rating."""
+    r = g.vertices(RECIPE).select(
+        F.substring("date", 1, 7).alias("month"), F.col("rating").try_cast("double").alias("rating")
+    )
+    return r.groupBy("month").agg(F.count(F.lit(1)).alias("n_recipes"), F.avg("rating").alias("avg_rating"))
+
+
+def recipe_neighbors(g, recipe_key: int = 1) -> DataFrame:
+    """Recipes sharing ingredients with one recipe, with how many they share."""
+    target = f"{RECIPE}:{recipe_key}"
+    e = g.edges(CONTAINS).select("src", "dst")
+    mine = e.filter(F.col("src") == target).select("dst")
+    others = e.filter(F.col("src") != target).join(mine, "dst", "left_semi")
+    counts = others.groupBy("src").agg(F.count(F.lit(1)).alias("n_shared"))
+    return counts.select(int_key_of(F.col("src"), RECIPE).alias("recipe_id"), "n_shared")
+
+
+def recipe_card(g) -> DataFrame:
+    """Each recipe vertex with its title and full ingredient list, sorted by name."""
+    item = F.struct(
+        key_of(F.col("dst"), INGREDIENT).alias("name"),
+        F.col("qty"),
+        F.col("unit"),
+        F.col("comment"),
+    )
+    lists = g.edges(CONTAINS).groupBy("src").agg(F.array_sort(F.collect_list(item)).alias("ingredients"))
+    r = g.vertices(RECIPE).select("id", "recipe_id", "title")
+    out = r.join(lists, r["id"] == lists["src"], "left")
+    empty = F.array().cast(
+        T.ArrayType(
+            T.StructType(
+                [T.StructField(n, T.StringType()) for n in ("name", "qty", "unit", "comment")]
+            )
+        )
+    )
+    return out.select("recipe_id", "title", F.coalesce("ingredients", empty).alias("ingredients"))
+
+
+# ------------------------------------------------------------ ingredients
+
+
+def ingredient_key_variants(g) -> DataFrame:
+    """Groups of stored ingredient names that fold to the same text."""
+    names = g.vertices(INGREDIENT).select("incredient_name")
+    f = names.withColumn("folded", folded(F.col("incredient_name")))
+    groups = f.groupBy("folded").agg(
+        F.count(F.lit(1)).alias("n_names"), F.array_sort(F.collect_list("incredient_name")).alias("names")
+    )
+    return groups.filter(F.col("n_names") >= 2)
+
+
+def ingredient_pair_cooccurrence(g, top: int = 100, probe_items: int = 200) -> DataFrame:
+    """The ``top`` ingredient pairs appearing together in the most recipes.
+
+    Exact, without forming every pair.  Counting pairs among the
+    ``probe_items`` most frequent ingredients gives a lower bound ``L`` on the
+    ``top``-th best pair count.  A pair reaching ``L`` needs both ingredients
+    in at least ``L`` recipes, so only those ingredients' edges form pairs,
+    and only pairs counting at least ``L`` survive.  ``probe_items`` bounds the
+    pairs one recipe contributes to the probe.
+    """
+    e = g.edges(CONTAINS).select("src", "dst")
+    freq = e.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
+    probe = freq.orderBy(F.col("f").desc(), F.col("dst")).limit(probe_items).select("dst")
+    probe_pairs = _pair_counts(e.join(F.broadcast(probe), "dst", "left_semi"))
+    kth = probe_pairs.orderBy(F.col("n_recipes").desc()).limit(top).agg(
+        F.min("n_recipes").alias("kth"), F.count(F.lit(1)).alias("k")
+    ).first()
+    bound = int(kth["kth"]) if kth["k"] == top else 1
+    heavy = freq.filter(F.col("f") >= bound).select("dst")
+    pairs = _pair_counts(e.join(heavy, "dst", "left_semi")).filter(F.col("n_recipes") >= bound)
+    named = pairs.select(
+        key_of(F.col("a"), INGREDIENT).alias("ingredient_a"),
+        key_of(F.col("b"), INGREDIENT).alias("ingredient_b"),
+        "n_recipes",
+    )
+    w = Window.orderBy(F.col("n_recipes").desc(), "ingredient_a", "ingredient_b")
+    best = named.orderBy(F.col("n_recipes").desc(), "ingredient_a", "ingredient_b").limit(top)
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), "ingredient_a", "ingredient_b", "n_recipes")
+
+
+def _pair_counts(e: DataFrame) -> DataFrame:
+    """``a < b, n_recipes`` over pairs of dst ids sharing a src."""
+    left, right = e.alias("l"), e.alias("r")
+    pairs = left.join(right, (F.col("l.src") == F.col("r.src")) & (F.col("l.dst") < F.col("r.dst")))
+    return pairs.groupBy(F.col("l.dst").alias("a"), F.col("r.dst").alias("b")).agg(
+        F.count(F.lit(1)).alias("n_recipes")
+    )
+
+
+def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFrame:
+    """Pairs of recipes whose ingredient sets have Jaccard similarity >= ``threshold``.
+
+    An exact prefix-filtering similarity join: ingredients are ordered from
+    rarest to most common, and two sets reaching the threshold must share one
+    of the first ``|x| - ceil(t |x|) + 1`` ingredients of each.  Candidates
+    come only from shared prefix ingredients, pass a size filter, and are
+    verified by counting shared edges with joins.
+    """
+    num, den = threshold.as_integer_ratio()
+    e = g.edges(CONTAINS).select("src", "dst")
+    size = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_size)
+    e = e.join(size, "src")
+    freq = e.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
+    e = e.join(freq, "dst")
+    pos = F.row_number().over(Window.partitionBy("src").orderBy("f", "dst"))
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
+    prefix = e.withColumn("pos", pos).filter(F.col("pos") <= prefix_len).select("src", "dst", "n")
+    a, b = prefix.alias("a"), prefix.alias("b")
+    cand = a.join(
+        b,
+        (F.col("a.dst") == F.col("b.dst"))
+        & (F.col("a.src") < F.col("b.src"))
+        & (F.col("b.n") * den >= F.col("a.n") * num)
+        & (F.col("a.n") * den >= F.col("b.n") * num),
+    ).select(F.col("a.src").alias("x"), F.col("b.src").alias("y"), F.col("a.n").alias("nx"), F.col("b.n").alias("ny"))
+    cand = cand.distinct()
+    ex = e.select(F.col("src").alias("x"), F.col("dst"))
+    ey = e.select(F.col("src").alias("y"), F.col("dst"))
+    shared = cand.join(ex, "x").join(ey, ["y", "dst"]).groupBy("x", "y", "nx", "ny").agg(
+        F.count(F.lit(1)).alias("n_shared")
+    )
+    union = F.col("nx") + F.col("ny") - F.col("n_shared")
+    similar = shared.filter(F.col("n_shared") * den >= union * num)
+    kx, ky = int_key_of(F.col("x"), RECIPE), int_key_of(F.col("y"), RECIPE)
+    return similar.select(
+        F.least(kx, ky).alias("recipe_a"),
+        F.greatest(kx, ky).alias("recipe_b"),
+        "n_shared",
+        (F.col("n_shared") / union).cast("double").alias("jaccard"),
+    )
+
+
+# --------------------------------------------------------------- sketches
+
+
+def approx_distinct_ingredients_per_category(g, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ingredients over each category's recipes."""
+    contains = g.edges(CONTAINS).select("src", "dst")
+    joined = _members(g).join(contains, "src")
+    return joined.groupBy("category_id").agg(
+        F.approx_count_distinct("dst", rsd).cast("double").alias("est_ingredients")
+    )
+
+
+def approx_degree_quantiles(g, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles (rank error 1/accuracy) of ingredients per recipe vertex."""
+    deg = recipe_degree(g)
+    qs = F.array(*[F.lit(q) for q in quantiles])
+    approx = deg.agg(F.percentile_approx("n_ingredients", qs, accuracy).alias("v"))
+    return approx.select(F.posexplode("v").alias("i", "value")).select(
+        F.element_at(qs, F.col("i") + 1).cast("double").alias("q"), F.col("value").cast("double").alias("value")
+    )
+
+
+def approx_top_ingredients(g, support: float = 0.01) -> DataFrame:
+    """Ingredients on at least ``support`` of all contains edges, with their counts.
+
+    Counts come from one aggregation with map-side combining; the total is a
+    scalar subquery over the same aggregate.
+    """
+    counts = g.edges(CONTAINS).groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    heavy = counts.filter(F.col("n") >= F.lit(support) * total)
+    return heavy.select(key_of(F.col("dst"), INGREDIENT).alias("incredient_name"), F.col("n").cast("double").alias("est_count"))
+
+
+# ---------------------------------------------------------- graph profile
+
+
+def vertex_properties_long(g) -> DataFrame:
+    """Every non-null stored vertex property (key included) as ``id, label, property, value``."""
+    frames = []
+    for v in RECIPE_GRAPH.vertices:
+        df = g.vertices(v.name)
+        cols = [v.key, *v.properties]
+        types = {f.name: f.dataType for f in df.schema.fields}
+        entries = F.array(
+            *[F.struct(F.lit(c).alias("property"), text_form(F.col(c), types[c]).alias("value")) for c in cols]
+        )
+        long = df.select("id", "label", F.inline(entries))
+        frames.append(long.filter(F.col("value").isNotNull()))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def property_null_profile(g) -> DataFrame:
+    """Per label and stored property: rows, nulls, empty texts and filled values."""
+    frames = []
+    labelled = [(v.name, g.vertices(v.name), v.properties) for v in RECIPE_GRAPH.vertices]
+    labelled += [(e.name, g.edges(e.name), e.properties) for e in RECIPE_GRAPH.edges]
+    for name, df, props in labelled:
+        if not props:
+            continue
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
+        for p in props:
+            aggs += [F.count_if(F.col(p).isNull()).alias(f"{p}__null"), F.count_if(F.col(p) == "").alias(f"{p}__empty")]
+        stats = df.agg(*aggs)
+        entries = F.array(
+            *[
+                F.struct(F.lit(p).alias("property"), F.col(f"{p}__null").alias("n_null"), F.col(f"{p}__empty").alias("n_empty"))
+                for p in props
+            ]
+        )
+        long = stats.select(F.lit(name).alias("label"), "n_rows", F.inline(entries))
+        frames.append(
+            long.select(
+                "label",
+                "property",
+                "n_rows",
+                "n_null",
+                "n_empty",
+                (F.col("n_rows") - F.col("n_null") - F.col("n_empty")).alias("n_filled"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# ------------------------------------------------------------ source keys
+
+
+def recipe_key_collisions(links: DataFrame) -> DataFrame:
+    """Recipe keys written in more than one way among valid link key texts."""
+    texts = links.select(F.col("recipe_id").alias("text")).filter(F.col("text").isNotNull()).distinct()
+    keyed = texts.select(integer_key_from_text(F.col("text")).alias("recipe_id"), "text").filter(
+        F.col("recipe_id").isNotNull()
+    )
+    groups = keyed.groupBy("recipe_id").agg(
+        F.count(F.lit(1)).alias("n_texts"), F.array_sort(F.collect_list("text")).alias("texts")
+    )
+    return groups.filter(F.col("n_texts") >= 2)
+

@@ -1,0 +1,116 @@
+"""Catalogue questions as jobs of ``(spark, folder)``.
+
+Each job builds the lazy catalogue graph over the source tables in
+``folder`` and asks one question of it (see :mod:`graphloom.plans.analytics`
+and :mod:`graphloom.plans.algorithms` for what each computes and how).
+Pass a stored :class:`~graphloom.graph.Graph` to those functions instead to
+ask the same questions of a loaded graph.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from graphloom.catalog import recipe_plan
+from graphloom.plans import algorithms, analytics
+from graphloom.sources.tables import read_table
+
+
+def ingredient_recipe_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ingredient_recipe_counts(recipe_plan(spark, folder))
+
+
+def category_recipe_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_recipe_counts(recipe_plan(spark, folder))
+
+
+def recipe_degree(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipe_degree(recipe_plan(spark, folder))
+
+
+def dangling_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dangling_edges(recipe_plan(spark, folder))
+
+
+def orphan_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.orphan_vertices(recipe_plan(spark, folder))
+
+
+def ingredient_key_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ingredient_key_variants(recipe_plan(spark, folder))
+
+
+def ingredient_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ingredient_pair_cooccurrence(recipe_plan(spark, folder))
+
+
+def recipe_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipe_similarity(recipe_plan(spark, folder))
+
+
+def category_top_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_top_ingredients(recipe_plan(spark, folder))
+
+
+def category_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_rating_stats(recipe_plan(spark, folder))
+
+
+def category_nutrition_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_nutrition_stats(recipe_plan(spark, folder))
+
+
+def recipes_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipes_per_month(recipe_plan(spark, folder))
+
+
+def recipe_neighbors(spark: SparkSession, folder: str, recipe_key: int = 1) -> DataFrame:
+    return analytics.recipe_neighbors(recipe_plan(spark, folder), recipe_key)
+
+
+def category_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_overlap(recipe_plan(spark, folder))
+
+
+def recipe_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipe_key_collisions(read_table(spark, folder, "recipe_ingredients"))
+
+
+def recipe_card(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.recipe_card(recipe_plan(spark, folder))
+
+
+def approx_distinct_ingredients_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_ingredients_per_category(recipe_plan(spark, folder))
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_degree_quantiles(recipe_plan(spark, folder))
+
+
+def approx_top_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_ingredients(recipe_plan(spark, folder))
+
+
+def vertex_properties_long(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.vertex_properties_long(recipe_plan(spark, folder))
+
+
+def property_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.property_null_profile(recipe_plan(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return algorithms.connected_components(recipe_plan(spark, folder))
+
+
+def ingredient_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return algorithms.ingredient_pagerank(recipe_plan(spark, folder))
+
+
+def ingredient_distance(spark: SparkSession, folder: str, source: str = "kosher salt") -> DataFrame:
+    return algorithms.ingredient_distance(recipe_plan(spark, folder), source)
+
+
+def category_affinity_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    return algorithms.category_affinity_propagation(recipe_plan(spark, folder))
