@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from graphloom.catalog import AVAILABLE_BY, CATEGORIES, CONTAINS, INGREDIENT, RECIPE, RECIPE_GRAPH
 from graphloom.plans.analytics import int_key_of, key_of
-from graphloom.session import checkpoint_root
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from graphloom.session import persist as _persist
 
 
 # ------------------------------------------------------ connected components

@@ -31,7 +31,7 @@ from graphloom.graph import Graph
 from graphloom.operators.conform import cast_properties, check_edges, conform_edges
 from graphloom.operators.mapping import edge_label, edge_project, vertex_label
 from graphloom.operators.merge import merge_latest
-from graphloom.plans.load import LoadPlan, load_graph
+from graphloom.plans.load import SCHEMA_CHECK_SCHEMA, LoadPlan, check_source_columns, load_graph
 from graphloom.session import new_work_dir
 from graphloom.sources.tables import read_table
 
@@ -185,3 +185,13 @@ def load_catalogue(spark: SparkSession, folder: str, parallelism: int = 1) -> tu
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-label rows read, rejected and written by one load, with seconds."""
     return load_catalogue(spark, folder, parallelism=len(SOURCE_TABLES))[1]
+
+
+def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source table's columns against the declared load: ok, missing or undeclared.
+
+    Only table schemas are consulted, so this runs before any data is read;
+    :func:`~graphloom.plans.load.load_graph` refuses to start unless every row is ok.
+    """
+    rows = check_source_columns(RECIPE_LOAD, source_tables(spark, folder))
+    return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)

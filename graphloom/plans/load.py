@@ -165,6 +165,56 @@ class LoadPlan:
         ]
 
 
+SCHEMA_CHECK_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("column", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
+class SourceSchemaError(ValueError):
+    """A source table lacks a declared column or has an undeclared one."""
+
+
+def declared_columns(spec: LoadSpec) -> dict[str, list[str]]:
+    """Per source table, the columns the load spec uses, in declaration order."""
+    out: dict[str, list[str]] = {}
+    for s in spec.vertex_sources:
+        v = spec.schema.vertex(s.label)
+        props = s.properties if s.properties is not None else {p: p for p in v.properties}
+        out.setdefault(s.table, []).extend([s.key or v.key, *props.values()])
+    for s in spec.edge_sources:
+        e = spec.schema.edge(s.label)
+        props = s.properties if s.properties is not None else {p: p for p in e.properties}
+        cols = [s.src_key, s.dst_key, *props.values(), *[c for c in (s.order_by, s.row_ref) if c]]
+        out.setdefault(s.table, []).extend(cols)
+    return {t: list(dict.fromkeys(cols)) for t, cols in out.items()}
+
+
+def check_source_columns(spec: LoadSpec, tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """``(source, column, status)`` over declared and present columns; reads no rows.
+
+    ``ok``: present and declared; ``missing``: declared but absent;
+    ``undeclared``: present but not declared.
+    """
+    rows = []
+    for table, declared in declared_columns(spec).items():
+        present = tables[table].columns
+        for c in declared:
+            rows.append((table, c, "ok" if c in present else "missing"))
+        rows += [(table, c, "undeclared") for c in present if c not in declared]
+    return rows
+
+
+def require_source_columns(spec: LoadSpec, tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`SourceSchemaError` unless every source column is declared and present."""
+    bad = [r for r in check_source_columns(spec, tables) if r[2] != "ok"]
+    if bad:
+        raise SourceSchemaError(f"source columns do not match the declared schema: {bad}")
+
+
 def _load_label(graph: Graph, plan: LoadPlan, kind: str, label: str) -> tuple:
     spark = graph.spark
     spark.sparkContext.setJobDescription(f"load {kind} {label}")
@@ -204,11 +254,12 @@ def load_graph(graph: Graph, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
     failure if any label failed; a load is not atomic across labels, and
     running it again is safe.
     """
+    require_source_columns(plan.spec, plan.tables)
     work = [(kind, name) for kind, labels in plan.labels() for name in labels]
     if parallelism <= 1:
         rows = [_load_label(graph, plan, kind, name) for kind, name in work]
     else:
-        task = inheritable_thread_target(lambda item: _load_label(graph, plan, *item))
+        task = inheritable_thread_target(graph.spark)(lambda item: _load_label(graph, plan, *item))
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             futures = [pool.submit(task, item) for item in work]
             errors = [f.exception() for f in futures]

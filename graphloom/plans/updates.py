@@ -1,0 +1,225 @@
+"""Recipe updates carried by JSON update lines, in batch.
+
+An update line is a record ``file_name, line_no, arrival_ts, body``.  A body
+that is a JSON object whose ``recipe_id`` is a JSON integer is *applicable*:
+it updates vertex ``recipe:<recipe_id>`` (creating it if absent) with the
+recipe fields it gives (parsed under the recipe schema; unknown fields are
+ignored).  Anything else is rejected: ``malformed`` when the body is not a
+JSON object, else ``null_key``.  Lines apply in ``(arrival_ts, file_name,
+line_no)`` order; for each property the last non-null value wins and a null
+never erases.  Repeated and re-delivered lines apply at their own position.
+
+The same rules drive the streaming jobs in :mod:`graphloom.streaming`; here
+they run over a whole table of update lines at once (a backfill), and feed
+reports about the update feed itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from graphloom.catalog import RECIPE, RECIPE_GRAPH, RECIPE_LOAD, RECIPE_PROPERTIES, RECIPE_RECORD, UPDATE_TABLE
+from graphloom.functions.ids import vertex_id
+from graphloom.functions.json import is_json_object, parse_json_record
+from graphloom.functions.text import text_form
+from graphloom.graph import Graph
+from graphloom.operators.merge import merge_latest
+from graphloom.plans.load import LoadPlan
+from graphloom.session import new_work_dir, persist
+from graphloom.sources.tables import read_table
+
+LINE_COLUMNS = ("file_name", "line_no", "arrival_ts")
+APPLY_ORDER = ("arrival_ts", "file_name", "line_no")
+_RECORD_TYPES = {f.name: f.dataType for f in RECIPE_RECORD.fields}
+
+
+def classify_updates(lines: DataFrame) -> DataFrame:
+    """Update lines with ``reason`` (null when applicable) and the parsed recipe fields."""
+    record = parse_json_record(F.col("body"), RECIPE_RECORD)
+    reason = F.when(~is_json_object(F.col("body")), F.lit("malformed")).when(
+        record["recipe_id"].isNull(), F.lit("null_key")
+    )
+    return lines.select(
+        *LINE_COLUMNS, "body", reason.alias("reason"), *[record[f.name].alias(f.name) for f in RECIPE_RECORD.fields]
+    )
+
+
+def applicable_updates(lines: DataFrame) -> DataFrame:
+    """Applicable lines: ``file_name, line_no, arrival_ts, recipe_id`` and text properties."""
+    classified = classify_updates(lines).filter(F.col("reason").isNull())
+    return classified.select(
+        *LINE_COLUMNS,
+        "recipe_id",
+        *[text_form(F.col(p), _RECORD_TYPES[p]).alias(p) for p in RECIPE_PROPERTIES],
+    )
+
+
+def rejected_updates(lines: DataFrame) -> DataFrame:
+    """Lines that cannot be applied: ``file_name, line_no, arrival_ts, reason, body``."""
+    return classify_updates(lines).filter(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason", "body")
+
+
+def as_recipe_vertices(merged: DataFrame) -> DataFrame:
+    """Merged ``recipe_id`` + properties shaped as stored recipe vertices."""
+    return merged.select(
+        vertex_id(RECIPE, F.col("recipe_id")).alias("id"), F.lit(RECIPE).alias("label"), "recipe_id", *RECIPE_PROPERTIES
+    )
+
+
+def merge_updates(applicable: DataFrame) -> DataFrame:
+    """One vertex per recipe: the last non-null value of each property in apply order."""
+    merged = merge_latest(applicable, ["recipe_id"], list(RECIPE_PROPERTIES), list(APPLY_ORDER))
+    return as_recipe_vertices(merged)
+
+
+def update_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, UPDATE_TABLE)
+
+
+# -------------------------------------------------------------------- jobs
+
+
+def vertex_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """All applicable update records merged into one recipe vertex per key."""
+    return merge_updates(applicable_updates(update_lines(spark, folder)))
+
+
+def apply_update_batch(graph: Graph, lines: DataFrame, batch: int | None = None) -> int:
+    """Upsert the merged updates of ``lines`` as one new batch of the recipe label."""
+    return graph.upsert_vertices(RECIPE, merge_updates(applicable_updates(lines)), batch=batch)
+
+
+def batch_recipe_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill: load the recipes, apply every update line as one batch, read back."""
+    graph = Graph(spark, new_work_dir(spark, "recipe-backfill"), "catalogue", RECIPE_GRAPH)
+    recipes = read_table(spark, folder, "recipes")
+    graph.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
+    apply_update_batch(graph, update_lines(spark, folder))
+    return graph.vertices(RECIPE)
+
+
+def top_updated_recipes(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The ``top`` recipes named by the most applicable update rows (copies count)."""
+    counts = applicable_updates(update_lines(spark, folder)).groupBy("recipe_id").agg(
+        F.count(F.lit(1)).alias("n_updates")
+    )
+    best = counts.orderBy(F.col("n_updates").desc(), "recipe_id").limit(top)
+    w = Window.orderBy(F.col("n_updates").desc(), "recipe_id")
+    return best.select(F.row_number().over(w).cast("int").alias("rank"), "recipe_id", "n_updates")
+
+
+def stream_new_recipes(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipes named by applicable updates but absent from the loaded recipe vertices."""
+    counts = applicable_updates(update_lines(spark, folder)).groupBy("recipe_id").agg(
+        F.min("arrival_ts").alias("first_arrival"), F.count(F.lit(1)).alias("n_updates")
+    )
+    loaded = LoadPlan(RECIPE_LOAD, {"recipes": read_table(spark, folder, "recipes")}).vertices(RECIPE)
+    return counts.join(loaded.select("recipe_id"), "recipe_id", "left_anti")
+
+
+def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Update files delivered more than once (a line seen at several arrival times)."""
+    lines = update_lines(spark, folder).select("file_name", "line_no", "arrival_ts")
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        F.count_distinct("arrival_ts").alias("copies"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+    )
+    per_file = per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("copies").alias("n_copies"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+    return per_file.filter(F.col("n_copies") >= 2)
+
+
+def update_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level field name of JSON-object bodies: rows having it, and with a value."""
+    schema_fields = [f.name for f in RECIPE_RECORD.fields]
+    objects = update_lines(spark, folder).filter(is_json_object(F.col("body")))
+    fields = objects.select(F.from_json("body", "map<string,string>").alias("m"))
+    present = fields.select(F.explode(F.array_distinct(F.map_keys("m"))).alias("field"), F.lit(0).alias("filled"))
+    valued = fields.select(
+        F.explode(F.array_distinct(F.map_keys(F.map_filter("m", lambda k, v: v.isNotNull())))).alias("field"),
+        F.lit(1).alias("filled"),
+    )
+    counts = present.unionByName(valued).groupBy("field").agg(
+        F.count_if(F.col("filled") == 0).alias("n_present"), F.count_if(F.col("filled") == 1).alias("n_non_null")
+    )
+    return counts.select(
+        "field", F.col("field").isin(schema_fields).alias("in_schema"), "n_present", "n_non_null"
+    )
+
+
+def _long_properties(df: DataFrame, extra: list[str]) -> DataFrame:
+    entries = F.array(*[F.struct(F.lit(p).alias("property"), F.col(p).alias("value")) for p in RECIPE_PROPERTIES])
+    return df.select(*extra, F.inline(entries)).filter(F.col("value").isNotNull())
+
+
+def recipe_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every property value the updates set, and whether it changed the value in force.
+
+    The value in force before a line is the previous line's value for the
+    same recipe and property, or the loaded value for the first one.  To keep
+    a recipe with a huge share of updates from landing in one task, the
+    previous value is found in two steps: within an hour of arrival
+    (``lag`` over the hour's lines), and across hours (``lag`` over each
+    hour's last value, one row per hour).
+    """
+    lines = update_lines(spark, folder)
+    applied = _long_properties(applicable_updates(lines), ["recipe_id", *LINE_COLUMNS])
+    applied = applied.withColumn("hour", F.date_trunc("hour", "arrival_ts"))
+    order = [F.col(c) for c in APPLY_ORDER]
+    in_hour = Window.partitionBy("recipe_id", "property", "hour").orderBy(*order)
+    applied = applied.withColumn("prev_in_hour", F.lag("value").over(in_hour))
+    last_of_hour = applied.groupBy("recipe_id", "property", "hour").agg(
+        F.max_by("value", F.struct(*order)).alias("last_value")
+    )
+    by_hour = Window.partitionBy("recipe_id", "property").orderBy("hour")
+    last_of_hour = last_of_hour.withColumn("prev_hour_value", F.lag("last_value").over(by_hour)).drop("last_value")
+    loaded = LoadPlan(RECIPE_LOAD, {"recipes": read_table(spark, folder, "recipes")}).vertices(RECIPE)
+    base = _long_properties(loaded, ["recipe_id"]).withColumnRenamed("value", "loaded_value")
+    out = applied.join(last_of_hour, ["recipe_id", "property", "hour"]).join(base, ["recipe_id", "property"], "left")
+    before = F.coalesce("prev_in_hour", "prev_hour_value", "loaded_value")
+    changed = before.isNull() | (before != F.col("value"))
+    return out.select("recipe_id", *LINE_COLUMNS, "property", "value", changed.alias("changed"))
+
+
+def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Update files that arrived after files with greater names (created later).
+
+    A file's first arrival is its smallest ``arrival_ts``.  ``overtaken_by``
+    counts files with a greater name and a smaller first arrival.  Files are
+    numbered in name order; the files arrived before file ``i`` reach at
+    most name number ``reach(i)`` (a running maximum over arrival order,
+    taken within each hour and then across hours), so only files numbered in
+    ``(i, reach(i)]`` can have overtaken it.  Those ranges are joined in
+    blocks, so the work follows how far files were actually overtaken.
+    """
+    from graphloom.plans.ranking import dense_order_ids
+
+    block = 1024
+    files = update_lines(spark, folder).groupBy("file_name").agg(F.min("arrival_ts").alias("first_arrival"))
+    files = dense_order_ids(files, "file_name", "d")
+    files = files.withColumn("hour", F.date_trunc("hour", "first_arrival"))
+    running = Window.partitionBy("hour").orderBy("first_arrival").rangeBetween(Window.unboundedPreceding, 0)
+    files = files.withColumn("reach_in_hour", F.max("d").over(running))
+    hours = files.groupBy("hour").agg(F.max("d").alias("hour_max"))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("reach_before", F.max("hour_max").over(before)).drop("hour_max")
+    files = files.join(hours, "hour")
+    files = files.withColumn("reach", F.greatest("reach_in_hour", F.coalesce("reach_before", F.lit(-1))))
+    files = persist(files)
+    suspects = files.filter(F.col("reach") > F.col("d")).select(
+        "file_name", "first_arrival", "d", "reach",
+        F.explode(F.sequence(F.floor((F.col("d") + 1) / block), F.floor(F.col("reach") / block))).alias("blk"),
+    )
+    others = files.select(
+        F.col("d").alias("d2"), F.col("first_arrival").alias("a2"), F.floor(F.col("d") / block).alias("blk")
+    )
+    hits = suspects.join(others, "blk").filter(
+        (F.col("d2") > F.col("d")) & (F.col("d2") <= F.col("reach")) & (F.col("a2") < F.col("first_arrival"))
+    )
+    return hits.groupBy("file_name", "first_arrival").agg(F.count(F.lit(1)).alias("overtaken_by"))
