@@ -49,7 +49,7 @@ def norm(value, digits: int = 9):
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
+        return tuple(norm(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if hasattr(value, "asDict"):
