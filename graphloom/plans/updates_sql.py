@@ -137,16 +137,16 @@ FROM typed WHERE rating IS NOT NULL GROUP BY recipe_id
 """
 
 JSON_SCAN_SQL = f"""
+WITH lines AS (
+  SELECT file_name, json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT' AS ok,
+         body AS raw
+  FROM update_lines WHERE trim(body) <> ''),
+objects AS (SELECT file_name, ok, CASE WHEN ok THEN raw ELSE '{{}}' END AS body FROM lines)
 SELECT file_name,
-       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.recipe_id') IN ('BIGINT', 'UBIGINT')
+       CASE WHEN json_type(body, '$.recipe_id') IN ('BIGINT', 'UBIGINT')
             THEN CAST(json_extract(body, '$.recipe_id') AS BIGINT) END AS recipe_id,
-       {", ".join(
-           f"CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN {expr} END AS {name}"
-           for name, expr in (
-               ("title", _text("title")), ("sodium", _double("sodium")), ("date", _DATE),
-               ("calories", _double("calories")), ("descr", _text("descr")), ("protein", _text("protein")),
-               ("fat", _text("fat")), ("rating", _double("rating")),
-           )
-       )}
-FROM update_lines WHERE trim(body) <> ''
+       {_text('title')} AS title, {_double('sodium')} AS sodium, {_DATE} AS date,
+       {_double('calories')} AS calories, {_text('descr')} AS descr, {_text('protein')} AS protein,
+       {_text('fat')} AS fat, {_double('rating')} AS rating
+FROM objects
 """
