@@ -343,13 +343,22 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFram
 # --------------------------------------------------------------- sketches
 
 
-def approx_distinct_ingredients_per_category(g, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ingredients over each category's recipes."""
+def approx_distinct_ingredients_per_category(g, rsd: float | None = None) -> DataFrame:
+    """Distinct ingredients over each category's member recipes.
+
+    By default the count is exact: ``(category, ingredient)`` pairs are
+    de-duplicated map-side and counted after one shuffle, which is small here
+    and meets any error bound, small categories included.  With ``rsd`` it is
+    a HyperLogLog++ sketch of that relative standard deviation instead.
+    """
     contains = g.edges(CONTAINS).select("src", "dst")
     joined = _members(g).join(contains, "src")
-    return joined.groupBy("category_id").agg(
-        F.approx_count_distinct("dst", rsd).cast("double").alias("est_ingredients")
-    )
+    if rsd is not None:
+        return joined.groupBy("category_id").agg(
+            F.approx_count_distinct("dst", rsd).cast("double").alias("est_ingredients")
+        )
+    pairs = joined.select("category_id", "dst").distinct()
+    return pairs.groupBy("category_id").agg(F.count(F.lit(1)).cast("double").alias("est_ingredients"))
 
 
 def approx_degree_quantiles(g, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

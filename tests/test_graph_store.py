@@ -1,0 +1,135 @@
+"""The batch store, the load and its report, on small tables built here."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from graphloom.catalog import RECIPE_GRAPH, RECIPE_LOAD, source_tables
+from graphloom.graph import Graph
+from graphloom.plans.graph_jobs import load_catalogue, source_schema_check
+from graphloom.plans.load import LoadPlan, SourceSchemaError, load_graph
+from graphloom.schema import GraphSchema, VertexLabel
+from graphloom.session import new_work_dir
+
+
+def _categories(spark, rows):
+    return spark.createDataFrame(rows, "category_id bigint, category string")
+
+
+def _graph(spark):
+    return Graph(spark, new_work_dir(spark, "test-graph"), "g", RECIPE_GRAPH)
+
+
+def _upsert_categories(graph, df):
+    return graph.upsert_vertices("categories", LoadPlan(RECIPE_LOAD, {"categories": df}).vertices("categories"))
+
+
+def test_later_batch_wins_and_null_never_erases(spark):
+    g = _graph(spark)
+    _upsert_categories(g, _categories(spark, [(1, "Soup, Stew"), (2, "#BAKEDAY"), (3, None)]))
+    _upsert_categories(g, _categories(spark, [(1, None), (2, "Bake day"), (4, "new")]))
+    got = {r.category_id: r.category for r in g.vertices("categories").collect()}
+    assert got == {1: "Soup, Stew", 2: "Bake day", 3: None, 4: "new"}
+    before = sorted(map(tuple, g.vertices("categories").collect()))
+    _upsert_categories(g, _categories(spark, [(1, None), (2, "Bake day"), (4, "new")]))
+    assert sorted(map(tuple, g.vertices("categories").collect())) == before
+
+
+def test_unfinished_batch_is_invisible(spark):
+    g = _graph(spark)
+    _upsert_categories(g, _categories(spark, [(1, "a")]))
+    # A batch directory without its commit marker, as a failed write leaves it.
+    path = f"{g.label_path('vertices', 'categories')}/batch=1"
+    g.spark.createDataFrame([("categories:1", "categories", 1, "partial")], g.schema.vertex_struct("categories")).write.parquet(path)
+    os.remove(os.path.join(path.removeprefix("file:"), "_SUCCESS"))
+    assert [r.category for r in g.vertices("categories").collect()] == ["a"]
+    assert _upsert_categories(g, _categories(spark, [(1, "b")])) == 2
+    assert [r.category for r in g.vertices("categories").collect()] == ["b"]
+
+
+def test_compaction_keeps_state(spark):
+    g = _graph(spark)
+    _upsert_categories(g, _categories(spark, [(1, "a"), (2, "b")]))
+    _upsert_categories(g, _categories(spark, [(2, None), (3, "c")]))
+    before = sorted(map(tuple, g.vertices("categories").collect()))
+    g.compact("vertices", "categories")
+    assert g.committed_batches("vertices", "categories") == [2]
+    assert sorted(map(tuple, g.vertices("categories").collect())) == before
+
+
+def test_reopen_same_schema_and_refuse_other(spark):
+    root = new_work_dir(spark, "test-reopen")
+    Graph(spark, root, "g", RECIPE_GRAPH)
+    Graph(spark, root, "g", RECIPE_GRAPH)
+    from pyspark.sql import types as T
+
+    other = GraphSchema({"k": T.LongType()}, (VertexLabel("thing", "k"),))
+    with pytest.raises(ValueError):
+        Graph(spark, root, "g", other)
+
+
+def test_empty_label_reads_typed(spark):
+    g = _graph(spark)
+    df = g.edges("contains")
+    assert df.count() == 0 and df.columns == ["src", "dst", "label", "comment", "qty", "unit"]
+
+
+def test_load_report_counts_and_concurrency(spark, odd):
+    graph, report = load_catalogue(spark, odd, parallelism=1)
+    seq = {(r.kind, r.label): (r.rows_read, r.rows_rejected, r.rows_written) for r in report.collect()}
+    graph2, report2 = load_catalogue(spark, odd, parallelism=5)
+    conc = {(r.kind, r.label): (r.rows_read, r.rows_rejected, r.rows_written) for r in report2.collect()}
+    assert seq == conc
+    tables = source_tables(spark, odd)
+    plan = LoadPlan(RECIPE_LOAD, tables)
+    for (kind, label), (read, rejected, written) in seq.items():
+        table = (RECIPE_LOAD.vertex_source(label) if kind == "vertex" else RECIPE_LOAD.edge_source(label)).table
+        assert read == tables[table].count()
+        assert rejected == plan.rejected(label=label).count()
+        stored = graph.vertices(label) if kind == "vertex" else graph.edges(label)
+        assert written == stored.count()
+    for v in RECIPE_GRAPH.vertices:
+        assert sorted(map(tuple, graph.vertices(v.name).collect())) == sorted(map(tuple, plan.vertices(v.name).collect()))
+    for e in RECIPE_GRAPH.edges:
+        assert sorted(map(tuple, graph2.edges(e.name).collect())) == sorted(map(tuple, plan.edges(e.name).collect()))
+
+
+def test_load_twice_equals_once(spark, sf_small):
+    plan = LoadPlan(RECIPE_LOAD, source_tables(spark, sf_small))
+    graph = Graph(spark, new_work_dir(spark, "test-twice"), "g", RECIPE_GRAPH)
+    load_graph(graph, plan)
+    once = sorted(map(tuple, graph.edges("contains").collect()))
+    load_graph(graph, plan)
+    assert sorted(map(tuple, graph.edges("contains").collect())) == once
+
+
+def test_schema_check_stops_load_before_reading(spark, sf_small):
+    assert {r.status for r in source_schema_check(spark, sf_small).collect()} == {"ok"}
+    tables = source_tables(spark, sf_small)
+    tables["categories"] = tables["categories"].withColumn("extra", F.lit(1))
+    tables["recipes"] = tables["recipes"].drop("fat")
+    graph = Graph(spark, new_work_dir(spark, "test-check"), "g", RECIPE_GRAPH)
+    with pytest.raises(SourceSchemaError):
+        load_graph(graph, LoadPlan(RECIPE_LOAD, tables))
+    assert graph.committed_batches("vertices", "recipe") == []
+
+
+def test_input_order_does_not_matter(spark, odd):
+    tables = source_tables(spark, odd)
+    shuffled = {k: v.repartition(7, F.rand(seed=3)) for k, v in tables.items()}
+    a = LoadPlan(RECIPE_LOAD, tables)
+    b = LoadPlan(RECIPE_LOAD, shuffled)
+    for label in ("recipe", "categories", "incredient"):
+        assert sorted(map(tuple, a.vertices(label).collect()), key=str) == sorted(map(tuple, b.vertices(label).collect()), key=str)
+    for label in ("avaialbleBy", "contains"):
+        assert sorted(map(tuple, a.edges(label).collect()), key=str) == sorted(map(tuple, b.edges(label).collect()), key=str)
+
+
+def test_ids_differ_across_labels_and_keys(spark):
+    from graphloom.functions.ids import vertex_id
+
+    df = spark.createDataFrame([("recipe", "1"), ("recipe", "2"), ("categories", "1"), ("a", "b:c"), ("a:b", "c")], "l string, k string")
+    ids = [r.i for r in df.select(vertex_id(F.col("l"), F.col("k")).alias("i")).collect()]
+    assert len(set(ids[:3])) == 3
+    assert spark.range(1).select(vertex_id("x", F.lit(None).cast("string")).alias("i")).first().i is None
