@@ -36,6 +36,7 @@ from graphloom.catalog import (
 from graphloom.functions.folding import folded
 from graphloom.functions.ids import integer_key_from_text
 from graphloom.functions.text import text_form
+from graphloom.session import persist
 
 
 def key_of(id_col: Column, label: str) -> Column:
@@ -265,19 +266,27 @@ def ingredient_pair_cooccurrence(g, top: int = 100, probe_items: int = 200) -> D
     ``probe_items`` most frequent ingredients gives a lower bound ``L`` on the
     ``top``-th best pair count.  A pair reaching ``L`` needs both ingredients
     in at least ``L`` recipes, so only those ingredients' edges form pairs,
-    and only pairs counting at least ``L`` survive.  ``probe_items`` bounds the
-    pairs one recipe contributes to the probe.
+    and only pairs counting at least ``L`` survive.  When every such
+    ingredient is already among the probed ones, the probe's counts are the
+    answer and no second pass runs.  ``probe_items`` bounds the pairs one
+    recipe contributes to the probe.
     """
     e = g.edges(CONTAINS).select("src", "dst")
-    freq = e.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
-    probe = freq.orderBy(F.col("f").desc(), F.col("dst")).limit(probe_items).select("dst")
-    probe_pairs = _pair_counts(e.join(F.broadcast(probe), "dst", "left_semi"))
+    freq = persist(e.groupBy("dst").agg(F.count(F.lit(1)).alias("f")))
+    ranked = freq.orderBy(F.col("f").desc(), F.col("dst")).limit(probe_items + 1).collect()
+    probe_names = [r["dst"] for r in ranked[:probe_items]]
+    next_freq = ranked[probe_items]["f"] if len(ranked) > probe_items else 0
+    probe = e.sparkSession.createDataFrame([(n,) for n in probe_names], "dst string")
+    probe_pairs = persist(_pair_counts(e.join(F.broadcast(probe), "dst", "left_semi")))
     kth = probe_pairs.orderBy(F.col("n_recipes").desc()).limit(top).agg(
         F.min("n_recipes").alias("kth"), F.count(F.lit(1)).alias("k")
     ).first()
     bound = int(kth["kth"]) if kth["k"] == top else 1
-    heavy = freq.filter(F.col("f") >= bound).select("dst")
-    pairs = _pair_counts(e.join(heavy, "dst", "left_semi")).filter(F.col("n_recipes") >= bound)
+    if next_freq < bound:
+        pairs = probe_pairs.filter(F.col("n_recipes") >= bound)
+    else:
+        heavy = freq.filter(F.col("f") >= bound).select("dst")
+        pairs = _pair_counts(e.join(heavy, "dst", "left_semi")).filter(F.col("n_recipes") >= bound)
     named = pairs.select(
         key_of(F.col("a"), INGREDIENT).alias("ingredient_a"),
         key_of(F.col("b"), INGREDIENT).alias("ingredient_b"),
@@ -300,11 +309,15 @@ def _pair_counts(e: DataFrame) -> DataFrame:
 def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFrame:
     """Pairs of recipes whose ingredient sets have Jaccard similarity >= ``threshold``.
 
-    An exact prefix-filtering similarity join: ingredients are ordered from
-    rarest to most common, and two sets reaching the threshold must share one
-    of the first ``|x| - ceil(t |x|) + 1`` ingredients of each.  Candidates
-    come only from shared prefix ingredients, pass a size filter, and are
-    verified by counting shared edges with joins.
+    An exact prefix-filtering similarity join (PPJoin, Xiao et al. 2008).
+    Ingredients are ordered from rarest to most common; two sets reaching the
+    threshold share one of the first ``|x| - ceil(t |x|) + 1`` ingredients of
+    each.  Candidates are formed only on shared prefix ingredients and must
+    pass, inside the join, a size filter and a positional filter: at their
+    first shared ingredient (positions ``i``, ``j``) the overlap can be at
+    most ``1 + min(|x| - i, |y| - j)``, which must reach the overlap that
+    Jaccard >= t requires, ``ceil(t / (1 + t) * (|x| + |y|))``.  Survivors
+    are verified by counting shared edges with joins, in integer arithmetic.
     """
     num, den = threshold.as_integer_ratio()
     e = g.edges(CONTAINS).select("src", "dst")
@@ -314,15 +327,18 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFram
     e = e.join(freq, "dst")
     pos = F.row_number().over(Window.partitionBy("src").orderBy("f", "dst"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
-    prefix = e.withColumn("pos", pos).filter(F.col("pos") <= prefix_len).select("src", "dst", "n")
+    prefix = e.withColumn("pos", pos).filter(F.col("pos") <= prefix_len).select("src", "dst", "n", "pos")
     a, b = prefix.alias("a"), prefix.alias("b")
+    na, nb = F.col("a.n"), F.col("b.n")
+    bound = F.least(na - F.col("a.pos"), nb - F.col("b.pos")) + 1
     cand = a.join(
         b,
         (F.col("a.dst") == F.col("b.dst"))
         & (F.col("a.src") < F.col("b.src"))
-        & (F.col("b.n") * den >= F.col("a.n") * num)
-        & (F.col("a.n") * den >= F.col("b.n") * num),
-    ).select(F.col("a.src").alias("x"), F.col("b.src").alias("y"), F.col("a.n").alias("nx"), F.col("b.n").alias("ny"))
+        & (nb * den >= na * num)
+        & (na * den >= nb * num)
+        & (bound * (num + den) >= (na + nb) * num),
+    ).select(F.col("a.src").alias("x"), F.col("b.src").alias("y"), na.alias("nx"), nb.alias("ny"))
     cand = cand.distinct()
     ex = e.select(F.col("src").alias("x"), F.col("dst"))
     ey = e.select(F.col("src").alias("y"), F.col("dst"))

@@ -195,3 +195,30 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = check_source_columns(RECIPE_LOAD, source_tables(spark, folder))
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
+
+
+def graph_elements(graph) -> DataFrame:
+    """Every vertex and edge of every label of a graph view, one table padded with nulls."""
+    return graph.vertices().unionByName(graph.edges(), allowMissingColumns=True)
+
+
+def graph_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five sources one label at a time, vertices first; read every vertex and edge back."""
+    graph, _ = load_catalogue(spark, folder, parallelism=1)
+    return graph_elements(graph)
+
+
+def graph_load_concurrent(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five sources as concurrent Spark jobs; read every vertex and edge back."""
+    graph, _ = load_catalogue(spark, folder, parallelism=len(SOURCE_TABLES))
+    return graph_elements(graph)
+
+
+def graph_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Open graphs by name: fill two graphs under one root, reopen one, read all its labels."""
+    root = new_work_dir(spark, "graph-tables")
+    tables = source_tables(spark, folder)
+    load_graph(Graph(spark, root, "catalogue", RECIPE_GRAPH), LoadPlan(RECIPE_LOAD, tables), parallelism=2)
+    other = Graph(spark, root, "categories_only", RECIPE_GRAPH)
+    other.upsert_vertices(CATEGORIES, LoadPlan(RECIPE_LOAD, tables).vertices(CATEGORIES))
+    return graph_elements(Graph(spark, root, "catalogue", RECIPE_GRAPH))

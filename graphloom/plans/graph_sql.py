@@ -144,3 +144,45 @@ SELECT src, dst, 'contains' AS label,
        upper(first(unit ORDER BY line_no DESC) FILTER (WHERE unit IS NOT NULL)) AS unit
 FROM a GROUP BY src, dst
 """
+
+_RECIPE_COLS = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
+_NULLS = {
+    "recipe_id": "CAST(NULL AS BIGINT)",
+    **{c: "CAST(NULL AS VARCHAR)" for c in _RECIPE_COLS},
+    "category_id": "CAST(NULL AS BIGINT)",
+    "category": "CAST(NULL AS VARCHAR)",
+    "incredient_name": "CAST(NULL AS VARCHAR)",
+    "src": "CAST(NULL AS VARCHAR)",
+    "dst": "CAST(NULL AS VARCHAR)",
+    "comment": "CAST(NULL AS VARCHAR)",
+    "qty": "CAST(NULL AS VARCHAR)",
+    "unit": "CAST(NULL AS VARCHAR)",
+}
+_ORDERED = ("id", "label", "recipe_id", *_RECIPE_COLS, "category_id", "category", "incredient_name", "src", "dst",
+            "comment", "qty", "unit")
+
+
+def _padded(view: str, present: tuple[str, ...]) -> str:
+    cols = []
+    for c in _ORDERED:
+        if c in present:
+            cols.append(c)
+        elif c == "id":
+            cols.append("CAST(NULL AS VARCHAR) AS id")
+        else:
+            cols.append(f"{_NULLS[c]} AS {c}")
+    return f"SELECT {', '.join(cols)} FROM {view}"
+
+
+GRAPH_ELEMENTS_SQL = f"""
+WITH recipe_v AS ({RECIPE_VERTICES_SQL}),
+category_v AS ({CATEGORY_VERTICES_SQL}),
+ingredient_v AS ({INGREDIENT_VERTICES_SQL}),
+available_e AS ({AVAILABLE_BY_EDGES_SQL}),
+contains_e AS ({CONTAINS_EDGES_SQL})
+{_padded("recipe_v", ("id", "label", "recipe_id", *_RECIPE_COLS))}
+UNION ALL {_padded("category_v", ("id", "label", "category_id", "category"))}
+UNION ALL {_padded("ingredient_v", ("id", "label", "incredient_name"))}
+UNION ALL {_padded("available_e", ("label", "src", "dst"))}
+UNION ALL {_padded("contains_e", ("label", "src", "dst", "comment", "qty", "unit"))}
+"""
