@@ -1,7 +1,9 @@
 """Holding source rows to the declared schema.
 
 Each ``check_*`` function keeps every input row and adds the vertex or edge
-ids and a rejection ``reason`` (null for accepted rows), working the reason
+ids, a rejection ``reason`` (null for accepted rows) and ``_accepted``, the
+same decision as a conjunction of null checks that Spark can push into the
+scan of the accepted rows.  The reason is worked
 out from the raw columns: a null key and a key that does not convert look
 alike after conversion.  Reasons, first applicable wins:
 
@@ -95,11 +97,14 @@ def check_vertices(
     key = convert_key(raw, raw_type, schema.key_type(label))
     reason = key_reason(raw, key)
     bad = _bad_property(df, schema, props)
+    # Acceptance as a plain conjunction, so that its null checks reach the scan.
+    accepted = raw.isNotNull() & key.isNotNull()
     if bad is not None:
         reason = F.coalesce(reason, F.when(bad, F.lit("bad_property")))
-    accepted = reason.isNull()
+        accepted = accepted & ~bad
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
+        accepted.alias("_accepted"),
         F.lit(label).alias("label"),
         text_form(raw, raw_type).alias("key_text"),
         F.when(accepted, vertex_id(label, key)).alias("id"),
@@ -145,11 +150,13 @@ def check_edges(
         .when(dst_k.isNull(), text_form(raw_dst, dst_type))
     )
     bad = _bad_property(df, schema, props)
+    accepted = raw_src.isNotNull() & raw_dst.isNotNull() & src_k.isNotNull() & dst_k.isNotNull()
     if bad is not None:
         reason = F.coalesce(reason, F.when(bad, F.lit("bad_property")))
-    accepted = reason.isNull()
+        accepted = accepted & ~bad
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
+        accepted.alias("_accepted"),
         F.lit(label).alias("label"),
         (F.col(row_ref).cast("bigint") if row_ref else F.lit(None).cast("bigint")).alias("line_no"),
         F.when(accepted, vertex_id(e.src, src_k)).alias("src"),
@@ -167,8 +174,8 @@ def check_edges(
 def conform_vertices(checked: DataFrame, schema: GraphSchema, label: str) -> Conformed:
     """Split a vertex check into stored-shape accepted rows and rejected rows."""
     v = schema.vertex(label)
-    accepted = checked.filter(F.col("reason").isNull()).select(v.key, *v.properties)
-    rejected = checked.filter(F.col("reason").isNotNull()).select(
+    accepted = checked.filter(F.col("_accepted")).select(v.key, *v.properties)
+    rejected = checked.filter(~F.col("_accepted")).select(
         "label", "reason", F.when(F.col("reason") != "null_key", F.col("key_text")).alias("raw_key"), "line_no"
     )
     return Conformed(accepted, rejected)
@@ -178,6 +185,6 @@ def conform_edges(checked: DataFrame, schema: GraphSchema, label: str) -> Confor
     """Split an edge check into accepted ``src, dst, <properties>[, _order]`` and rejected rows."""
     e = schema.edge(label)
     extra = ["_order"] if "_order" in checked.columns else []
-    accepted = checked.filter(F.col("reason").isNull()).select("src", "dst", *e.properties, *extra)
-    rejected = checked.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    accepted = checked.filter(F.col("_accepted")).select("src", "dst", *e.properties, *extra)
+    rejected = checked.filter(~F.col("_accepted")).select(*REJECTED_COLUMNS)
     return Conformed(accepted, rejected)
