@@ -12,17 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An integer key given as text: optional white space, then 1 to 18 ASCII
-# digits (always within the range of a 64-bit integer), then white space.
-INTEGER_KEY_TEXT = r"^\s*([0-9]{1,18})\s*$"
+# digits (always within the range of a 64-bit integer), then white space;
+# the pattern ^\s*([0-9]{1,18})\s*$ with Java's \s.
+WHITE_SPACE = " \t\n\u000b\f\r"
+DIGITS = "0123456789"
+MAX_DIGITS = 18
 
 
 def integer_key_from_text(text: Column) -> Column:
     """The integer value of a key written as text, or null when malformed.
 
     Leading zeros are dropped, so ``'0012'``, ``' 12'`` and ``'12'`` all give 12;
-    ``'x12'``, ``'12.0'`` and ``'-1'`` give null.
+    ``'x12'``, ``'12.0'``, ``'+1'`` and ``'-1'`` give null.  Written with
+    ``btrim``/``translate`` instead of a regular expression: the check runs
+    on every link row.
     """
-    return F.when(text.rlike(INTEGER_KEY_TEXT), F.regexp_extract(text, INTEGER_KEY_TEXT, 1).cast("bigint"))
+    core = F.btrim(text, F.lit(WHITE_SPACE))
+    n = F.length(core)
+    valid = (n >= 1) & (n <= MAX_DIGITS) & (F.translate(core, DIGITS, "") == "")
+    return F.when(valid, core.cast("bigint"))
 
 
 def convert_key(raw: Column, source_type: T.DataType, key_type: T.DataType) -> Column:
