@@ -233,3 +233,20 @@ def test_sketches_within_bounds(spark, sf_small):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(degrees) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_category_affinity_propagation_spreads_by_votes(spark):
+    # recipe:1 and recipe:2 are categorised; recipe:3 shares their ingredients, recipe:4 only recipe:3's.
+    contains = [
+        ("recipe:1", "incredient:a"),
+        ("recipe:2", "incredient:a"),
+        ("recipe:2", "incredient:b"),
+        ("recipe:3", "incredient:a"),
+        ("recipe:3", "incredient:c"),
+        ("recipe:4", "incredient:c"),
+        ("recipe:5", "incredient:z"),
+    ]
+    available = [("recipe:1", "categories:7"), ("recipe:2", "categories:7"), ("recipe:2", "categories:9")]
+    g = GraphView(spark, contains, available)
+    got = {r.recipe_id: (r.category_id, r.round) for r in algorithms.category_affinity_propagation(g).collect()}
+    assert got == {3: (7, 1), 4: (7, 2)}
