@@ -20,11 +20,16 @@ from graphloom.session import persist as _persist
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, as ``u, v`` with ``u != v``."""
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+    """Both directions of every edge of a canonical edge set (``a < b``) as ``u, v``."""
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    return both.filter(F.col("u") != F.col("v")).distinct()
+
+
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """``a < b`` pairs without self-loops or repeats."""
+    out = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return out.filter(F.col("a") != F.col("b")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,7 +44,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     m = low.groupBy("u").agg(F.min("v").alias("m"))
     spokes = low.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return spokes.unionByName(centre).filter(F.col("a") != F.col("b"))
+    return spokes.unionByName(centre)
+
+
+def _same_edges(x: DataFrame, y: DataFrame) -> bool:
+    """Whether two canonical edge sets are equal (both are free of repeats)."""
+    nx, ny = x.count(), y.count()
+    return nx == ny and x.join(y, ["a", "b"]).count() == nx
 
 
 def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -47,14 +58,13 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log^2 n)
-    rounds; a round that changes no edge ends the loop.  Ids are compared as
-    text by code points.
+    rounds; a round that changes no edge ends the loop.  Each round's edge
+    set is checkpointed.  Ids are compared as text by code points.
     """
-    current = _persist(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).filter(F.col("a") != F.col("b")).distinct())
+    current = _persist(_canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current))
-        nxt = _persist(nxt.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        nxt = _persist(_canonical(_small_star(_canonical(_large_star(current)))))
+        same = _same_edges(nxt, current)
         current = nxt
         if same:
             break

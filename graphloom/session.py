@@ -32,6 +32,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def persist(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    Reading it back cuts the lineage, survives the loss of executors, and is
+    columnar and compressed (cheaper than ``checkpoint()``'s row files).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
