@@ -36,6 +36,7 @@ from graphloom.catalog import (
 from graphloom.functions.folding import folded
 from graphloom.functions.ids import integer_key_from_text
 from graphloom.functions.text import text_form
+from graphloom.plans.ranking import dense_order_ids
 from graphloom.session import persist
 
 
@@ -306,7 +307,7 @@ def _pair_counts(e: DataFrame) -> DataFrame:
     )
 
 
-def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFrame:
+def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows: int = 100_000) -> DataFrame:
     """Pairs of recipes whose ingredient sets have Jaccard similarity >= ``threshold``.
 
     An exact prefix-filtering similarity join (PPJoin, Xiao et al. 2008).
@@ -324,10 +325,18 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFram
     size = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_size)
     e = e.join(size, "src")
     freq = e.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
-    e = e.join(freq, "dst")
-    pos = F.row_number().over(Window.partitionBy("src").orderBy("f", "dst"))
+    e = persist(e.join(freq, "dst"))
+    # Position of each ingredient in its recipe's rarest-first order.  Lists
+    # up to ``window_rows`` long are numbered by a per-recipe window; longer
+    # ones by one global sort, which spreads a huge list over several tasks.
+    small = e.filter(F.col("n") <= window_rows)
+    small = small.withColumn("pos", F.row_number().over(Window.partitionBy("src").orderBy("f", "dst")))
+    ranked = dense_order_ids(e.filter(F.col("n") > window_rows), ["src", "f", "dst"], "g")
+    first = ranked.groupBy("src").agg(F.min("g").alias("g0"))
+    large = ranked.join(first, "src").select(*e.columns, (F.col("g") - F.col("g0") + 1).alias("pos"))
+    positioned = small.unionByName(large)
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
-    prefix = e.withColumn("pos", pos).filter(F.col("pos") <= prefix_len).select("src", "dst", "n", "pos")
+    prefix = positioned.filter(F.col("pos") <= prefix_len).select("src", "dst", "n", "pos")
     a, b = prefix.alias("a"), prefix.alias("b")
     na, nb = F.col("a.n"), F.col("b.n")
     bound = F.least(na - F.col("a.pos"), nb - F.col("b.pos")) + 1

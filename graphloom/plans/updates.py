@@ -26,6 +26,7 @@ from graphloom.functions.text import text_form
 from graphloom.graph import Graph
 from graphloom.operators.merge import merge_latest
 from graphloom.plans.load import LoadPlan
+from graphloom.plans.ranking import dense_order_ids, running_max
 from graphloom.session import new_work_dir, persist
 from graphloom.sources.tables import read_table
 
@@ -190,30 +191,24 @@ def recipe_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Update files that arrived after files with greater names (created later).
 
-    A file's first arrival is its smallest ``arrival_ts``.  ``overtaken_by``
+    A file's first arrival is its smallest ``arrival_ts``; ``overtaken_by``
     counts files with a greater name and a smaller first arrival.  Files are
-    numbered in name order; the files arrived before file ``i`` reach at
-    most name number ``reach(i)`` (a running maximum over arrival order,
-    taken within each hour and then across hours), so only files numbered in
-    ``(i, reach(i)]`` can have overtaken it.  Those ranges are joined in
-    blocks, so the work follows how far files were actually overtaken.
+    numbered in name order (``d``).  The files that arrived before file ``i``
+    reach at most number ``reach(i)``, a running maximum of ``d`` in arrival
+    order, so only files numbered in ``(d(i), reach(i)]`` can have overtaken
+    it.  Those ranges are joined in blocks of numbers, so the work follows
+    how far files were actually overtaken, and both scans run as global
+    sorts split across tasks.
     """
-    from graphloom.plans.ranking import dense_order_ids
-
     block = 1024
     files = update_lines(spark, folder).groupBy("file_name").agg(F.min("arrival_ts").alias("first_arrival"))
     files = dense_order_ids(files, "file_name", "d")
-    files = files.withColumn("hour", F.date_trunc("hour", "first_arrival"))
-    running = Window.partitionBy("hour").orderBy("first_arrival").rangeBetween(Window.unboundedPreceding, 0)
-    files = files.withColumn("reach_in_hour", F.max("d").over(running))
-    hours = files.groupBy("hour").agg(F.max("d").alias("hour_max"))
-    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("reach_before", F.max("hour_max").over(before)).drop("hour_max")
-    files = files.join(hours, "hour")
-    files = files.withColumn("reach", F.greatest("reach_in_hour", F.coalesce("reach_before", F.lit(-1))))
-    files = persist(files)
+    files = persist(running_max(files, ["first_arrival", "d"], "d", "reach"))
     suspects = files.filter(F.col("reach") > F.col("d")).select(
-        "file_name", "first_arrival", "d", "reach",
+        "file_name",
+        "first_arrival",
+        "d",
+        "reach",
         F.explode(F.sequence(F.floor((F.col("d") + 1) / block), F.floor(F.col("reach") / block))).alias("blk"),
     )
     others = files.select(

@@ -173,6 +173,9 @@ def test_recipe_similarity_matches_brute_force(spark):
     contains += [("recipe:1000", x) for x in base] + [("recipe:1001", x) for x in base[:7]]
     contains += [("recipe:1002", x) for x in base[1:] + ["incredient:zz"]] + [("recipe:1003", x) for x in base[:4]]
     got = {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in analytics.recipe_similarity(GraphView(spark, contains)).collect()}
+    # The same with every list numbered by the global sort used for huge lists.
+    split = analytics.recipe_similarity(GraphView(spark, contains), window_rows=5).collect()
+    assert {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in split} == got
     sets = defaultdict(set)
     for r, i in contains:
         sets[int(r.split(":")[1])].add(i)
