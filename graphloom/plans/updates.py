@@ -26,7 +26,7 @@ from graphloom.functions.text import text_form
 from graphloom.graph import Graph
 from graphloom.operators.merge import merge_latest
 from graphloom.plans.load import LoadPlan
-from graphloom.plans.ranking import dense_order_ids, running_max
+from graphloom.plans.ranking import dense_order_ids, previous_value, running_max
 from graphloom.session import new_work_dir, persist
 from graphloom.sources.tables import read_table
 
@@ -163,27 +163,18 @@ def recipe_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every property value the updates set, and whether it changed the value in force.
 
     The value in force before a line is the previous line's value for the
-    same recipe and property, or the loaded value for the first one.  To keep
-    a recipe with a huge share of updates from landing in one task, the
-    previous value is found in two steps: within an hour of arrival
-    (``lag`` over the hour's lines), and across hours (``lag`` over each
-    hour's last value, one row per hour).
+    same recipe and property in apply order, or the loaded value for the
+    first one.  The previous value comes from one global sort on
+    ``(recipe_id, property, arrival_ts, file_name, line_no)``, so a recipe
+    receiving a large share of all updates spreads over several tasks.
     """
     lines = update_lines(spark, folder)
     applied = _long_properties(applicable_updates(lines), ["recipe_id", *LINE_COLUMNS])
-    applied = applied.withColumn("hour", F.date_trunc("hour", "arrival_ts"))
-    order = [F.col(c) for c in APPLY_ORDER]
-    in_hour = Window.partitionBy("recipe_id", "property", "hour").orderBy(*order)
-    applied = applied.withColumn("prev_in_hour", F.lag("value").over(in_hour))
-    last_of_hour = applied.groupBy("recipe_id", "property", "hour").agg(
-        F.max_by("value", F.struct(*order)).alias("last_value")
-    )
-    by_hour = Window.partitionBy("recipe_id", "property").orderBy("hour")
-    last_of_hour = last_of_hour.withColumn("prev_hour_value", F.lag("last_value").over(by_hour)).drop("last_value")
+    applied = previous_value(applied, ["recipe_id", "property"], list(APPLY_ORDER), "value", "prev_value")
     loaded = LoadPlan(RECIPE_LOAD, {"recipes": read_table(spark, folder, "recipes")}).vertices(RECIPE)
     base = _long_properties(loaded, ["recipe_id"]).withColumnRenamed("value", "loaded_value")
-    out = applied.join(last_of_hour, ["recipe_id", "property", "hour"]).join(base, ["recipe_id", "property"], "left")
-    before = F.coalesce("prev_in_hour", "prev_hour_value", "loaded_value")
+    out = applied.join(base, ["recipe_id", "property"], "left")
+    before = F.coalesce("prev_value", "loaded_value")
     changed = before.isNull() | (before != F.col("value"))
     return out.select("recipe_id", *LINE_COLUMNS, "property", "value", changed.alias("changed"))
 
