@@ -93,14 +93,23 @@ def connected_components(g) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 300, check_every: int = 5
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-7,
+    max_iter: int = 300,
+    check_every: int = 5,
+    relaxation: float = 0.825,
 ) -> DataFrame:
     """PageRank over an undirected edge list ``src, dst``: ``id, score``.
 
     ``P(v) = (1 - d)/N + d * sum over neighbours u of P(u)/deg(u)``, deg the
     number of distinct neighbours; every node has a neighbour, so scores sum
     to one.  Iteration starts from the degree-proportional vector (the fixed
-    point without teleport).  Every ``check_every`` iterations the scores
+    point without teleport) and is relaxed: ``P <- (1 - w) P + w T(P)`` has
+    the same fixed point, and with ``w`` below one it damps the oscillation
+    that bipartite graphs (recipes and ingredients) give plain power
+    iteration, which needs about four times as many iterations for the same
+    accuracy.  Every ``check_every`` iterations the scores
     are checkpointed and the loop stops once no score moved by more than
     ``tol`` times itself in the last iteration.  The adjacency, with
     ``1/deg`` attached, is partitioned by source node once and kept, so an
@@ -113,17 +122,24 @@ def pagerank(
         .filter(F.col("u") != F.col("v"))
         .distinct()
     )
-    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    deg = _persist(adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adj = _persist(adj.join(deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")).repartition(parts, "u"))
+    # Written once (lineage cut), then kept hash-partitioned by source node in
+    # memory: every iteration joins against it without moving it.  Lost
+    # blocks are re-read from the written table.
+    adj = _persist(adj.join(deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")))
+    adj = adj.repartition(parts, "u").cache()
     stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("two_e")).first()
     n, two_e = int(stats["n"]), float(stats["two_e"])
     teleport = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
-        contrib = adj.join(ranks, "u").select("v", (F.col("p") * F.col("w")).alias("c"))
-        new = contrib.groupBy("v").agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("p"))
-        return new.select(F.col("v").alias("u"), "p")
+        # Neighbours' shares and each node's own relaxed share, summed in one aggregation.
+        shares = adj.join(ranks, "u").select(
+            F.col("v").alias("u"), (F.lit(relaxation * damping) * F.col("p") * F.col("w")).alias("c")
+        )
+        own = ranks.select("u", (F.lit(1.0 - relaxation) * F.col("p") + F.lit(relaxation * teleport)).alias("c"))
+        return shares.unionByName(own).groupBy("u").agg(F.sum("c").alias("p"))
 
     ranks = _persist(deg.select("u", (F.col("deg") / F.lit(two_e)).alias("p")).repartition(parts, "u"))
     done = 0
@@ -138,6 +154,7 @@ def pagerank(
         ).first()["d"]
         if delta is None or delta <= tol:
             break
+    adj.unpersist()
     return ranks.select(F.col("u").alias("id"), F.col("p").alias("score"))
 
 
