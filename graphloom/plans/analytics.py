@@ -133,13 +133,24 @@ def _members(g) -> DataFrame:
     return e.join(c, e["dst"] == c["id"]).select("src", "category_id")
 
 
-def category_top_ingredients(g, top: int = 10) -> DataFrame:
-    """Per category, the ``top`` ingredients used by most of its member recipes."""
+def category_top_ingredients(g, top: int = 10, buckets: int = 16) -> DataFrame:
+    """Per category, the ``top`` ingredients used by most of its member recipes.
+
+    A two-phase top-k: first the best ``top`` per category and hash bucket of
+    ingredient names, then the best ``top`` per category among those few, so
+    a category with a huge number of distinct ingredients is ranked by many
+    tasks.  Ties go to the smaller name, a total order, so the two phases
+    agree with one global ranking.
+    """
     contains = g.edges(CONTAINS).select("src", "dst")
     per = _members(g).join(contains, "src").groupBy("category_id", "dst").agg(F.count(F.lit(1)).alias("n_recipes"))
     per = per.withColumn("incredient_name", key_of(F.col("dst"), INGREDIENT))
-    w = Window.partitionBy("category_id").orderBy(F.col("n_recipes").desc(), F.col("incredient_name"))
-    ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    order = [F.col("n_recipes").desc(), F.col("incredient_name")]
+    per = per.withColumn("bucket", F.pmod(F.xxhash64("incredient_name"), F.lit(buckets)))
+    local = per.withColumn("r", F.row_number().over(Window.partitionBy("category_id", "bucket").orderBy(*order)))
+    local = local.filter(F.col("r") <= top)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("category_id").orderBy(*order)))
+    ranked = ranked.filter(F.col("rank") <= top)
     return ranked.select("category_id", F.col("rank").cast("int"), "incredient_name", "n_recipes")
 
 
