@@ -26,7 +26,7 @@ from __future__ import annotations
 import threading
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom import fs
@@ -114,6 +114,33 @@ class Graph:
             merged = merged.withColumn("label", F.lit(label))
         return merged.select(*[f.name for f in struct.fields])
 
+    def history(self, kind: str, label: str) -> DataFrame:
+        """Every version of a label: per key and batch that touched it, the merged state after it.
+
+        Rows are the keys (``id`` for vertices, ``src, dst`` for edges), ``batch``
+        and the properties as readers saw them once that batch was committed.
+        One window per key over the batches holding it (bounded by the number
+        of batches, however many rows the label has).
+        """
+        batches = self.committed_batches(kind, label)
+        base = self.label_path(kind, label)
+        if kind == "vertices":
+            v = self.schema.vertex(label)
+            keys, props = [v.key], list(v.properties)
+        else:
+            keys, props = ["src", "dst"], list(self.schema.edge(label).properties)
+        if not batches:
+            struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
+            empty = self.spark.createDataFrame([], struct)
+            return empty.withColumn("batch", F.lit(None).cast("int"))
+        rows = self.spark.read.option("basePath", base).parquet(*[f"{base}/batch={n}" for n in batches])
+        upto = Window.partitionBy(*keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+        versions = rows.select(*keys, "batch", *[F.last(p, ignorenulls=True).over(upto).alias(p) for p in props])
+        if kind == "vertices":
+            versions = versions.withColumns({"id": vertex_id(label, F.col(keys[0])), "label": F.lit(label)})
+            return versions.select("id", "label", *keys, "batch", *props)
+        return versions.withColumn("label", F.lit(label)).select("src", "dst", "label", "batch", *props)
+
     def vertices(self, label: str | None = None) -> DataFrame:
         """One label's vertices, or all labels padded with nulls."""
         if label is not None:

@@ -100,6 +100,27 @@ def batch_recipe_updates(spark: SparkSession, folder: str) -> DataFrame:
     return graph.vertices(RECIPE)
 
 
+def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Time travel over the recipe label: its state after each monthly update batch.
+
+    Loads the recipes as batch 0, then upserts the update lines one calendar
+    month of arrival (UTC) at a time, oldest first, the way a monthly backfill
+    would run, and returns every version of every recipe touched: ``id,
+    label, recipe_id, batch`` and the properties after that batch.  The last
+    version of each recipe equals the backfill in one batch.
+    """
+    graph = Graph(spark, new_work_dir(spark, "recipe-history"), "catalogue", RECIPE_GRAPH)
+    recipes = read_table(spark, folder, "recipes")
+    graph.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
+    lines = update_lines(spark, folder).withColumn(
+        "month", F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("arrival_ts").cast("timestamp_ntz")), "yyyy-MM")
+    )
+    months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
+    for month in months:
+        apply_update_batch(graph, lines.filter(F.col("month") == month).drop("month"))
+    return graph.history("vertices", RECIPE)
+
+
 def top_updated_recipes(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The ``top`` recipes named by the most applicable update rows (copies count)."""
     counts = applicable_updates(update_lines(spark, folder)).groupBy("recipe_id").agg(

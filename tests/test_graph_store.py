@@ -133,3 +133,23 @@ def test_ids_differ_across_labels_and_keys(spark):
     ids = [r.i for r in df.select(vertex_id(F.col("l"), F.col("k")).alias("i")).collect()]
     assert len(set(ids[:3])) == 3
     assert spark.range(1).select(vertex_id("x", F.lit(None).cast("string")).alias("i")).first().i is None
+
+
+def test_history_versions(spark):
+    g = _graph(spark)
+    _upsert_categories(g, _categories(spark, [(1, "a"), (2, "b")]))
+    _upsert_categories(g, _categories(spark, [(1, None), (3, "c")]))
+    _upsert_categories(g, _categories(spark, [(1, "z")]))
+    got = sorted((r.category_id, r.batch, r.category) for r in g.history("vertices", "categories").collect())
+    assert got == [(1, 0, "a"), (1, 1, "a"), (1, 2, "z"), (2, 0, "b"), (3, 1, "c")]
+
+
+def test_recipe_history_ends_at_backfill(spark, odd):
+    from graphloom.plans.updates import batch_recipe_updates, recipe_history
+
+    history = recipe_history(spark, odd)
+    latest = history.groupBy("id").agg(F.max("batch").alias("batch")).join(history, ["id", "batch"]).drop("batch")
+    backfill = batch_recipe_updates(spark, odd)
+    assert sorted(map(tuple, latest.select(*backfill.columns).collect()), key=str) == sorted(
+        map(tuple, backfill.collect()), key=str
+    )
