@@ -150,3 +150,23 @@ SELECT file_name,
        {_text('fat')} AS fat, {_double('rating')} AS rating
 FROM objects
 """
+
+_HISTORY_PROPS = ", ".join(
+    f"coalesce((SELECT a.{p} FROM dated a WHERE a.recipe_id = t.recipe_id AND a.batch <= t.batch AND a.{p} IS NOT NULL"
+    f" ORDER BY a.arrival_ts DESC, a.file_name DESC, a.line_no DESC LIMIT 1), b.{p}) AS {p}"
+    for p in _PROPS
+)
+
+RECIPE_HISTORY_SQL = f"""
+WITH {CLASSIFIED},
+base AS ({RECIPE_VERTICES_SQL}),
+months AS (
+  SELECT month, CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS batch
+  FROM (SELECT DISTINCT strftime(arrival_ts, '%Y-%m') AS month FROM update_lines)),
+dated AS (
+  SELECT a.*, m.batch FROM applied a JOIN months m ON m.month = strftime(a.arrival_ts, '%Y-%m')),
+touched AS (
+  SELECT recipe_id, 0 AS batch FROM base UNION SELECT DISTINCT recipe_id, batch FROM dated)
+SELECT 'recipe:' || CAST(t.recipe_id AS VARCHAR) AS id, 'recipe' AS label, t.recipe_id, t.batch, {_HISTORY_PROPS}
+FROM touched t LEFT JOIN base b ON b.recipe_id = t.recipe_id
+"""

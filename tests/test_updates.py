@@ -15,6 +15,7 @@ CASES = [
     (updates.update_field_coverage, sql.UPDATE_FIELD_COVERAGE_SQL),
     (updates.recipe_change_history, sql.RECIPE_CHANGE_HISTORY_SQL),
     (updates.late_file_report, sql.LATE_FILE_REPORT_SQL),
+    (updates.recipe_history, sql.RECIPE_HISTORY_SQL),
 ]
 
 
