@@ -59,6 +59,7 @@ def loaded(spark):
     for name, text in FILES.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(text)
+
     def path(name):
         return os.path.join(folder, name)
 
