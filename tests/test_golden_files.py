@@ -122,3 +122,33 @@ def test_rejected_rows(spark, loaded):
 
     got = sorted((r.label, r.reason, r.raw_key) for r in read_rejected(spark, graph).collect())
     assert got == [("contains", "bad_key", "x"), ("contains", "null_key", None), ("recipe", "null_key", None)]
+
+
+def test_stream_of_json_files_after_load(spark, loaded):
+    from graphloom.sources.updates import read_update_files_stream
+    from graphloom.streaming.recipe_updates import RecipeUpdateSink, start_recipe_updates
+
+    graph, _ = loaded
+    work = new_work_dir(spark, "golden-stream")
+    landing = os.path.join(work.removeprefix("file:"), "landing")
+    os.makedirs(landing)
+    # Two arriving update files, made up for the test: a partial update, a new recipe with an
+    # unknown field, a malformed line; then a later lower rating and a quoted key.
+    arrivals = [
+        ("001.json", '{"recipe_id": 1, "rating": 4.0, "protein": 31}\n{"recipe_id": 4, "title": "Flatbread", "extra": "ignored"}\nnot json\n'),
+        ("002.json", '{"recipe_id": 1, "rating": 3.5}\n{"recipe_id": "5", "title": "Quoted key"}\n'),
+    ]
+    for i, (name, text) in enumerate(arrivals):
+        target = os.path.join(landing, name)
+        with open(target, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = read_update_files_stream(spark, landing, max_files_per_trigger=1)
+    sink = RecipeUpdateSink(graph, "files", f"{work}/quarantine")
+    start_recipe_updates(stream, sink, f"{work}/checkpoint").awaitTermination()
+    recipes = {r.recipe_id: r for r in graph.vertices("recipe").collect()}
+    assert set(recipes) == {1, 2, 3, 4}
+    assert recipes[1].title == "Bean soup, smoky" and recipes[1].protein == "31" and recipes[1].rating == "3.5"
+    assert recipes[4].title == "Flatbread"
+    rejected = sorted((r.file_name, r.line_no, r.reason) for r in spark.read.parquet(f"{work}/quarantine").collect())
+    assert rejected == [("001.json", 3, "malformed"), ("002.json", 2, "null_key")]
