@@ -47,10 +47,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre)
 
 
-def _same_edges(x: DataFrame, y: DataFrame) -> bool:
-    """Whether two canonical edge sets are equal (both are free of repeats)."""
-    nx, ny = x.count(), y.count()
-    return nx == ny and x.join(y, ["a", "b"]).count() == nx
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether canonical edges ``a < b`` form stars: each leaf has one centre, no centre is a leaf.
+
+    Then every centre is the smallest node of its component, which is where
+    the large-star/small-star rounds stop.
+    """
+    if not edges.groupBy("b").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") > 1).isEmpty():
+        return False
+    centres = edges.select(F.col("a").alias("n"))
+    leaves = edges.select(F.col("b").alias("n"))
+    return centres.join(leaves, "n", "left_semi").isEmpty()
 
 
 def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -58,16 +65,14 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log^2 n)
-    rounds; a round that changes no edge ends the loop.  Each round's edge
-    set is checkpointed.  Ids are compared as text by code points.
+    rounds; the loop ends as soon as the edges are such stars.  Each round's
+    edge set is written as a table.  Ids are compared as text by code points.
     """
     current = _persist(_canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
-        nxt = _persist(_canonical(_small_star(_canonical(_large_star(current)))))
-        same = _same_edges(nxt, current)
-        current = nxt
-        if same:
+        if _is_star_forest(current):
             break
+        current = _persist(_canonical(_small_star(_canonical(_large_star(current)))))
     labels = _undirected(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     all_nodes = nodes.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
         edges.select(F.col("dst").alias("id"))

@@ -253,3 +253,14 @@ def test_category_affinity_propagation_spreads_by_votes(spark):
     g = GraphView(spark, contains, available)
     got = {r.recipe_id: (r.category_id, r.round) for r in algorithms.category_affinity_propagation(g).collect()}
     assert got == {3: (7, 1), 4: (7, 2)}
+
+
+def test_connected_components_on_odd_tables(spark, odd):
+    from graphloom.catalog import recipe_plan
+
+    g = recipe_plan(spark, odd)
+    got = {r.id: r.component for r in algorithms.connected_components(g).collect()}
+    edges = [(r.src, r.dst) for label in ("contains", "avaialbleBy") for r in g.edges(label).select("src", "dst").collect()]
+    nodes = {r.id for label in ("recipe", "categories", "incredient") for r in g.vertices(label).select("id").collect()}
+    nodes |= {a for a, _ in edges} | {b for _, b in edges}
+    assert got == _union_find_components(sorted(nodes), edges)
