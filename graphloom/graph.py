@@ -80,13 +80,20 @@ class Graph:
         return sorted(out)
 
     def committed_batches(self, kind: str, label: str) -> list[int]:
-        """Batches readers see: committed ones from the newest base on."""
+        """Batches readers see: committed ones from the newest committed base on.
+
+        Walks from the newest batch down and stops at that base, so the cost
+        follows the batches since the last compaction, not all ever written.
+        """
         base = self.label_path(kind, label)
-        done = [n for n in self._batch_numbers(kind, label) if fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS")]
-        bases = [n for n in done if fs.exists(self.spark, f"{base}/batch={n}/{BASE_MARKER}")]
-        if bases:
-            done = [n for n in done if n >= bases[-1]]
-        return done
+        seen = []
+        for n in reversed(self._batch_numbers(kind, label)):
+            if not fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS"):
+                continue
+            seen.append(n)
+            if fs.exists(self.spark, f"{base}/batch={n}/{BASE_MARKER}"):
+                break
+        return sorted(seen)
 
     # ----------------------------------------------------------------- reads
     def _read(self, kind: str, label: str) -> DataFrame:
