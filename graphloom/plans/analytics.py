@@ -21,6 +21,9 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -348,12 +351,18 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows
     positioned = small.unionByName(large)
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
     prefix = positioned.filter(F.col("pos") <= prefix_len).select("src", "dst", "n", "pos")
-    a, b = prefix.alias("a"), prefix.alias("b")
+    # Size bands [r^k, r^(k+1)) with r = 1/t: sets that can reach the threshold
+    # lie in the same or adjacent bands, so the join key is (ingredient, band)
+    # and an ingredient common to many prefixes is split by set size.
+    prefix = prefix.withColumn("band", _size_band(F.col("n"), den, num))
+    a = prefix.withColumn("jb", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))).alias("a")
+    b = prefix.withColumn("jb", F.col("band")).alias("b")
     na, nb = F.col("a.n"), F.col("b.n")
     bound = F.least(na - F.col("a.pos"), nb - F.col("b.pos")) + 1
     cand = a.join(
         b,
         (F.col("a.dst") == F.col("b.dst"))
+        & (F.col("a.jb") == F.col("b.jb"))
         & (F.col("a.src") < F.col("b.src"))
         & (nb * den >= na * num)
         & (na * den >= nb * num)
@@ -376,6 +385,20 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows
     )
 
 
+def _size_band(n: Column, ratio_num: int, ratio_den: int, limit: int = 10**15) -> Column:
+    """``k`` with ``r^k <= n < r^(k+1)`` for ``r = ratio_num / ratio_den > 1``, in exact integers.
+
+    ``ceil(r^k) <= n`` exactly when ``r^k <= n`` for an integer ``n``, so the
+    band boundaries are the integers ``ceil(r^k)``, computed with fractions.
+    """
+    r = Fraction(ratio_num, ratio_den)
+    bounds, x = [], Fraction(1)
+    while x <= limit:
+        bounds.append(math.ceil(x))
+        x *= r
+    return F.size(F.filter(F.array(*[F.lit(v) for v in bounds]), lambda v: v <= n)) - 1
+
+
 # --------------------------------------------------------------- sketches
 
 
