@@ -5,7 +5,9 @@ own names, the rows the job of the same name returns.  Tests run both and
 compare.
 """
 
-from graphloom.plans.duckdb_text import RECIPE_TEXT_COLUMNS, latest, text_key
+from graphloom.catalog import RECIPE_LOAD
+from graphloom.plans.duckdb_text import RECIPE_TEXT_COLUMNS, double_text, latest, text_key, timestamp_text
+from graphloom.plans.load import declared_columns
 
 _RECIPE_PROPS = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
 _RECIPE_ORDER = ", ".join(f"{p} DESC NULLS LAST" for p in _RECIPE_PROPS)
@@ -186,3 +188,23 @@ UNION ALL {_padded("ingredient_v", ("id", "label", "incredient_name"))}
 UNION ALL {_padded("available_e", ("label", "src", "dst"))}
 UNION ALL {_padded("contains_e", ("label", "src", "dst", "comment", "qty", "unit"))}
 """
+
+_DECLARED = ", ".join(f"('{t}', '{c}')" for t, cols in declared_columns(RECIPE_LOAD).items() for c in cols)
+
+SOURCE_SCHEMA_CHECK_SQL = f"""
+WITH declared(source, "column") AS (VALUES {_DECLARED}),
+present AS (
+  SELECT table_name AS source, column_name AS "column" FROM information_schema.columns
+  WHERE table_name IN (SELECT DISTINCT source FROM declared))
+SELECT coalesce(d.source, p.source) AS source, coalesce(d."column", p."column") AS "column",
+       CASE WHEN d."column" IS NULL THEN 'undeclared' WHEN p."column" IS NULL THEN 'missing' ELSE 'ok' END AS status
+FROM declared d FULL OUTER JOIN present p ON d.source = p.source AND d."column" = p."column"
+"""
+
+ROW_TO_MAP_SQL = f"""
+SELECT recipe_id,
+       MAP(['recipe_id', 'title', 'sodium', 'date', 'calories', 'descr', 'protein', 'fat', 'rating'],
+           [CAST(recipe_id AS VARCHAR), title, {double_text('sodium')}, {timestamp_text('date')},
+            {double_text('calories')}, descr, protein, fat, {double_text('rating')}]) AS fields
+FROM recipes
+"""

@@ -48,12 +48,13 @@ def norm(value, digits: int = 9):
         if value.tzinfo is not None:
             value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        return norm(value.asDict(), digits)
     if isinstance(value, dict):
-        return tuple(norm(v, digits) for v in value.values())
+        # Maps and structs compare as key-sorted pairs (engines differ in map order).
+        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v, digits) for v in value)
     return value
 
 

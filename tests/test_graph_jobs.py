@@ -24,6 +24,8 @@ CASES = [
     (jobs.vertex_id_job, sql.VERTEX_ID_SQL),
     (jobs.vertex_upsert, sql.VERTEX_UPSERT_SQL),
     (jobs.edge_upsert, sql.EDGE_UPSERT_SQL),
+    (jobs.source_schema_check, sql.SOURCE_SCHEMA_CHECK_SQL),
+    (jobs.row_to_map_job, sql.ROW_TO_MAP_SQL),
     (jobs.graph_load, sql.GRAPH_ELEMENTS_SQL),
     (jobs.graph_load_concurrent, sql.GRAPH_ELEMENTS_SQL),
     (jobs.graph_tables, sql.GRAPH_ELEMENTS_SQL),
