@@ -1,6 +1,6 @@
-"""graphloom: turn tables and streams into labelled property graphs on Spark.
+"""linkloom: turn tables and streams into labelled property networks on Spark.
 
-You declare vertex and edge labels (:mod:`graphloom.schema`), point the
+You declare vertex and edge labels (:mod:`linkloom.schema`), point the
 loader at DataFrames, delimited files or JSON update streams, and get one
 Parquet table per label with stable ids derived from natural keys, rows
 checked against the declared schema, duplicates merged and updates upserted
@@ -8,6 +8,6 @@ as new batches.  Everything runs on Spark's DataFrame and Structured
 Streaming operators.
 """
 
-from graphloom.schema import EdgeLabel, GraphSchema, VertexLabel
+from linkloom.schema import EdgeLabel, NetworkSchema, VertexLabel
 
-__all__ = ["EdgeLabel", "GraphSchema", "VertexLabel"]
+__all__ = ["EdgeLabel", "NetworkSchema", "VertexLabel"]

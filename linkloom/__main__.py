@@ -1,14 +1,14 @@
-"""Command line: load a catalogue graph, apply updates, run questions.
+"""Command line: load a catalogue network, apply updates, run questions.
 
-    python -m graphloom load SOURCES ROOT [--name catalogue] [--parallelism 5]
-    python -m graphloom backfill SOURCES ROOT [--name catalogue]
-    python -m graphloom stream LANDING ROOT CHECKPOINT [--name catalogue] [--once] [--every "1 minute"]
-    python -m graphloom ask QUESTION ROOT OUTPUT [--name catalogue]
+    python -m linkloom load SOURCES ROOT [--name catalogue] [--parallelism 5]
+    python -m linkloom backfill SOURCES ROOT [--name catalogue]
+    python -m linkloom stream LANDING ROOT CHECKPOINT [--name catalogue] [--once] [--every "1 minute"]
+    python -m linkloom ask QUESTION ROOT OUTPUT [--name catalogue]
 
 SOURCES is a folder of Parquet source tables (``recipes.parquet`` ...),
-ROOT the folder holding graphs, LANDING a folder where update-record files
-arrive.  ``ask`` runs a question of :mod:`graphloom.plans.analytics` or
-:mod:`graphloom.plans.algorithms` over the stored graph and writes the
+ROOT the folder holding networks, LANDING a folder where update-record files
+arrive.  ``ask`` runs a question of :mod:`linkloom.plans.analytics` or
+:mod:`linkloom.plans.algorithms` over the stored network and writes the
 answer as Parquet to OUTPUT.  Spark settings (master, memory,
 ``spark.checkpoint.dir``) come from ``spark-submit`` or the environment.
 """
@@ -19,13 +19,13 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from graphloom.catalog import RECIPE_GRAPH, RECIPE_LOAD, source_tables
-from graphloom.graph import Graph
-from graphloom.plans import algorithms, analytics
-from graphloom.plans.load import LoadPlan, load_graph
-from graphloom.plans.updates import apply_update_batch, update_lines
-from graphloom.sources.updates import read_update_records_stream
-from graphloom.streaming.recipe_updates import RecipeUpdateSink, start_recipe_updates
+from linkloom.catalog import RECIPE_NETWORK, RECIPE_LOAD, source_tables
+from linkloom.network import Network
+from linkloom.plans import algorithms, analytics
+from linkloom.plans.load import LoadPlan, load_network
+from linkloom.plans.updates import apply_update_batch, update_lines
+from linkloom.sources.updates import read_update_records_stream
+from linkloom.streaming.recipe_updates import RecipeUpdateSink, start_recipe_updates
 
 QUESTIONS = {
     name: getattr(module, name)
@@ -62,9 +62,9 @@ QUESTIONS = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="graphloom")
+    parser = argparse.ArgumentParser(prog="linkloom")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("load", help="load the five source tables into a graph")
+    p = sub.add_parser("load", help="load the five source tables into a network")
     p.add_argument("sources")
     p.add_argument("root")
     p.add_argument("--name", default="catalogue")
@@ -81,27 +81,27 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true", help="apply each source line only at its first arrival")
     p.add_argument("--every", default=None, help="processing-time trigger; default: process what is there and stop")
     p.add_argument("--compact-every", type=int, default=100)
-    p = sub.add_parser("ask", help="answer one question over a stored graph")
+    p = sub.add_parser("ask", help="answer one question over a stored network")
     p.add_argument("question", choices=sorted(QUESTIONS))
     p.add_argument("root")
     p.add_argument("output")
     p.add_argument("--name", default="catalogue")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"graphloom-{args.command}").getOrCreate()
-    graph = Graph(spark, args.root, args.name, RECIPE_GRAPH)
+    spark = SparkSession.builder.appName(f"linkloom-{args.command}").getOrCreate()
+    network = Network(spark, args.root, args.name, RECIPE_NETWORK)
     if args.command == "load":
-        load_graph(graph, LoadPlan(RECIPE_LOAD, source_tables(spark, args.sources)), args.parallelism).show(truncate=False)
+        load_network(network, LoadPlan(RECIPE_LOAD, source_tables(spark, args.sources)), args.parallelism).show(truncate=False)
     elif args.command == "backfill":
-        print(f"wrote recipe batch {apply_update_batch(graph, update_lines(spark, args.sources))}")
+        print(f"wrote recipe batch {apply_update_batch(network, update_lines(spark, args.sources))}")
     elif args.command == "stream":
         stream = read_update_records_stream(spark, args.landing)
         sink = RecipeUpdateSink(
-            graph, "updates", f"{graph.path}/quarantine/updates", once=args.once, compact_every=args.compact_every
+            network, "updates", f"{network.path}/quarantine/updates", once=args.once, compact_every=args.compact_every
         )
         start_recipe_updates(stream, sink, args.checkpoint, processing_time=args.every).awaitTermination()
     else:
-        QUESTIONS[args.question](graph).write.mode("errorifexists").parquet(args.output)
+        QUESTIONS[args.question](network).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

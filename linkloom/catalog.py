@@ -1,9 +1,9 @@
-"""The recipe catalogue: the worked example graph and its source tables.
+"""The recipe catalogue: the worked example network and its source tables.
 
 Three vertex sources (recipes, categories, ingredients) and two link sources
 (recipe to category, recipe to ingredient).  Label and property names keep
 the source files' spellings (``incredient``, ``avaialbleBy``), since they
-are the names stored in the graph.  Keys are integers (recipe_id,
+are the names stored in the network.  Keys are integers (recipe_id,
 category_id) or text (incredient_name); every other property is stored as
 text.
 """
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from graphloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource
-from graphloom.schema import EdgeLabel, GraphSchema, VertexLabel
-from graphloom.sources.tables import read_tables
+from linkloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource
+from linkloom.schema import EdgeLabel, NetworkSchema, VertexLabel
+from linkloom.sources.tables import read_tables
 
 RECIPE = "recipe"
 CATEGORIES = "categories"
@@ -28,7 +28,7 @@ RECIPE_PROPERTIES = ("title", "sodium", "date", "calories", "descr", "protein",
 CONTAINS_PROPERTIES = ("comment", "qty", "unit")
 
 _text = T.StringType()
-RECIPE_GRAPH = GraphSchema(
+RECIPE_NETWORK = NetworkSchema(
     property_types={
         "recipe_id": T.LongType(),
         **{p: _text for p in RECIPE_PROPERTIES},
@@ -49,7 +49,7 @@ RECIPE_GRAPH = GraphSchema(
 )
 
 RECIPE_LOAD = LoadSpec(
-    schema=RECIPE_GRAPH,
+    schema=RECIPE_NETWORK,
     vertex_sources=(
         VertexSource("recipes", RECIPE),
         VertexSource("categories", CATEGORIES),
@@ -88,5 +88,5 @@ def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def recipe_plan(spark: SparkSession, folder: str) -> LoadPlan:
-    """The lazy catalogue graph over the source tables of ``folder``."""
+    """The lazy catalogue network over the source tables of ``folder``."""
     return LoadPlan(RECIPE_LOAD, source_tables(spark, folder))

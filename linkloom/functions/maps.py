@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.functions.text import text_form
+from linkloom.functions.text import text_form
 
 
 def row_to_map(df: DataFrame, columns: list[str] | None = None) -> Column:

@@ -1,4 +1,4 @@
-"""A named graph stored as one Parquet table per label.
+"""A named network stored as one Parquet table per label.
 
 Layout under ``<root>/<name>``::
 
@@ -14,7 +14,7 @@ rule is the same as within one: per key and property, the non-null value of
 the latest batch wins, and a null never erases a value.
 
 A write is proportional to its batch, but a read of several batches merges
-the whole label with one shuffle.  :meth:`Graph.compact` writes the merged
+the whole label with one shuffle.  :meth:`Network.compact` writes the merged
 state as a new *base* batch; reads then start at the newest base.
 
 Labels are written by one writer at a time (a lock per label), so vertex
@@ -29,10 +29,10 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphloom import fs
-from graphloom.functions.ids import vertex_id
-from graphloom.operators.merge import latest_non_null
-from graphloom.schema import GraphSchema
+from linkloom import fs
+from linkloom.functions.ids import vertex_id
+from linkloom.operators.merge import latest_non_null
+from linkloom.schema import NetworkSchema
 
 _LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 _LOCKS_GUARD = threading.Lock()
@@ -45,22 +45,22 @@ def _label_lock(path: str) -> threading.Lock:
         return _LOCKS[path]
 
 
-class Graph:
-    """Open (or create) the graph ``name`` under ``root`` with ``schema``.
+class Network:
+    """Open (or create) the network ``name`` under ``root`` with ``schema``.
 
     Re-opening with the same schema is a no-op; a different schema raises.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: GraphSchema):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: NetworkSchema):
         self.spark = spark
         self.name = name
         self.schema = schema
         self.path = f"{root.rstrip('/')}/{name}"
         schema_path = f"{self.path}/_schema.json"
         if fs.exists(spark, schema_path):
-            stored = GraphSchema.from_json(fs.read_text(spark, schema_path))
+            stored = NetworkSchema.from_json(fs.read_text(spark, schema_path))
             if stored.to_json() != schema.to_json():
-                raise ValueError(f"graph {name!r} exists with a different schema")
+                raise ValueError(f"network {name!r} exists with a different schema")
         else:
             fs.mkdirs(spark, self.path)
             fs.write_text(spark, schema_path, schema.to_json(), overwrite=True)

@@ -1,8 +1,8 @@
 """DataFrame-to-DataFrame operators: labelling, projection, conformance, merging."""
 
-from graphloom.operators.conform import check_edges, check_vertices, conform_edges, conform_vertices
-from graphloom.operators.mapping import edge_label, edge_project, vertex_label
-from graphloom.operators.merge import merge_latest
+from linkloom.operators.conform import check_edges, check_vertices, conform_edges, conform_vertices
+from linkloom.operators.mapping import edge_label, edge_project, vertex_label
+from linkloom.operators.merge import merge_latest
 
 __all__ = [
     "check_edges",

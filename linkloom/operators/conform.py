@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.functions.ids import convert_key, key_reason, vertex_id
-from graphloom.functions.text import text_form
-from graphloom.schema import GraphSchema
+from linkloom.functions.ids import convert_key, key_reason, vertex_id
+from linkloom.functions.text import text_form
+from linkloom.schema import NetworkSchema
 
 REJECTED_COLUMNS = ("label", "reason", "raw_key", "line_no")
 
@@ -49,14 +49,14 @@ def cast_property(col: Column, source_type: T.DataType, declared: T.DataType) ->
     return col.try_cast(declared)
 
 
-def cast_properties(df: DataFrame, schema: GraphSchema, columns: list[str] | None = None) -> DataFrame:
+def cast_properties(df: DataFrame, schema: NetworkSchema, columns: list[str] | None = None) -> DataFrame:
     """Every declared property column of ``df`` brought to its declared type."""
     names = columns if columns is not None else [c for c in df.columns if c in schema.property_types]
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.withColumns({c: cast_property(F.col(c), types[c], schema.property_types[c]) for c in names})
 
 
-def _bad_property(df: DataFrame, schema: GraphSchema, mapping: dict[str, str]) -> Column | None:
+def _bad_property(df: DataFrame, schema: NetworkSchema, mapping: dict[str, str]) -> Column | None:
     """True when a non-null property fails to convert to a non-text declared type."""
     checks = []
     for prop, column in mapping.items():
@@ -81,7 +81,7 @@ def _require(df: DataFrame, columns: list[str]) -> None:
 
 def check_vertices(
     df: DataFrame,
-    schema: GraphSchema,
+    schema: NetworkSchema,
     label: str,
     key_column: str | None = None,
     properties: dict[str, str] | None = None,
@@ -120,7 +120,7 @@ def check_vertices(
 
 def check_edges(
     df: DataFrame,
-    schema: GraphSchema,
+    schema: NetworkSchema,
     label: str,
     src_key: str,
     dst_key: str,
@@ -171,7 +171,7 @@ def check_edges(
     )
 
 
-def conform_vertices(checked: DataFrame, schema: GraphSchema, label: str) -> Conformed:
+def conform_vertices(checked: DataFrame, schema: NetworkSchema, label: str) -> Conformed:
     """Split a vertex check into stored-shape accepted rows and rejected rows."""
     v = schema.vertex(label)
     accepted = checked.filter(F.col("_accepted")).select(v.key, *v.properties)
@@ -181,7 +181,7 @@ def conform_vertices(checked: DataFrame, schema: GraphSchema, label: str) -> Con
     return Conformed(accepted, rejected)
 
 
-def conform_edges(checked: DataFrame, schema: GraphSchema, label: str) -> Conformed:
+def conform_edges(checked: DataFrame, schema: NetworkSchema, label: str) -> Conformed:
     """Split an edge check into accepted ``src, dst, <properties>[, _order]`` and rejected rows."""
     e = schema.edge(label)
     extra = ["_order"] if "_order" in checked.columns else []

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.functions.ids import convert_key, vertex_id
-from graphloom.schema import GraphSchema
+from linkloom.functions.ids import convert_key, vertex_id
+from linkloom.schema import NetworkSchema
 
 
 def vertex_label(df: DataFrame, label: str) -> DataFrame:
@@ -19,7 +19,7 @@ def edge_label(df: DataFrame, src_label: str, dst_label: str, label: str) -> Dat
     return df.withColumns({"srcLabel": F.lit(src_label), "dstLabel": F.lit(dst_label), "edgeLabel": F.lit(label)})
 
 
-def endpoint_id(df: DataFrame, schema: GraphSchema, vertex_label_name: str, column: str):
+def endpoint_id(df: DataFrame, schema: NetworkSchema, vertex_label_name: str, column: str):
     """The vertex id a link column points at, null when its key is null or malformed."""
     source_type = df.schema[column].dataType
     key = convert_key(F.col(column), source_type, schema.key_type(vertex_label_name))
@@ -28,7 +28,7 @@ def endpoint_id(df: DataFrame, schema: GraphSchema, vertex_label_name: str, colu
 
 def edge_project(
     df: DataFrame,
-    schema: GraphSchema,
+    schema: NetworkSchema,
     label: str,
     src_key: str,
     dst_key: str,

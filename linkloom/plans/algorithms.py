@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as Spark jobs.
+"""Iterative network algorithms as Spark jobs.
 
 Each iteration is a few joins and aggregations over edge tables; the state
 carried between iterations is written with ``checkpoint()`` to the
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.catalog import AVAILABLE_BY, CATEGORIES, CONTAINS, INGREDIENT, RECIPE, RECIPE_GRAPH
-from graphloom.plans.analytics import int_key_of, key_of
-from graphloom.session import persist as _persist
+from linkloom.catalog import AVAILABLE_BY, CATEGORIES, CONTAINS, INGREDIENT, RECIPE, RECIPE_NETWORK
+from linkloom.plans.analytics import int_key_of, key_of
+from linkloom.session import persist as _persist
 
 
 # ------------------------------------------------------ connected components
@@ -82,13 +82,13 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> Dat
 
 
 def connected_components(g) -> DataFrame:
-    """Connected components of the catalogue graph, edge direction ignored."""
+    """Connected components of the catalogue network, edge direction ignored."""
     nodes = None
-    for v in RECIPE_GRAPH.vertices:
+    for v in RECIPE_NETWORK.vertices:
         ids = g.vertices(v.name).select("id")
         nodes = ids if nodes is None else nodes.unionByName(ids)
     edges = None
-    for e in RECIPE_GRAPH.edges:
+    for e in RECIPE_NETWORK.edges:
         part = g.edges(e.name).select("src", "dst")
         edges = part if edges is None else edges.unionByName(part)
     return components(nodes, edges)
@@ -112,7 +112,7 @@ def pagerank(
     to one.  Iteration starts from the degree-proportional vector (the fixed
     point without teleport) and is relaxed: ``P <- (1 - w) P + w T(P)`` has
     the same fixed point, and with ``w`` below one it damps the oscillation
-    that bipartite graphs (recipes and ingredients) give plain power
+    that bipartite networks (recipes and ingredients) give plain power
     iteration, which needs about four times as many iterations for the same
     accuracy.  Every ``check_every`` iterations the scores
     are checkpointed and the loop stops once no score moved by more than
@@ -164,7 +164,7 @@ def pagerank(
 
 
 def ingredient_pagerank(g) -> DataFrame:
-    """PageRank of ingredient nodes over the recipe-ingredient graph."""
+    """PageRank of ingredient nodes over the recipe-ingredient network."""
     ranks = pagerank(g.edges(CONTAINS).select("src", "dst"))
     prefix = f"{INGREDIENT}:"
     ingredients = ranks.filter(F.col("id").startswith(prefix))
@@ -177,7 +177,7 @@ def ingredient_pagerank(g) -> DataFrame:
 def ingredient_distance(g, source: str = "kosher salt", max_hops: int = 1000) -> DataFrame:
     """Recipe hops from one ingredient to every ingredient reachable from it.
 
-    A breadth-first search over the bipartite recipe-ingredient graph: each
+    A breadth-first search over the bipartite recipe-ingredient network: each
     level joins the ingredient frontier to the recipes using it (each recipe
     expanded once) and those recipes to their ingredients not seen yet.
     """

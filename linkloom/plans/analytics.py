@@ -1,8 +1,8 @@
-"""Questions answered from the recipe catalogue graph.
+"""Questions answered from the recipe catalogue network.
 
-Every function takes a *graph view*: anything with ``vertices(label)`` and
+Every function takes a *network view*: anything with ``vertices(label)`` and
 ``edges(label)`` returning the stored shapes, i.e. a stored
-:class:`~graphloom.graph.Graph` or a lazy :class:`~graphloom.plans.load.LoadPlan`.
+:class:`~linkloom.network.Network` or a lazy :class:`~linkloom.plans.load.LoadPlan`.
 
 Design notes for large inputs:
 
@@ -28,19 +28,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.catalog import (
+from linkloom.catalog import (
     AVAILABLE_BY,
     CATEGORIES,
     CONTAINS,
     INGREDIENT,
     RECIPE,
-    RECIPE_GRAPH,
+    RECIPE_NETWORK,
 )
-from graphloom.functions.folding import folded
-from graphloom.functions.ids import integer_key_from_text
-from graphloom.functions.text import text_form
-from graphloom.plans.ranking import dense_order_ids
-from graphloom.session import persist
+from linkloom.functions.folding import folded
+from linkloom.functions.ids import integer_key_from_text
+from linkloom.functions.text import text_form
+from linkloom.plans.ranking import dense_order_ids
+from linkloom.session import persist
 
 
 def key_of(id_col: Column, label: str) -> Column:
@@ -85,7 +85,7 @@ def recipe_degree(g) -> DataFrame:
 
 
 def _all_vertex_ids(g) -> DataFrame:
-    frames = [g.vertices(v.name).select("id") for v in RECIPE_GRAPH.vertices]
+    frames = [g.vertices(v.name).select("id") for v in RECIPE_NETWORK.vertices]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -93,7 +93,7 @@ def _all_vertex_ids(g) -> DataFrame:
 
 
 def _all_edges(g) -> DataFrame:
-    frames = [g.edges(e.name).select("label", "src", "dst") for e in RECIPE_GRAPH.edges]
+    frames = [g.edges(e.name).select("label", "src", "dst") for e in RECIPE_NETWORK.edges]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -119,7 +119,7 @@ def orphan_vertices(g) -> DataFrame:
     """Vertices of any label that are neither the src nor the dst of any edge."""
     edges = _all_edges(g)
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    frames = [g.vertices(v.name).select("id", "label") for v in RECIPE_GRAPH.vertices]
+    frames = [g.vertices(v.name).select("id", "label") for v in RECIPE_NETWORK.vertices]
     verts = frames[0]
     for f in frames[1:]:
         verts = verts.unionByName(f)
@@ -442,13 +442,13 @@ def approx_top_ingredients(g, support: float = 0.01) -> DataFrame:
     return heavy.select(key_of(F.col("dst"), INGREDIENT).alias("incredient_name"), F.col("n").cast("double").alias("est_count"))
 
 
-# ---------------------------------------------------------- graph profile
+# ---------------------------------------------------------- network profile
 
 
 def vertex_properties_long(g) -> DataFrame:
     """Every non-null stored vertex property (key included) as ``id, label, property, value``."""
     frames = []
-    for v in RECIPE_GRAPH.vertices:
+    for v in RECIPE_NETWORK.vertices:
         df = g.vertices(v.name)
         cols = [v.key, *v.properties]
         types = {f.name: f.dataType for f in df.schema.fields}
@@ -466,8 +466,8 @@ def vertex_properties_long(g) -> DataFrame:
 def property_null_profile(g) -> DataFrame:
     """Per label and stored property: rows, nulls, empty texts and filled values."""
     frames = []
-    labelled = [(v.name, g.vertices(v.name), v.properties) for v in RECIPE_GRAPH.vertices]
-    labelled += [(e.name, g.edges(e.name), e.properties) for e in RECIPE_GRAPH.edges]
+    labelled = [(v.name, g.vertices(v.name), v.properties) for v in RECIPE_NETWORK.vertices]
+    labelled += [(e.name, g.edges(e.name), e.properties) for e in RECIPE_NETWORK.edges]
     for name, df, props in labelled:
         if not props:
             continue

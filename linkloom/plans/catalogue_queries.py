@@ -1,19 +1,19 @@
 """Catalogue questions as jobs of ``(spark, folder)``.
 
-Each job builds the lazy catalogue graph over the source tables in
-``folder`` and asks one question of it (see :mod:`graphloom.plans.analytics`
-and :mod:`graphloom.plans.algorithms` for what each computes and how).
-Pass a stored :class:`~graphloom.graph.Graph` to those functions instead to
-ask the same questions of a loaded graph.
+Each job builds the lazy catalogue network over the source tables in
+``folder`` and asks one question of it (see :mod:`linkloom.plans.analytics`
+and :mod:`linkloom.plans.algorithms` for what each computes and how).
+Pass a stored :class:`~linkloom.network.Network` to those functions instead to
+ask the same questions of a loaded network.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphloom.catalog import recipe_plan
-from graphloom.plans import algorithms, analytics
-from graphloom.sources.tables import read_table
+from linkloom.catalog import recipe_plan
+from linkloom.plans import algorithms, analytics
+from linkloom.sources.tables import read_table
 
 
 def ingredient_recipe_counts(spark: SparkSession, folder: str) -> DataFrame:

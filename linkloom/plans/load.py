@@ -1,10 +1,10 @@
-"""Loading a set of entity and link tables as one graph.
+"""Loading a set of entity and link tables as one network.
 
 A :class:`LoadSpec` says which source table feeds which label and through
 which columns.  :class:`LoadPlan` turns source DataFrames into the lazy plans
 of every label (check, split, merge): it can be queried directly, like a
-stored graph, and Catalyst prunes it down to the columns and labels a query
-uses.  :func:`load_graph` writes those plans into a :class:`~graphloom.graph.Graph`,
+stored network, and Catalyst prunes it down to the columns and labels a query
+uses.  :func:`load_network` writes those plans into a :class:`~linkloom.network.Network`,
 one label at a time or several at once, and reports per-label counts.
 """
 
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphloom.functions.ids import vertex_id
-from graphloom.graph import Graph
-from graphloom.operators.conform import check_edges, check_vertices, conform_edges, conform_vertices
-from graphloom.operators.merge import merge_latest
-from graphloom.schema import GraphSchema
+from linkloom.functions.ids import vertex_id
+from linkloom.network import Network
+from linkloom.operators.conform import check_edges, check_vertices, conform_edges, conform_vertices
+from linkloom.operators.merge import merge_latest
+from linkloom.schema import NetworkSchema
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -80,7 +80,7 @@ class EdgeSource:
 
 @dataclass(frozen=True)
 class LoadSpec:
-    schema: GraphSchema
+    schema: NetworkSchema
     vertex_sources: tuple[VertexSource, ...]
     edge_sources: tuple[EdgeSource, ...] = field(default=())
 
@@ -92,7 +92,7 @@ class LoadSpec:
 
 
 class LoadPlan:
-    """Lazy per-label plans over source DataFrames; a graph view that was never written."""
+    """Lazy per-label plans over source DataFrames; a network view that was never written."""
 
     def __init__(self, spec: LoadSpec, tables: dict[str, DataFrame]):
         self.spec = spec
@@ -135,7 +135,7 @@ class LoadPlan:
             return self.merge_vertices(checked, label)
         return self.merge_edges(checked, label)
 
-    # ------------------------------------------------------- the graph view
+    # ------------------------------------------------------- the network view
     def vertices(self, label: str) -> DataFrame:
         return self.merged("vertices", label)
 
@@ -215,8 +215,8 @@ def require_source_columns(spec: LoadSpec, tables: dict[str, DataFrame]) -> None
         raise SourceSchemaError(f"source columns do not match the declared schema: {bad}")
 
 
-def _load_label(graph: Graph, plan: LoadPlan, kind: str, label: str) -> tuple:
-    spark = graph.spark
+def _load_label(network: Network, plan: LoadPlan, kind: str, label: str) -> tuple:
+    spark = network.spark
     spark.sparkContext.setJobDescription(f"load {kind} {label}")
     start = time.perf_counter()
     counted = Observation(f"read_{kind}_{label}")
@@ -228,11 +228,11 @@ def _load_label(graph: Graph, plan: LoadPlan, kind: str, label: str) -> tuple:
     written = Observation(f"written_{kind}_{label}")
     merged = plan.merged(kind, label, checked).observe(written, F.count(F.lit(1)).alias("rows_written"))
     if kind == "vertices":
-        batch = graph.upsert_vertices(label, merged)
+        batch = network.upsert_vertices(label, merged)
     else:
-        batch = graph.upsert_edges(label, merged)
+        batch = network.upsert_edges(label, merged)
     rejected = plan.rejected(kind, label)
-    rejected.write.mode("overwrite").parquet(f"{graph.path}/rejected/{kind}/{label}/batch={batch}")
+    rejected.write.mode("overwrite").parquet(f"{network.path}/rejected/{kind}/{label}/batch={batch}")
     seconds = time.perf_counter() - start
     read = counted.get
     return (
@@ -245,8 +245,8 @@ def _load_label(graph: Graph, plan: LoadPlan, kind: str, label: str) -> tuple:
     )
 
 
-def load_graph(graph: Graph, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
-    """Write every label of ``plan`` into ``graph``; return the per-label report.
+def load_network(network: Network, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
+    """Write every label of ``plan`` into ``network``; return the per-label report.
 
     With ``parallelism`` above 1, labels are written as concurrent Spark jobs
     (vertex and edge labels alike: edges never read vertices, so write order
@@ -257,9 +257,9 @@ def load_graph(graph: Graph, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
     require_source_columns(plan.spec, plan.tables)
     work = [(kind, name) for kind, labels in plan.labels() for name in labels]
     if parallelism <= 1:
-        rows = [_load_label(graph, plan, kind, name) for kind, name in work]
+        rows = [_load_label(network, plan, kind, name) for kind, name in work]
     else:
-        task = inheritable_thread_target(graph.spark)(lambda item: _load_label(graph, plan, *item))
+        task = inheritable_thread_target(network.spark)(lambda item: _load_label(network, plan, *item))
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             futures = [pool.submit(task, item) for item in work]
             errors = [f.exception() for f in futures]
@@ -267,17 +267,17 @@ def load_graph(graph: Graph, plan: LoadPlan, parallelism: int = 1) -> DataFrame:
             if failed:
                 raise failed[0]
             rows = [f.result() for f in futures]
-    return graph.spark.createDataFrame(rows, REPORT_SCHEMA)
+    return network.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def read_rejected(spark: SparkSession, graph: Graph) -> DataFrame:
-    """The quarantine of the latest load of every label of ``graph``."""
-    from graphloom import fs
+def read_rejected(spark: SparkSession, network: Network) -> DataFrame:
+    """The quarantine of the latest load of every label of ``network``."""
+    from linkloom import fs
 
     paths = []
     for kind in ("vertices", "edges"):
-        for label in fs.list_dirs(spark, f"{graph.path}/rejected/{kind}"):
-            base = f"{graph.path}/rejected/{kind}/{label}"
+        for label in fs.list_dirs(spark, f"{network.path}/rejected/{kind}"):
+            base = f"{network.path}/rejected/{kind}/{label}"
             batches = sorted(int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, base) if n.startswith("batch="))
             done = [b for b in batches if fs.exists(spark, f"{base}/batch={b}/_SUCCESS")]
             if done:

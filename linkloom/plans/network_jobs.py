@@ -1,10 +1,10 @@
-"""Jobs that build, check and store the recipe catalogue graph.
+"""Jobs that build, check and store the recipe catalogue network.
 
 Each job takes a Spark session and the folder holding the source tables and
-returns a DataFrame.  Jobs that only describe the graph use the lazy
-:class:`~graphloom.plans.load.LoadPlan`, so Spark reads just the tables and
+returns a DataFrame.  Jobs that only describe the network use the lazy
+:class:`~linkloom.plans.load.LoadPlan`, so Spark reads just the tables and
 columns they need; jobs that store data write under the session's
-checkpoint folder (see :mod:`graphloom.session`).
+checkpoint folder (see :mod:`linkloom.session`).
 """
 
 from __future__ import annotations
@@ -12,28 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.catalog import (
+from linkloom.catalog import (
     AVAILABLE_BY,
     CATEGORIES,
     CONTAINS,
     CONTAINS_PROPERTIES,
     INGREDIENT,
     RECIPE,
-    RECIPE_GRAPH,
+    RECIPE_NETWORK,
     RECIPE_LOAD,
     SOURCE_TABLES,
     recipe_plan,
     source_tables,
 )
-from graphloom.functions.ids import integer_key_from_text, vertex_id
-from graphloom.functions.maps import row_to_map
-from graphloom.graph import Graph
-from graphloom.operators.conform import cast_properties, check_edges, conform_edges
-from graphloom.operators.mapping import edge_label, edge_project, vertex_label
-from graphloom.operators.merge import merge_latest
-from graphloom.plans.load import SCHEMA_CHECK_SCHEMA, LoadPlan, check_source_columns, load_graph
-from graphloom.session import new_work_dir
-from graphloom.sources.tables import read_table
+from linkloom.functions.ids import integer_key_from_text, vertex_id
+from linkloom.functions.maps import row_to_map
+from linkloom.network import Network
+from linkloom.operators.conform import cast_properties, check_edges, conform_edges
+from linkloom.operators.mapping import edge_label, edge_project, vertex_label
+from linkloom.operators.merge import merge_latest
+from linkloom.plans.load import SCHEMA_CHECK_SCHEMA, LoadPlan, check_source_columns, load_network
+from linkloom.session import new_work_dir
+from linkloom.sources.tables import read_table
 
 # ------------------------------------------------------------ label tables
 
@@ -87,7 +87,7 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def property_cast(spark: SparkSession, folder: str) -> DataFrame:
     """Recipe source rows with each column in its declared type (text properties)."""
-    return cast_properties(read_table(spark, folder, "recipes"), RECIPE_GRAPH)
+    return cast_properties(read_table(spark, folder, "recipes"), RECIPE_NETWORK)
 
 
 def row_to_map_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,13 +112,13 @@ def edge_label_job(spark: SparkSession, folder: str) -> DataFrame:
 def edge_project_job(spark: SparkSession, folder: str) -> DataFrame:
     """Recipe-category links as directed edges, before any check or merge."""
     links = read_table(spark, folder, "recipe_categories")
-    return edge_project(links, RECIPE_GRAPH, AVAILABLE_BY, "recipe_id", "category_id")
+    return edge_project(links, RECIPE_NETWORK, AVAILABLE_BY, "recipe_id", "category_id")
 
 
 def edge_project_props(spark: SparkSession, folder: str) -> DataFrame:
     """Recipe-ingredient links as contains edges with their properties, before any merge."""
     links = read_table(spark, folder, "recipe_ingredients")
-    return edge_project(links, RECIPE_GRAPH, CONTAINS, "recipe_id", "incredient_name", keep=("line_no",))
+    return edge_project(links, RECIPE_NETWORK, CONTAINS, "recipe_id", "incredient_name", keep=("line_no",))
 
 
 def vertex_id_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +134,8 @@ def vertex_id_job(spark: SparkSession, folder: str) -> DataFrame:
 def edge_single(spark: SparkSession, folder: str) -> DataFrame:
     """Contains edges merged with no ordering column: by a fixed value order."""
     links = read_table(spark, folder, "recipe_ingredients")
-    checked = check_edges(links, RECIPE_GRAPH, CONTAINS, "recipe_id", "incredient_name")
-    accepted = conform_edges(checked, RECIPE_GRAPH, CONTAINS).accepted
+    checked = check_edges(links, RECIPE_NETWORK, CONTAINS, "recipe_id", "incredient_name")
+    accepted = conform_edges(checked, RECIPE_NETWORK, CONTAINS).accepted
     merged = merge_latest(accepted, ["src", "dst"], list(CONTAINS_PROPERTIES))
     return merged.select("src", "dst", F.lit(CONTAINS).alias("label"), *CONTAINS_PROPERTIES)
 
@@ -151,35 +151,35 @@ def vertex_upsert(spark: SparkSession, folder: str) -> DataFrame:
     nulls never erase.
     """
     categories = read_table(spark, folder, "categories")
-    graph = Graph(spark, new_work_dir(spark, "vertex-upsert"), "catalogue", RECIPE_GRAPH)
+    network = Network(spark, new_work_dir(spark, "vertex-upsert"), "catalogue", RECIPE_NETWORK)
     first = LoadPlan(RECIPE_LOAD, {"categories": categories})
-    graph.upsert_vertices(CATEGORIES, first.vertices(CATEGORIES))
+    network.upsert_vertices(CATEGORIES, first.vertices(CATEGORIES))
     update = categories.withColumn(
         "category", F.when(F.col("category_id") % 2 == 0, F.upper(F.col("category")))
     )
     second = LoadPlan(RECIPE_LOAD, {"categories": update})
-    graph.upsert_vertices(CATEGORIES, second.vertices(CATEGORIES))
-    return graph.vertices(CATEGORIES)
+    network.upsert_vertices(CATEGORIES, second.vertices(CATEGORIES))
+    return network.vertices(CATEGORIES)
 
 
 def edge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert contains edges, then an update batch with null qty and upper-case unit."""
     links = read_table(spark, folder, "recipe_ingredients")
-    graph = Graph(spark, new_work_dir(spark, "edge-upsert"), "catalogue", RECIPE_GRAPH)
-    graph.upsert_edges(CONTAINS, LoadPlan(RECIPE_LOAD, {"recipe_ingredients": links}).edges(CONTAINS))
+    network = Network(spark, new_work_dir(spark, "edge-upsert"), "catalogue", RECIPE_NETWORK)
+    network.upsert_edges(CONTAINS, LoadPlan(RECIPE_LOAD, {"recipe_ingredients": links}).edges(CONTAINS))
     update = links.withColumns({"qty": F.lit(None).cast("string"), "unit": F.upper(F.col("unit"))})
-    graph.upsert_edges(CONTAINS, LoadPlan(RECIPE_LOAD, {"recipe_ingredients": update}).edges(CONTAINS))
-    return graph.edges(CONTAINS)
+    network.upsert_edges(CONTAINS, LoadPlan(RECIPE_LOAD, {"recipe_ingredients": update}).edges(CONTAINS))
+    return network.edges(CONTAINS)
 
 
 # -------------------------------------------------------------------- load
 
 
-def load_catalogue(spark: SparkSession, folder: str, parallelism: int = 1) -> tuple[Graph, DataFrame]:
-    """Load all five source tables into a new graph; return it and the report."""
-    graph = Graph(spark, new_work_dir(spark, "graph-load"), "catalogue", RECIPE_GRAPH)
-    report = load_graph(graph, LoadPlan(RECIPE_LOAD, source_tables(spark, folder)), parallelism)
-    return graph, report
+def load_catalogue(spark: SparkSession, folder: str, parallelism: int = 1) -> tuple[Network, DataFrame]:
+    """Load all five source tables into a new network; return it and the report."""
+    network = Network(spark, new_work_dir(spark, "network-load"), "catalogue", RECIPE_NETWORK)
+    report = load_network(network, LoadPlan(RECIPE_LOAD, source_tables(spark, folder)), parallelism)
+    return network, report
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,34 +191,34 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each source table's columns against the declared load: ok, missing or undeclared.
 
     Only table schemas are consulted, so this runs before any data is read;
-    :func:`~graphloom.plans.load.load_graph` refuses to start unless every row is ok.
+    :func:`~linkloom.plans.load.load_network` refuses to start unless every row is ok.
     """
     rows = check_source_columns(RECIPE_LOAD, source_tables(spark, folder))
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
 
 
-def graph_elements(graph) -> DataFrame:
-    """Every vertex and edge of every label of a graph view, one table padded with nulls."""
-    return graph.vertices().unionByName(graph.edges(), allowMissingColumns=True)
+def network_elements(network) -> DataFrame:
+    """Every vertex and edge of every label of a network view, one table padded with nulls."""
+    return network.vertices().unionByName(network.edges(), allowMissingColumns=True)
 
 
-def graph_load(spark: SparkSession, folder: str) -> DataFrame:
+def network_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all five sources one label at a time, vertices first; read every vertex and edge back."""
-    graph, _ = load_catalogue(spark, folder, parallelism=1)
-    return graph_elements(graph)
+    network, _ = load_catalogue(spark, folder, parallelism=1)
+    return network_elements(network)
 
 
-def graph_load_concurrent(spark: SparkSession, folder: str) -> DataFrame:
+def network_load_concurrent(spark: SparkSession, folder: str) -> DataFrame:
     """Load all five sources as concurrent Spark jobs; read every vertex and edge back."""
-    graph, _ = load_catalogue(spark, folder, parallelism=len(SOURCE_TABLES))
-    return graph_elements(graph)
+    network, _ = load_catalogue(spark, folder, parallelism=len(SOURCE_TABLES))
+    return network_elements(network)
 
 
-def graph_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Open graphs by name: fill two graphs under one root, reopen one, read all its labels."""
-    root = new_work_dir(spark, "graph-tables")
+def network_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Open networks by name: fill two networks under one root, reopen one, read all its labels."""
+    root = new_work_dir(spark, "network-tables")
     tables = source_tables(spark, folder)
-    load_graph(Graph(spark, root, "catalogue", RECIPE_GRAPH), LoadPlan(RECIPE_LOAD, tables), parallelism=2)
-    other = Graph(spark, root, "categories_only", RECIPE_GRAPH)
+    load_network(Network(spark, root, "catalogue", RECIPE_NETWORK), LoadPlan(RECIPE_LOAD, tables), parallelism=2)
+    other = Network(spark, root, "categories_only", RECIPE_NETWORK)
     other.upsert_vertices(CATEGORIES, LoadPlan(RECIPE_LOAD, tables).vertices(CATEGORIES))
-    return graph_elements(Graph(spark, root, "catalogue", RECIPE_GRAPH))
+    return network_elements(Network(spark, root, "catalogue", RECIPE_NETWORK))

@@ -1,13 +1,13 @@
-"""Reference SQL (DuckDB) for the graph jobs of :mod:`graphloom.plans.graph_jobs`.
+"""Reference SQL (DuckDB) for the network jobs of :mod:`linkloom.plans.network_jobs`.
 
 Each constant states, over the source tables registered as views under their
 own names, the rows the job of the same name returns.  Tests run both and
 compare.
 """
 
-from graphloom.catalog import RECIPE_LOAD
-from graphloom.plans.duckdb_text import RECIPE_TEXT_COLUMNS, double_text, latest, text_key, timestamp_text
-from graphloom.plans.load import declared_columns
+from linkloom.catalog import RECIPE_LOAD
+from linkloom.plans.duckdb_text import RECIPE_TEXT_COLUMNS, double_text, latest, text_key, timestamp_text
+from linkloom.plans.load import declared_columns
 
 _RECIPE_PROPS = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
 _RECIPE_ORDER = ", ".join(f"{p} DESC NULLS LAST" for p in _RECIPE_PROPS)
@@ -176,7 +176,7 @@ def _padded(view: str, present: tuple[str, ...]) -> str:
     return f"SELECT {', '.join(cols)} FROM {view}"
 
 
-GRAPH_ELEMENTS_SQL = f"""
+NETWORK_ELEMENTS_SQL = f"""
 WITH recipe_v AS ({RECIPE_VERTICES_SQL}),
 category_v AS ({CATEGORY_VERTICES_SQL}),
 ingredient_v AS ({INGREDIENT_VERTICES_SQL}),

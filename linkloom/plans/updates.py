@@ -9,7 +9,7 @@ JSON object, else ``null_key``.  Lines apply in ``(arrival_ts, file_name,
 line_no)`` order; for each property the last non-null value wins and a null
 never erases.  Repeated and re-delivered lines apply at their own position.
 
-The same rules drive the streaming jobs in :mod:`graphloom.streaming`; here
+The same rules drive the streaming jobs in :mod:`linkloom.streaming`; here
 they run over a whole table of update lines at once (a backfill), and feed
 reports about the update feed itself.
 """
@@ -19,16 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphloom.catalog import RECIPE, RECIPE_GRAPH, RECIPE_LOAD, RECIPE_PROPERTIES, RECIPE_RECORD, UPDATE_TABLE
-from graphloom.functions.ids import vertex_id
-from graphloom.functions.json import is_json_object, parse_json_record
-from graphloom.functions.text import text_form
-from graphloom.graph import Graph
-from graphloom.operators.merge import merge_latest
-from graphloom.plans.load import LoadPlan
-from graphloom.plans.ranking import dense_order_ids, previous_value, running_max
-from graphloom.session import new_work_dir, persist
-from graphloom.sources.tables import read_table
+from linkloom.catalog import RECIPE, RECIPE_NETWORK, RECIPE_LOAD, RECIPE_PROPERTIES, RECIPE_RECORD, UPDATE_TABLE
+from linkloom.functions.ids import vertex_id
+from linkloom.functions.json import is_json_object, parse_json_record
+from linkloom.functions.text import text_form
+from linkloom.network import Network
+from linkloom.operators.merge import merge_latest
+from linkloom.plans.load import LoadPlan
+from linkloom.plans.ranking import dense_order_ids, previous_value, running_max
+from linkloom.session import new_work_dir, persist
+from linkloom.sources.tables import read_table
 
 LINE_COLUMNS = ("file_name", "line_no", "arrival_ts")
 APPLY_ORDER = ("arrival_ts", "file_name", "line_no")
@@ -86,18 +86,18 @@ def vertex_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return merge_updates(applicable_updates(update_lines(spark, folder)))
 
 
-def apply_update_batch(graph: Graph, lines: DataFrame, batch: int | None = None) -> int:
+def apply_update_batch(network: Network, lines: DataFrame, batch: int | None = None) -> int:
     """Upsert the merged updates of ``lines`` as one new batch of the recipe label."""
-    return graph.upsert_vertices(RECIPE, merge_updates(applicable_updates(lines)), batch=batch)
+    return network.upsert_vertices(RECIPE, merge_updates(applicable_updates(lines)), batch=batch)
 
 
 def batch_recipe_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: load the recipes, apply every update line as one batch, read back."""
-    graph = Graph(spark, new_work_dir(spark, "recipe-backfill"), "catalogue", RECIPE_GRAPH)
+    network = Network(spark, new_work_dir(spark, "recipe-backfill"), "catalogue", RECIPE_NETWORK)
     recipes = read_table(spark, folder, "recipes")
-    graph.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
-    apply_update_batch(graph, update_lines(spark, folder))
-    return graph.vertices(RECIPE)
+    network.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
+    apply_update_batch(network, update_lines(spark, folder))
+    return network.vertices(RECIPE)
 
 
 def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,16 +109,16 @@ def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
     label, recipe_id, batch`` and the properties after that batch.  The last
     version of each recipe equals the backfill in one batch.
     """
-    graph = Graph(spark, new_work_dir(spark, "recipe-history"), "catalogue", RECIPE_GRAPH)
+    network = Network(spark, new_work_dir(spark, "recipe-history"), "catalogue", RECIPE_NETWORK)
     recipes = read_table(spark, folder, "recipes")
-    graph.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
+    network.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
     lines = update_lines(spark, folder).withColumn(
         "month", F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("arrival_ts").cast("timestamp_ntz")), "yyyy-MM")
     )
     months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
     for month in months:
-        apply_update_batch(graph, lines.filter(F.col("month") == month).drop("month"))
-    return graph.history("vertices", RECIPE)
+        apply_update_batch(network, lines.filter(F.col("month") == month).drop("month"))
+    return network.history("vertices", RECIPE)
 
 
 def top_updated_recipes(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the update-line jobs of :mod:`graphloom.plans.updates`.
+"""Reference SQL (DuckDB) for the update-line jobs of :mod:`linkloom.plans.updates`.
 
 ``parsed`` restates the parsing rules with DuckDB's JSON functions: a body
 is applicable when it is a JSON object whose ``recipe_id`` is a JSON
@@ -6,8 +6,8 @@ integer; a text field keeps strings and the JSON text of numbers; a double
 field keeps numbers; ``date`` is ISO-8601 text read as UTC.
 """
 
-from graphloom.plans.duckdb_text import double_text, latest, timestamp_text
-from graphloom.plans.graph_sql import RECIPE_VERTICES_SQL
+from linkloom.plans.duckdb_text import double_text, latest, timestamp_text
+from linkloom.plans.network_sql import RECIPE_VERTICES_SQL
 
 _PROPS = ("title", "sodium", "date", "calories", "descr", "protein", "fat", "rating")
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"

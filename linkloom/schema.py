@@ -1,9 +1,9 @@
-"""Declared graph schemas: vertex labels, edge labels and property types.
+"""Declared network schemas: vertex labels, edge labels and property types.
 
-A :class:`GraphSchema` is the single source of truth for what may be stored:
+A :class:`NetworkSchema` is the single source of truth for what may be stored:
 each vertex label has one natural key and a list of properties, each edge
 label connects a source label to a destination label and may carry
-properties.  Property types are graph-wide, as in a property-graph store:
+properties.  Property types are network-wide, as in a property-network store:
 one name has one type everywhere.
 """
 
@@ -55,8 +55,8 @@ class EdgeLabel:
 
 
 @dataclass(frozen=True)
-class GraphSchema:
-    """Property types plus the vertex and edge labels of one graph."""
+class NetworkSchema:
+    """Property types plus the vertex and edge labels of one network."""
 
     property_types: dict[str, T.DataType]
     vertices: tuple[VertexLabel, ...]
@@ -127,9 +127,9 @@ class GraphSchema:
         )
 
     @staticmethod
-    def from_json(text: str) -> GraphSchema:
+    def from_json(text: str) -> NetworkSchema:
         raw = json.loads(text)
-        return GraphSchema(
+        return NetworkSchema(
             property_types={k: T._parse_datatype_string(v) for k, v in raw["property_types"].items()},
             vertices=tuple(VertexLabel(n, k, tuple(p)) for n, k, p in raw["vertices"]),
             edges=tuple(EdgeLabel(n, s, d, tuple(p)) for n, s, d, p in raw["edges"]),

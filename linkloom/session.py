@@ -1,6 +1,6 @@
 """Where jobs keep the tables they write.
 
-Jobs write graphs, quarantine tables and stream checkpoints under the shared
+Jobs write networks, quarantine tables and stream checkpoints under the shared
 folder the cluster names in ``spark.checkpoint.dir``.  Only on a local
 master with no such setting (tests, a laptop) do they make their own folder
 and register it as the checkpoint directory.
@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="graphloom-"))
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -1,6 +1,6 @@
 """Sources: delimited text, Parquet tables and JSON-lines update streams."""
 
-from graphloom.sources.delimited import read_delimited
-from graphloom.sources.tables import read_table
+from linkloom.sources.delimited import read_delimited
+from linkloom.sources.tables import read_table
 
 __all__ = ["read_delimited", "read_table"]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     session = (
         SparkSession.builder.master("local[4]")
-        .appName("graphloom-tests")
+        .appName("linkloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -18,7 +18,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="graphloom-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-tests-"))
     yield session
     session.stop()
 

@@ -1,4 +1,4 @@
-"""Graph algorithms and sketches against brute-force versions on built graphs."""
+"""Network algorithms and sketches against brute-force versions on built networks."""
 
 import math
 from collections import defaultdict, deque
@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.plans import algorithms, analytics
-from graphloom.functions.folding import fold_name
+from linkloom.plans import algorithms, analytics
+from linkloom.functions.folding import fold_name
 
 
-class GraphView:
-    """A tiny graph view over in-memory edge and vertex tables."""
+class NetworkView:
+    """A tiny network view over in-memory edge and vertex tables."""
 
     def __init__(self, spark, contains, available=(), recipes=(), categories=(), ingredients=()):
         self.spark = spark
@@ -81,7 +81,7 @@ def _union_find_components(nodes, edges):
 def test_connected_components_match_union_find(spark, seed):
     contains = _random_contains(seed)
     available = [("recipe:1", "categories:5"), ("recipe:77", "categories:6"), ("recipe:78", "categories:6")]
-    g = GraphView(spark, contains, available, recipes=[1, 2, 3, 500], categories=[5, 6, 7], ingredients=["salt", "lonely"])
+    g = NetworkView(spark, contains, available, recipes=[1, 2, 3, 500], categories=[5, 6, 7], ingredients=["salt", "lonely"])
     got = {r.id: r.component for r in algorithms.connected_components(g).collect()}
     nodes = {a for a, _ in contains + available} | {b for _, b in contains + available}
     nodes |= {"recipe:1", "recipe:2", "recipe:3", "recipe:500", "categories:5", "categories:6", "categories:7"}
@@ -92,7 +92,7 @@ def test_connected_components_match_union_find(spark, seed):
 def test_connected_components_long_chain(spark):
     chain = [(f"recipe:{i:03d}", f"incredient:{i:03d}") for i in range(40)]
     chain += [(f"recipe:{i + 1:03d}", f"incredient:{i:03d}") for i in range(39)]
-    g = GraphView(spark, chain)
+    g = NetworkView(spark, chain)
     got = {r.id: r.component for r in algorithms.connected_components(g).collect()}
     assert set(got.values()) == {"incredient:000"}
 
@@ -115,7 +115,7 @@ def _pagerank_dense(edges, d=0.85):
 def test_pagerank_matches_dense_power_iteration(spark):
     contains = _random_contains(3)
     expected = _pagerank_dense(contains)
-    got = {r.incredient_name: r.score for r in algorithms.ingredient_pagerank(GraphView(spark, contains)).collect()}
+    got = {r.incredient_name: r.score for r in algorithms.ingredient_pagerank(NetworkView(spark, contains)).collect()}
     ingredients = {k[len("incredient:"):]: v for k, v in expected.items() if k.startswith("incredient:")}
     assert set(got) == set(ingredients)
     for name, score in ingredients.items():
@@ -146,13 +146,13 @@ def _bfs_hops(edges, source):
 @pytest.mark.parametrize("source", ["i03", "island", "absent"])
 def test_ingredient_distance_matches_bfs(spark, source):
     contains = _random_contains(4)
-    got = {r.incredient_name: r.hops for r in algorithms.ingredient_distance(GraphView(spark, contains), source).collect()}
+    got = {r.incredient_name: r.hops for r in algorithms.ingredient_distance(NetworkView(spark, contains), source).collect()}
     assert got == _bfs_hops(contains, source)
 
 
 def test_pair_cooccurrence_matches_brute_force_when_pruning(spark):
     contains = _random_contains(5, n_recipes=200, n_ings=30)
-    got = [tuple(r) for r in analytics.ingredient_pair_cooccurrence(GraphView(spark, contains), top=10, probe_items=6).collect()]
+    got = [tuple(r) for r in analytics.ingredient_pair_cooccurrence(NetworkView(spark, contains), top=10, probe_items=6).collect()]
     by_rec = defaultdict(set)
     for r, i in contains:
         by_rec[r].add(i[len("incredient:"):])
@@ -172,9 +172,9 @@ def test_recipe_similarity_matches_brute_force(spark):
     base = [f"incredient:i{i:02d}" for i in range(8)]
     contains += [("recipe:1000", x) for x in base] + [("recipe:1001", x) for x in base[:7]]
     contains += [("recipe:1002", x) for x in base[1:] + ["incredient:zz"]] + [("recipe:1003", x) for x in base[:4]]
-    got = {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in analytics.recipe_similarity(GraphView(spark, contains)).collect()}
+    got = {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in analytics.recipe_similarity(NetworkView(spark, contains)).collect()}
     # The same with every list numbered by the global sort used for huge lists.
-    split = analytics.recipe_similarity(GraphView(spark, contains), window_rows=5).collect()
+    split = analytics.recipe_similarity(NetworkView(spark, contains), window_rows=5).collect()
     assert {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in split} == got
     sets = defaultdict(set)
     for r, i in contains:
@@ -201,13 +201,13 @@ def test_key_folding():
 
 def test_key_variants_groups(spark):
     names = ["Salt", "salt", " salt\t", "Pepper", "pepper ", "cumin"]
-    g = GraphView(spark, [], ingredients=names)
+    g = NetworkView(spark, [], ingredients=names)
     got = {r.folded: (r.n_names, list(r.names)) for r in analytics.ingredient_key_variants(g).collect()}
     assert got == {"salt": (3, sorted(["Salt", "salt", " salt\t"])), "pepper": (2, sorted(["Pepper", "pepper "]))}
 
 
 def test_sketches_within_bounds(spark, sf_small):
-    from graphloom.catalog import recipe_plan
+    from linkloom.catalog import recipe_plan
 
     g = recipe_plan(spark, sf_small)
     contains = g.edges("contains").select("src", "dst")
@@ -250,13 +250,13 @@ def test_category_affinity_propagation_spreads_by_votes(spark):
         ("recipe:5", "incredient:z"),
     ]
     available = [("recipe:1", "categories:7"), ("recipe:2", "categories:7"), ("recipe:2", "categories:9")]
-    g = GraphView(spark, contains, available)
+    g = NetworkView(spark, contains, available)
     got = {r.recipe_id: (r.category_id, r.round) for r in algorithms.category_affinity_propagation(g).collect()}
     assert got == {3: (7, 1), 4: (7, 2)}
 
 
 def test_connected_components_on_odd_tables(spark, odd):
-    from graphloom.catalog import recipe_plan
+    from linkloom.catalog import recipe_plan
 
     g = recipe_plan(spark, odd)
     got = {r.id: r.component for r in algorithms.connected_components(g).collect()}

@@ -2,8 +2,8 @@
 
 import pytest
 
-from graphloom.plans import analytics_sql as sql
-from graphloom.plans import catalogue_queries as q
+from linkloom.plans import analytics_sql as sql
+from linkloom.plans import catalogue_queries as q
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [

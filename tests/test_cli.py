@@ -1,7 +1,7 @@
 """The command line, run in-process against the test session."""
 
-from graphloom.__main__ import QUESTIONS, main
-from graphloom.session import new_work_dir
+from linkloom.__main__ import QUESTIONS, main
+from linkloom.session import new_work_dir
 
 
 def test_load_backfill_and_ask(spark, sf_small):

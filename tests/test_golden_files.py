@@ -9,11 +9,11 @@ import os
 
 import pytest
 
-from graphloom.catalog import RECIPE_GRAPH
-from graphloom.graph import Graph
-from graphloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource, load_graph
-from graphloom.session import new_work_dir
-from graphloom.sources.delimited import read_delimited
+from linkloom.catalog import RECIPE_NETWORK
+from linkloom.network import Network
+from linkloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource, load_network
+from linkloom.session import new_work_dir
+from linkloom.sources.delimited import read_delimited
 
 FILES = {
     "recipes.csv": (
@@ -38,7 +38,7 @@ FILES = {
 }
 
 SPEC = LoadSpec(
-    RECIPE_GRAPH,
+    RECIPE_NETWORK,
     (
         VertexSource("recipes", "recipe"),
         VertexSource("categories", "categories"),
@@ -75,9 +75,9 @@ def loaded(spark):
             schema="recipe_id string, incredient_name string, comment string, qty string, unit string",
         ),
     }
-    graph = Graph(spark, work, "golden", RECIPE_GRAPH)
-    report = load_graph(graph, LoadPlan(SPEC, tables), parallelism=2)
-    return graph, {r.label: (r.rows_read, r.rows_rejected, r.rows_written) for r in report.collect()}
+    network = Network(spark, work, "golden", RECIPE_NETWORK)
+    report = load_network(network, LoadPlan(SPEC, tables), parallelism=2)
+    return network, {r.label: (r.rows_read, r.rows_rejected, r.rows_written) for r in report.collect()}
 
 
 def test_report(loaded):
@@ -92,8 +92,8 @@ def test_report(loaded):
 
 
 def test_edges(loaded):
-    graph, _ = loaded
-    got = sorted(tuple(r) for r in graph.edges().select("label", "src", "dst", "comment", "qty", "unit").collect())
+    network, _ = loaded
+    got = sorted(tuple(r) for r in network.edges().select("label", "src", "dst", "comment", "qty", "unit").collect())
     assert got == [
         ("avaialbleBy", "recipe:1", "categories:1", None, None, None),
         ("avaialbleBy", "recipe:2", "categories:2", None, None, None),
@@ -105,30 +105,30 @@ def test_edges(loaded):
 
 
 def test_vertices_and_text_forms(loaded):
-    graph, _ = loaded
-    recipes = {r.recipe_id: r for r in graph.vertices("recipe").collect()}
+    network, _ = loaded
+    recipes = {r.recipe_id: r for r in network.vertices("recipe").collect()}
     assert set(recipes) == {1, 2, 3}
     assert recipes[1].sodium == "610" and recipes[1].date == "2012-03-04 05:00:00"
     assert recipes[2].calories == "410.0" and recipes[2].sodium is None
-    cats = {r.category_id: r.category for r in graph.vertices("categories").collect()}
+    cats = {r.category_id: r.category for r in network.vertices("categories").collect()}
     assert cats == {1: "Soup, Stew", 2: "#BAKEDAY", 3: "category"}
-    names = sorted(r.incredient_name for r in graph.vertices("incredient").collect())
+    names = sorted(r.incredient_name for r in network.vertices("incredient").collect())
     assert names == ["Pear", "bean", "pear", "salt, coarse"]
 
 
 def test_rejected_rows(spark, loaded):
-    graph, _ = loaded
-    from graphloom.plans.load import read_rejected
+    network, _ = loaded
+    from linkloom.plans.load import read_rejected
 
-    got = sorted((r.label, r.reason, r.raw_key) for r in read_rejected(spark, graph).collect())
+    got = sorted((r.label, r.reason, r.raw_key) for r in read_rejected(spark, network).collect())
     assert got == [("contains", "bad_key", "x"), ("contains", "null_key", None), ("recipe", "null_key", None)]
 
 
 def test_stream_of_json_files_after_load(spark, loaded):
-    from graphloom.sources.updates import read_update_files_stream
-    from graphloom.streaming.recipe_updates import RecipeUpdateSink, start_recipe_updates
+    from linkloom.sources.updates import read_update_files_stream
+    from linkloom.streaming.recipe_updates import RecipeUpdateSink, start_recipe_updates
 
-    graph, _ = loaded
+    network, _ = loaded
     work = new_work_dir(spark, "golden-stream")
     landing = os.path.join(work.removeprefix("file:"), "landing")
     os.makedirs(landing)
@@ -144,9 +144,9 @@ def test_stream_of_json_files_after_load(spark, loaded):
             fh.write(text)
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = read_update_files_stream(spark, landing, max_files_per_trigger=1)
-    sink = RecipeUpdateSink(graph, "files", f"{work}/quarantine")
+    sink = RecipeUpdateSink(network, "files", f"{work}/quarantine")
     start_recipe_updates(stream, sink, f"{work}/checkpoint").awaitTermination()
-    recipes = {r.recipe_id: r for r in graph.vertices("recipe").collect()}
+    recipes = {r.recipe_id: r for r in network.vertices("recipe").collect()}
     assert set(recipes) == {1, 2, 3, 4}
     assert recipes[1].title == "Bean soup, smoky" and recipes[1].protein == "31" and recipes[1].rating == "3.5"
     assert recipes[4].title == "Flatbread"

@@ -1,9 +1,9 @@
-"""Graph jobs against their reference SQL, on the small and the odd tables."""
+"""Network jobs against their reference SQL, on the small and the odd tables."""
 
 import pytest
 
-from graphloom.plans import graph_jobs as jobs
-from graphloom.plans import graph_sql as sql
+from linkloom.plans import network_jobs as jobs
+from linkloom.plans import network_sql as sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
@@ -26,9 +26,9 @@ CASES = [
     (jobs.edge_upsert, sql.EDGE_UPSERT_SQL),
     (jobs.source_schema_check, sql.SOURCE_SCHEMA_CHECK_SQL),
     (jobs.row_to_map_job, sql.ROW_TO_MAP_SQL),
-    (jobs.graph_load, sql.GRAPH_ELEMENTS_SQL),
-    (jobs.graph_load_concurrent, sql.GRAPH_ELEMENTS_SQL),
-    (jobs.graph_tables, sql.GRAPH_ELEMENTS_SQL),
+    (jobs.network_load, sql.NETWORK_ELEMENTS_SQL),
+    (jobs.network_load_concurrent, sql.NETWORK_ELEMENTS_SQL),
+    (jobs.network_tables, sql.NETWORK_ELEMENTS_SQL),
 ]
 
 

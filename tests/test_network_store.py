@@ -5,28 +5,28 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.catalog import RECIPE_GRAPH, RECIPE_LOAD, source_tables
-from graphloom.graph import Graph
-from graphloom.plans.graph_jobs import load_catalogue, source_schema_check
-from graphloom.plans.load import LoadPlan, SourceSchemaError, load_graph
-from graphloom.schema import GraphSchema, VertexLabel
-from graphloom.session import new_work_dir
+from linkloom.catalog import RECIPE_NETWORK, RECIPE_LOAD, source_tables
+from linkloom.network import Network
+from linkloom.plans.network_jobs import load_catalogue, source_schema_check
+from linkloom.plans.load import LoadPlan, SourceSchemaError, load_network
+from linkloom.schema import NetworkSchema, VertexLabel
+from linkloom.session import new_work_dir
 
 
 def _categories(spark, rows):
     return spark.createDataFrame(rows, "category_id bigint, category string")
 
 
-def _graph(spark):
-    return Graph(spark, new_work_dir(spark, "test-graph"), "g", RECIPE_GRAPH)
+def _network(spark):
+    return Network(spark, new_work_dir(spark, "test-network"), "g", RECIPE_NETWORK)
 
 
-def _upsert_categories(graph, df):
-    return graph.upsert_vertices("categories", LoadPlan(RECIPE_LOAD, {"categories": df}).vertices("categories"))
+def _upsert_categories(network, df):
+    return network.upsert_vertices("categories", LoadPlan(RECIPE_LOAD, {"categories": df}).vertices("categories"))
 
 
 def test_later_batch_wins_and_null_never_erases(spark):
-    g = _graph(spark)
+    g = _network(spark)
     _upsert_categories(g, _categories(spark, [(1, "Soup, Stew"), (2, "#BAKEDAY"), (3, None)]))
     _upsert_categories(g, _categories(spark, [(1, None), (2, "Bake day"), (4, "new")]))
     got = {r.category_id: r.category for r in g.vertices("categories").collect()}
@@ -37,7 +37,7 @@ def test_later_batch_wins_and_null_never_erases(spark):
 
 
 def test_unfinished_batch_is_invisible(spark):
-    g = _graph(spark)
+    g = _network(spark)
     _upsert_categories(g, _categories(spark, [(1, "a")]))
     # A batch directory without its commit marker, as a failed write leaves it.
     path = f"{g.label_path('vertices', 'categories')}/batch=1"
@@ -49,7 +49,7 @@ def test_unfinished_batch_is_invisible(spark):
 
 
 def test_compaction_keeps_state(spark):
-    g = _graph(spark)
+    g = _network(spark)
     _upsert_categories(g, _categories(spark, [(1, "a"), (2, "b")]))
     _upsert_categories(g, _categories(spark, [(2, None), (3, "c")]))
     before = sorted(map(tuple, g.vertices("categories").collect()))
@@ -60,25 +60,25 @@ def test_compaction_keeps_state(spark):
 
 def test_reopen_same_schema_and_refuse_other(spark):
     root = new_work_dir(spark, "test-reopen")
-    Graph(spark, root, "g", RECIPE_GRAPH)
-    Graph(spark, root, "g", RECIPE_GRAPH)
+    Network(spark, root, "g", RECIPE_NETWORK)
+    Network(spark, root, "g", RECIPE_NETWORK)
     from pyspark.sql import types as T
 
-    other = GraphSchema({"k": T.LongType()}, (VertexLabel("thing", "k"),))
+    other = NetworkSchema({"k": T.LongType()}, (VertexLabel("thing", "k"),))
     with pytest.raises(ValueError):
-        Graph(spark, root, "g", other)
+        Network(spark, root, "g", other)
 
 
 def test_empty_label_reads_typed(spark):
-    g = _graph(spark)
+    g = _network(spark)
     df = g.edges("contains")
     assert df.count() == 0 and df.columns == ["src", "dst", "label", "comment", "qty", "unit"]
 
 
 def test_load_report_counts_and_concurrency(spark, odd):
-    graph, report = load_catalogue(spark, odd, parallelism=1)
+    network, report = load_catalogue(spark, odd, parallelism=1)
     seq = {(r.kind, r.label): (r.rows_read, r.rows_rejected, r.rows_written) for r in report.collect()}
-    graph2, report2 = load_catalogue(spark, odd, parallelism=5)
+    network2, report2 = load_catalogue(spark, odd, parallelism=5)
     conc = {(r.kind, r.label): (r.rows_read, r.rows_rejected, r.rows_written) for r in report2.collect()}
     assert seq == conc
     tables = source_tables(spark, odd)
@@ -87,21 +87,21 @@ def test_load_report_counts_and_concurrency(spark, odd):
         table = (RECIPE_LOAD.vertex_source(label) if kind == "vertex" else RECIPE_LOAD.edge_source(label)).table
         assert read == tables[table].count()
         assert rejected == plan.rejected(label=label).count()
-        stored = graph.vertices(label) if kind == "vertex" else graph.edges(label)
+        stored = network.vertices(label) if kind == "vertex" else network.edges(label)
         assert written == stored.count()
-    for v in RECIPE_GRAPH.vertices:
-        assert sorted(map(tuple, graph.vertices(v.name).collect())) == sorted(map(tuple, plan.vertices(v.name).collect()))
-    for e in RECIPE_GRAPH.edges:
-        assert sorted(map(tuple, graph2.edges(e.name).collect())) == sorted(map(tuple, plan.edges(e.name).collect()))
+    for v in RECIPE_NETWORK.vertices:
+        assert sorted(map(tuple, network.vertices(v.name).collect())) == sorted(map(tuple, plan.vertices(v.name).collect()))
+    for e in RECIPE_NETWORK.edges:
+        assert sorted(map(tuple, network2.edges(e.name).collect())) == sorted(map(tuple, plan.edges(e.name).collect()))
 
 
 def test_load_twice_equals_once(spark, sf_small):
     plan = LoadPlan(RECIPE_LOAD, source_tables(spark, sf_small))
-    graph = Graph(spark, new_work_dir(spark, "test-twice"), "g", RECIPE_GRAPH)
-    load_graph(graph, plan)
-    once = sorted(map(tuple, graph.edges("contains").collect()))
-    load_graph(graph, plan)
-    assert sorted(map(tuple, graph.edges("contains").collect())) == once
+    network = Network(spark, new_work_dir(spark, "test-twice"), "g", RECIPE_NETWORK)
+    load_network(network, plan)
+    once = sorted(map(tuple, network.edges("contains").collect()))
+    load_network(network, plan)
+    assert sorted(map(tuple, network.edges("contains").collect())) == once
 
 
 def test_schema_check_stops_load_before_reading(spark, sf_small):
@@ -109,10 +109,10 @@ def test_schema_check_stops_load_before_reading(spark, sf_small):
     tables = source_tables(spark, sf_small)
     tables["categories"] = tables["categories"].withColumn("extra", F.lit(1))
     tables["recipes"] = tables["recipes"].drop("fat")
-    graph = Graph(spark, new_work_dir(spark, "test-check"), "g", RECIPE_GRAPH)
+    network = Network(spark, new_work_dir(spark, "test-check"), "g", RECIPE_NETWORK)
     with pytest.raises(SourceSchemaError):
-        load_graph(graph, LoadPlan(RECIPE_LOAD, tables))
-    assert graph.committed_batches("vertices", "recipe") == []
+        load_network(network, LoadPlan(RECIPE_LOAD, tables))
+    assert network.committed_batches("vertices", "recipe") == []
 
 
 def test_input_order_does_not_matter(spark, odd):
@@ -127,7 +127,7 @@ def test_input_order_does_not_matter(spark, odd):
 
 
 def test_ids_differ_across_labels_and_keys(spark):
-    from graphloom.functions.ids import vertex_id
+    from linkloom.functions.ids import vertex_id
 
     df = spark.createDataFrame([("recipe", "1"), ("recipe", "2"), ("categories", "1"), ("a", "b:c"), ("a:b", "c")], "l string, k string")
     ids = [r.i for r in df.select(vertex_id(F.col("l"), F.col("k")).alias("i")).collect()]
@@ -136,7 +136,7 @@ def test_ids_differ_across_labels_and_keys(spark):
 
 
 def test_history_versions(spark):
-    g = _graph(spark)
+    g = _network(spark)
     _upsert_categories(g, _categories(spark, [(1, "a"), (2, "b")]))
     _upsert_categories(g, _categories(spark, [(1, None), (3, "c")]))
     _upsert_categories(g, _categories(spark, [(1, "z")]))
@@ -145,7 +145,7 @@ def test_history_versions(spark):
 
 
 def test_recipe_history_ends_at_backfill(spark, odd):
-    from graphloom.plans.updates import batch_recipe_updates, recipe_history
+    from linkloom.plans.updates import batch_recipe_updates, recipe_history
 
     history = recipe_history(spark, odd)
     latest = history.groupBy("id").agg(F.max("batch").alias("batch")).join(history, ["id", "batch"]).drop("batch")

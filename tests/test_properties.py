@@ -7,12 +7,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from graphloom.catalog import RECIPE_GRAPH, RECIPE_LOAD, source_tables
-from graphloom.functions.ids import integer_key_from_text, vertex_id
-from graphloom.graph import Graph
-from graphloom.operators.merge import merge_latest
-from graphloom.plans.load import LoadPlan, load_graph
-from graphloom.session import new_work_dir
+from linkloom.catalog import RECIPE_NETWORK, RECIPE_LOAD, source_tables
+from linkloom.functions.ids import integer_key_from_text, vertex_id
+from linkloom.network import Network
+from linkloom.operators.merge import merge_latest
+from linkloom.plans.load import LoadPlan, load_network
+from linkloom.session import new_work_dir
 
 KEY = re.compile(r"^[ \t\n\x0b\f\r]*([0-9]{1,18})[ \t\n\x0b\f\r]*$")
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -97,7 +97,7 @@ def test_failed_label_fails_the_load(spark, sf_small):
     tables["categories"] = tables["categories"].withColumn(
         "category_id", F.when(F.col("category_id") == 3, F.raise_error("lost source file")).otherwise(F.col("category_id"))
     )
-    graph = Graph(spark, new_work_dir(spark, "test-fail"), "g", RECIPE_GRAPH)
+    network = Network(spark, new_work_dir(spark, "test-fail"), "g", RECIPE_NETWORK)
     with pytest.raises(Exception):
-        load_graph(graph, LoadPlan(RECIPE_LOAD, tables), parallelism=5)
-    assert graph.committed_batches("vertices", "categories") == []
+        load_network(network, LoadPlan(RECIPE_LOAD, tables), parallelism=5)
+    assert network.committed_batches("vertices", "categories") == []

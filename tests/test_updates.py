@@ -2,8 +2,8 @@
 
 import pytest
 
-from graphloom.plans import updates
-from graphloom.plans import updates_sql as sql
+from linkloom.plans import updates
+from linkloom.plans import updates_sql as sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
