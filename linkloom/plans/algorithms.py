@@ -34,14 +34,14 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = _persist(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
     low = both.filter(F.col("v") < F.col("u"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
+    m = _persist(low.groupBy("u").agg(F.min("v").alias("m")))
     spokes = low.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return spokes.unionByName(centre)
@@ -60,18 +60,18 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return centres.join(leaves, "n", "left_semi").isEmpty()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest id of each node's connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
     every component into a star around its smallest node in O(log^2 n)
     rounds; the loop ends as soon as the edges are such stars.  Each round's
-    edge set is written as a table.  Ids are compared as text by code points.
+    edge set is written as a table, and so is the smallest neighbour of each
+    node before it is joined: Spark splits a hub's rows only when both sides
+    of the join are plain tables.  Text ids are compared by code points.
     """
     current = _persist(_canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _persist(_canonical(_small_star(_canonical(_large_star(current)))))
     labels = _undirected(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     all_nodes = nodes.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
