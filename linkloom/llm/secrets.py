@@ -118,7 +118,8 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
 def train_secret_forest(findings: DataFrame, trees: int = 24, depth: int = 8) -> RandomForestClassificationModel:
     """A forest from labelled findings ``value, before, after, is_secret`` (0 or 1)."""
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=10)
-    return forest.fit(_with_features(findings.withColumn("is_secret", F.col("is_secret").cast("double"))))
+    # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
+    return forest.fit(_with_features(findings.withColumn("is_secret", F.col("is_secret").cast("double")))).copy()
 
 
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
