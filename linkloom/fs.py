@@ -7,6 +7,7 @@ markers and writing small JSON documents.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +44,26 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def create(spark: SparkSession, path: str) -> bool:
+    """Make an empty file that must not exist yet; false if another writer made it first."""
+    fs, p = _path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it is absent)."""
+    fs, p = _path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     stream = fs.open(p)

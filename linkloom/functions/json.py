@@ -6,11 +6,12 @@ Rules, applied per field of the schema:
   column is null (a quoted number in an integer column, a string in a
   double column, ``5.0`` for an integer key);
 * a JSON number given for a text column yields its JSON text;
-* timestamps are ISO-8601 text read as UTC;
+* timestamps are ISO-8601 text read as UTC, and a number is no timestamp;
 * unknown fields are ignored.
 
 The body itself is classified as a JSON object or not; anything else (empty
-text, ``not json``, an array, a bare scalar) is malformed.
+text, ``not json``, an array, a bare scalar, text after the object, names or
+values in single quotes) is malformed.
 """
 
 from __future__ import annotations
@@ -24,25 +25,36 @@ from pyspark.sql import types as T
 _TEXT_COMPATIBLE = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(body: Column) -> Column:
     """True when the text is a JSON object (``{}`` included), else false."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    # Text after the object goes unnoticed unless the body has to fit inside other JSON.
+    member = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o string", _STRICT)["o"]
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    whole = member.isNotNull() & (F.size(element) == 1)
+    return F.coalesce(F.json_object_keys(body).isNotNull() & whole, F.lit(False))
 
 
 def parse_json_record(body: Column, schema: T.StructType) -> Column:
     """Parse a JSON object body into a struct of ``schema`` with the rules above."""
-    parsed = F.from_json(body, schema, {"timeZone": "UTC", "mode": "PERMISSIVE"})
-    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    if not text_fields:
+    parsed = F.from_json(body, schema, {"timeZone": "UTC", **_STRICT})
+    kinds = {
+        f.name: _TEXT_COMPATIBLE if isinstance(f.dataType, T.StringType) else "^STRING$"
+        for f in schema.fields
+        if isinstance(f.dataType, (T.StringType, T.TimestampType))
+    }
+    if not kinds:
         return parsed
     variant = F.try_parse_json(body)
     fields = []
     for f in schema.fields:
         value = parsed[f.name]
-        if f.name in text_fields:
+        if f.name in kinds:
             kind = F.schema_of_variant(F.try_variant_get(variant, f"$['{f.name}']", "variant"))
             # When the variant parse gives up (duplicate keys), keep from_json's value.
-            ok = variant.isNull() | kind.rlike(_TEXT_COMPATIBLE)
+            ok = variant.isNull() | kind.rlike(kinds[f.name])
             value = F.when(ok, value)
         fields.append(value.alias(f.name))
     return F.when(parsed.isNotNull(), F.struct(*fields))

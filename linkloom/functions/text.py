@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 
 def utc_text(ts: Column) -> Column:
     """A TIMESTAMP as UTC wall-clock text, independent of the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return wall.cast("string")
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    # Counted from a zoneless start, so hours that a session's zone repeats or skips do not matter.
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)).cast("string")
 
 
 def text_form(col: Column, dtype: T.DataType) -> Column:

@@ -7,15 +7,18 @@ Layout under ``<root>/<name>``::
     edges/<label>/batch=<n>/...
 
 Every upsert writes its (already merged) rows to a new ``batch=<n>``
-directory, ``n`` one above the highest present, so a write never touches a
-path that a plan reads.  Readers take only batches whose ``_SUCCESS``
+directory, so a write never touches a path that a plan reads.  A writer
+reserves ``n`` by making the file ``_reserved/<n>``, which must not exist yet, so
+two writers never share a number, whatever process they run in.  Readers take only batches whose ``_SUCCESS``
 marker exists: an unfinished batch is invisible.  Across batches the merge
 rule is the same as within one: per key and property, the non-null value of
 the latest batch wins, and a null never erases a value.
 
 A write is proportional to its batch, but a read of several batches merges
 the whole label with one shuffle.  :meth:`Network.compact` writes the merged
-state as a new *base* batch; reads then start at the newest base.
+state as a new *base* batch; reads then start at the newest base.  A base
+records which batches it covers.  A batch committed while the base was being
+written is not covered: readers merge it as newer than the base.
 
 Labels are written by one writer at a time (a lock per label), so vertex
 and edge labels can be loaded from several threads at once.
@@ -23,10 +26,11 @@ and edge labels can be loaded from several threads at once.
 
 from __future__ import annotations
 
+import json
 import threading
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom import fs
@@ -79,26 +83,38 @@ class Network:
                     continue
         return sorted(out)
 
-    def committed_batches(self, kind: str, label: str) -> list[int]:
-        """Batches readers see: committed ones from the newest committed base on.
+    def _covered(self, kind: str, label: str, batch: int) -> list[int] | None:
+        """The batches that a base replaces; null for a batch that is no base."""
+        marker = f"{self.label_path(kind, label)}/batch={batch}/{BASE_MARKER}"
+        return json.loads(fs.read_text(self.spark, marker)) if fs.exists(self.spark, marker) else None
 
-        Walks from the newest batch down and stops at that base, so the cost
-        follows the batches since the last compaction, not all ever written.
-        """
+    def _age(self, kind: str, label: str, batches: list[int]) -> Column:
+        """What orders the batches: their number, but for a base that of the newest batch it covers."""
+        age = F.col("batch")
+        for batch in batches:
+            covered = self._covered(kind, label, batch)
+            if covered is not None:
+                return F.when(age == batch, F.lit(max(covered, default=-1))).otherwise(age)
+        return age
+
+    def committed_batches(self, kind: str, label: str) -> list[int]:
+        """Batches readers see: the newest committed base and all committed ones that it does not cover."""
         base = self.label_path(kind, label)
-        seen = []
+        seen, covered = [], None
         for n in reversed(self._batch_numbers(kind, label)):
-            if not fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS"):
+            if (covered and n in covered) or not fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS"):
                 continue
+            own = self._covered(kind, label, n)
+            if own is not None and covered is not None:
+                continue  # an older base, which the newer one was made from
+            covered = set(own) if own is not None else covered
             seen.append(n)
-            if fs.exists(self.spark, f"{base}/batch={n}/{BASE_MARKER}"):
-                break
         return sorted(seen)
 
     # ----------------------------------------------------------------- reads
-    def _read(self, kind: str, label: str) -> DataFrame:
+    def _read(self, kind: str, label: str, batches: list[int] | None = None) -> DataFrame:
         struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
-        batches = self.committed_batches(kind, label)
+        batches = self.committed_batches(kind, label) if batches is None else batches
         base = self.label_path(kind, label)
         if not batches:
             return self.spark.createDataFrame([], struct)
@@ -112,7 +128,7 @@ class Network:
         else:
             keys, props = ["src", "dst"], list(self.schema.edge(label).properties)
         if props:
-            merged = rows.groupBy(*keys).agg(*[latest_non_null(p, F.col("batch")) for p in props])
+            merged = rows.groupBy(*keys).agg(*[latest_non_null(p, self._age(kind, label, batches)) for p in props])
         else:
             merged = rows.select(*keys).distinct()
         if kind == "vertices":
@@ -141,7 +157,7 @@ class Network:
             empty = self.spark.createDataFrame([], struct)
             return empty.withColumn("batch", F.lit(None).cast("int"))
         rows = self.spark.read.option("basePath", base).parquet(*[f"{base}/batch={n}" for n in batches])
-        upto = Window.partitionBy(*keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+        upto = Window.partitionBy(*keys).orderBy(self._age(kind, label, batches)).rowsBetween(Window.unboundedPreceding, 0)
         versions = rows.select(*keys, "batch", *[F.last(p, ignorenulls=True).over(upto).alias(p) for p in props])
         if kind == "vertices":
             versions = versions.withColumns({"id": vertex_id(label, F.col(keys[0])), "label": F.lit(label)})
@@ -161,20 +177,26 @@ class Network:
         return _union([self._read("edges", e.name) for e in self.schema.edges])
 
     # ---------------------------------------------------------------- writes
-    def _write(self, kind: str, label: str, rows: DataFrame, base: bool = False, batch: int | None = None) -> int:
+    def _write(self, kind: str, label: str, rows: DataFrame, covered: list[int] | None = None, batch: int | None = None) -> int:
         struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
         path = self.label_path(kind, label)
         with _label_lock(path):
-            n = batch if batch is not None else max(self._batch_numbers(kind, label), default=-1) + 1
+            n = batch if batch is not None else self.reserve_batch(kind, label)
             target = f"{path}/batch={n}"
             rows.write.mode("overwrite").parquet(target)
-            if base:
-                fs.write_text(self.spark, f"{target}/{BASE_MARKER}", "", overwrite=True)
+            if covered is not None:
+                fs.write_text(self.spark, f"{target}/{BASE_MARKER}", json.dumps(covered), overwrite=True)
         return n
 
-    def next_batch(self, kind: str, label: str) -> int:
-        return max(self._batch_numbers(kind, label), default=-1) + 1
+    def reserve_batch(self, kind: str, label: str) -> int:
+        """A batch number that no other writer has or will get."""
+        reserved = f"{self.label_path(kind, label)}/_reserved"
+        taken = [int(name) for name in fs.list_files(self.spark, reserved) if name.isdigit()]
+        n = max([*taken, *self._batch_numbers(kind, label)], default=-1) + 1
+        while not fs.create(self.spark, f"{reserved}/{n}"):
+            n += 1
+        return n
 
     def upsert_vertices(self, label: str, rows: DataFrame, batch: int | None = None) -> int:
         """Store merged vertex rows (``id, label, key, properties``) as a new batch."""
@@ -189,7 +211,9 @@ class Network:
 
     def compact(self, kind: str, label: str) -> int:
         """Write the merged state of a label as a new base batch."""
-        return self._write(kind, label, self._read(kind, label), base=True)
+        # Listed first: a batch that is committed during the read may be merged twice, but never lost.
+        covered = self.committed_batches(kind, label)
+        return self._write(kind, label, self._read(kind, label, covered), covered=covered)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -35,5 +35,6 @@ def merge_latest(
     if not properties:
         return df.select(*keys).distinct()
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ordering = F.struct(*order_cols, *[F.col(p) for p in properties])
-    return df.groupBy(*keys).agg(*[latest_non_null(p, ordering) for p in properties])
+    # Properties after p cannot change which value of p is the greatest, so p's order leaves them out.
+    orderings = [F.struct(*order_cols, *[F.col(q) for q in properties[: k + 1]]) for k in range(len(properties))]
+    return df.groupBy(*keys).agg(*[latest_non_null(p, ordering) for p, ordering in zip(properties, orderings)])

@@ -8,6 +8,8 @@ small) and survives the loss of executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,11 +99,13 @@ def connected_components(g) -> DataFrame:
 # ------------------------------------------------------------------ pagerank
 
 
+SPREAD = 8
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-7,
-    max_iter: int = 300,
     check_every: int = 5,
     relaxation: float = 0.825,
 ) -> DataFrame:
@@ -129,31 +133,31 @@ def pagerank(
     )
     deg = _persist(adj.groupBy("u").agg(F.count(F.lit(1)).alias("deg")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Written once (lineage cut), then kept hash-partitioned by source node in
-    # memory: every iteration joins against it without moving it.  Lost
-    # blocks are re-read from the written table.
+    # Written once (lineage cut), then kept partitioned in memory: every iteration
+    # joins against it without moving it.  The edges of a node are dealt over
+    # SPREAD parts, so no partition holds a whole hub, and each score is copied to
+    # all parts.  Lost blocks are re-read from the written table.
     adj = _persist(adj.join(deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")))
-    adj = adj.repartition(parts, "u").cache()
+    adj = adj.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD))).repartition(parts, "u", "part").cache()
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint")))
     stats = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("two_e")).first()
     n, two_e = int(stats["n"]), float(stats["two_e"])
     teleport = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
         # Neighbours' shares and each node's own relaxed share, summed in one aggregation.
-        shares = adj.join(ranks, "u").select(
+        shares = adj.join(ranks.withColumn("part", every_part), ["u", "part"]).select(
             F.col("v").alias("u"), (F.lit(relaxation * damping) * F.col("p") * F.col("w")).alias("c")
         )
         own = ranks.select("u", (F.lit(1.0 - relaxation) * F.col("p") + F.lit(relaxation * teleport)).alias("c"))
         return shares.unionByName(own).groupBy("u").agg(F.sum("c").alias("p"))
 
     ranks = _persist(deg.select("u", (F.col("deg") / F.lit(two_e)).alias("p")).repartition(parts, "u"))
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(check_every - 1):
             ranks = step(ranks)
         previous = _persist(ranks)
         ranks = _persist(step(previous))
-        done += check_every
         delta = ranks.join(previous.withColumnRenamed("p", "old"), "u").agg(
             F.max(F.abs(F.col("p") - F.col("old")) / F.col("p")).alias("d")
         ).first()["d"]
@@ -174,21 +178,21 @@ def ingredient_pagerank(g) -> DataFrame:
 # -------------------------------------------------------- ingredient distance
 
 
-def ingredient_distance(g, source: str = "kosher salt", max_hops: int = 1000) -> DataFrame:
+def ingredient_distance(g, source: str = "kosher salt") -> DataFrame:
     """Recipe hops from one ingredient to every ingredient reachable from it.
 
     A breadth-first search over the bipartite recipe-ingredient network: each
     level joins the ingredient frontier to the recipes using it (each recipe
     expanded once) and those recipes to their ingredients not seen yet.
     """
-    e = g.edges(CONTAINS).select("src", "dst")
+    e = _persist(g.edges(CONTAINS).select("src", "dst"))
     start = f"{INGREDIENT}:{source}"
     spark = e.sparkSession
     seen = _persist(e.filter(F.col("dst") == start).select("dst").distinct().withColumn("hops", F.lit(0)))
     frontier = seen.select("dst")
     used = _persist(spark.createDataFrame([], "src string"))
     hops = 0
-    while not frontier.isEmpty() and hops < max_hops:
+    while not frontier.isEmpty():
         hops += 1
         recipes = e.join(frontier, "dst", "left_semi").select("src").distinct().join(used, "src", "left_anti")
         recipes = _persist(recipes)
@@ -203,7 +207,7 @@ def ingredient_distance(g, source: str = "kosher salt", max_hops: int = 1000) ->
 # ------------------------------------------------ category affinity propagation
 
 
-def category_affinity_propagation(g, max_rounds: int = 20) -> DataFrame:
+def category_affinity_propagation(g) -> DataFrame:
     """Suggest a category for recipes that have none, spreading until stable.
 
     Per round, each ingredient carries a vote count per category (recipes
@@ -213,14 +217,14 @@ def category_affinity_propagation(g, max_rounds: int = 20) -> DataFrame:
     Votes are aggregated per ingredient first, so no recipe pair is formed.
     Output: ``recipe_id, category_id, round, votes`` for assigned recipes.
     """
-    contains = g.edges(CONTAINS).select("src", "dst")
+    contains = _persist(g.edges(CONTAINS).select("src", "dst"))
     links = g.edges(AVAILABLE_BY).select("src", int_key_of(F.col("dst"), CATEGORIES).alias("category_id"))
     spark = contains.sparkSession
     known = _persist(links.select("src", "category_id").distinct())
     pending = _persist(contains.select("src").distinct().join(known.select("src"), "src", "left_anti"))
     assigned = _persist(spark.createDataFrame([], "src string, category_id bigint, round int, votes bigint"))
     newly = known
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         votes_per_ing = contains.join(newly, "src").groupBy("dst", "category_id").agg(F.count(F.lit(1)).alias("w"))
         if rnd > 1:
             votes_per_ing = votes_per_ing.unionByName(previous_votes).groupBy("dst", "category_id").agg(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECIPE, RECIPE_NETWORK, RECIPE_LOAD, RECIPE_PROPERTIES, RECIPE_RECORD, UPDATE_TABLE
 from linkloom.functions.ids import vertex_id
 from linkloom.functions.json import is_json_object, parse_json_record
-from linkloom.functions.text import text_form
+from linkloom.functions.text import text_form, utc_text
 from linkloom.network import Network
 from linkloom.operators.merge import merge_latest
 from linkloom.plans.load import LoadPlan
@@ -113,7 +113,7 @@ def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
     recipes = read_table(spark, folder, "recipes")
     network.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
     lines = update_lines(spark, folder).withColumn(
-        "month", F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("arrival_ts").cast("timestamp_ntz")), "yyyy-MM")
+        "month", utc_text(F.col("arrival_ts")).substr(1, 7)
     )
     months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
     for month in months:

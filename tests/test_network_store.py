@@ -153,3 +153,25 @@ def test_recipe_history_ends_at_backfill(spark, odd):
     assert sorted(map(tuple, latest.select(*backfill.columns).collect()), key=str) == sorted(
         map(tuple, backfill.collect()), key=str
     )
+
+
+def _category_rows(spark, *rows):
+    return spark.createDataFrame([(f"categories:{k}", "categories", k, name) for k, name in rows], "id string, label string, category_id bigint, category string")
+
+
+def test_a_batch_committed_during_compaction_is_kept(spark):
+    store = Network(spark, new_work_dir(spark, "store"), "n", RECIPE_NETWORK)
+    store.upsert_vertices("categories", _category_rows(spark, (1, "old"), (2, "same")))
+    covered = store.committed_batches("vertices", "categories")
+    state = store._read("vertices", "categories", covered)
+    store.upsert_vertices("categories", _category_rows(spark, (1, "new")))
+    store._write("vertices", "categories", state, covered=covered)
+    assert {r.category_id: r.category for r in store.vertices("categories").collect()} == {1: "new", 2: "same"}
+
+
+def test_a_reserved_batch_number_is_not_given_twice(spark):
+    root = new_work_dir(spark, "store")
+    stream, backfill = (Network(spark, root, "n", RECIPE_NETWORK) for _ in range(2))
+    reserved = stream.reserve_batch("vertices", "categories")
+    assert backfill.upsert_vertices("categories", _category_rows(spark, (1, "backfill"))) != reserved
+    assert not stream.batch_committed("vertices", "categories", reserved)
