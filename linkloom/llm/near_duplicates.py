@@ -6,10 +6,11 @@ signature coordinate ``k`` is the smallest value met when the second permutation
 is shifted round by ``k``.  So two permutations give every coordinate, and the
 shifted values of one shingle lie side by side in memory.
 
-Texts whose signatures agree on a band share a bucket.  Each bucket compares its
-texts with one hub rather than with each other, and only texts that are not yet
-connected are compared in later rounds, so a group of thousands of near copies
-costs a few comparisons per copy.  Every link is confirmed on the full sets.
+Texts whose signatures agree on a band share a bucket.  In each round every text is
+compared with one hub of its buckets.  What is then not yet connected within a bucket is
+compared in blocks of bounded size, without making a row for each pair.  So a group of
+thousands of near copies costs a few comparisons per copy, and no link in a bucket
+is missed.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from linkloom.plans.algorithms import components
 from linkloom.session import persist
 
 UNIVERSE = 1 << 20
-BANDS = 24
-BAND_WIDTH = 4
-"""A pair at similarity 0.8 shares none of 24 bands of 4 with probability 3e-6."""
+BANDS = 32
+BAND_WIDTH = 6
+"""A pair at similarity 0.8 shares none of 32 bands of 6 with probability 6e-5."""
+BLOCK = 512
+"""Texts of a crowded bucket are compared in blocks of about this many."""
 
 
 def _shifted_values(coordinates: int) -> np.ndarray:
@@ -125,41 +128,35 @@ def near_duplicates(
     )
     members = nodes.select("node", "n", F.explode(band_keys).alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
-    open_members = persist(members.join(crowded, "bucket", "left_semi"))
+    open_members = persist(members.join(crowded, "bucket", "left_semi").withColumn("component", F.col("node")))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(
         nodes.join(open_members, "node", "left_semi").select("text_key"), "text_key", "left_semi"
     )
     texts = persist(texts.select("text_key", "text").dropDuplicates(["text_key"]).join(nodes, "text_key"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        """Confirmed links of candidate pairs ``src, dst, n, m``: sizes, then signatures, then full sets."""
-        smaller, larger = F.least("n", "m"), F.greatest("n", "m")
-        pairs = pairs.filter(100 * smaller >= percent * larger).select("src", "dst").distinct()
+        """Confirmed links of candidate pairs ``src, dst``: by their signatures first, then by their full sets."""
         one = texts.select(F.col("node").alias("src"), F.col("text").alias("one"), F.col("signature").alias("sig_one"))
         other = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"), F.col("signature").alias("sig_other"))
         signed = pairs.join(one.drop("one"), "src").join(other.drop("other"), "dst")
         agreeing = F.size(F.filter(F.zip_with("sig_one", "sig_other", lambda a, b: a == b), lambda same: same))
-        # Five standard deviations below the similarity asked for.
+        # Four standard deviations below the similarity asked for.
         share = percent / 100
-        likely = signed.filter(agreeing >= coordinates * share - 5 * (coordinates * share * (1 - share)) ** 0.5)
+        likely = signed.filter(agreeing >= coordinates * share - 4 * (coordinates * share * (1 - share)) ** 0.5)
         both = likely.select("src", "dst").join(one.drop("sig_one"), "src").join(other.drop("sig_other"), "dst")
         return persist(_linked(both, words, percent))
 
     links, labels, total = None, None, 0
     for attempt in count():
-        order = F.struct(F.xxhash64("node", F.lit(attempt)).alias("r"), F.col("node").alias("dst"), F.col("n").alias("m"))
-        hubs = persist(open_members.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", "hub.dst", "hub.m"))
-        found = links_among(_apart(_pairs(open_members, hubs), labels))
+        found = links_among(_hub_pairs(open_members, attempt, percent))
         added = found.count()
         links = found if links is None else links.unionByName(found)
         labels = persist(components(links.select(F.col("src").alias("id")), links))
         open_members = _still_open(open_members, labels)
         total += added
-        if 20 * added <= total:  # too few new links to pay for another round
+        if 4 * added <= total:  # too few new links to pay for another round
             break
-    rest = open_members.select("bucket", F.col("node").alias("dst"), F.col("n").alias("m"))
-    found = links_among(_apart(_pairs(open_members, rest).filter("src < dst"), labels))
-    links = found if links is None else links.unionByName(found)
+    links = links.unionByName(links_among(_remaining_links(open_members, texts, words, percent)))
     labels = persist(components(links.select(F.col("src").alias("id")), links))
     rows = rows.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("component"), "text_key"
@@ -174,23 +171,72 @@ def near_duplicates(
     )
 
 
-def _pairs(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Members paired with the partners of their buckets."""
-    return members.withColumnRenamed("node", "src").join(partners, "bucket").filter("src != dst")
+def _may_link(percent: int, n: str = "n", m: str = "m"):
+    """Whether sets of ``n`` and ``m`` shingles can reach the similarity."""
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def _apart(pairs: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Leave out pairs that are connected already."""
-    if labels is None:
-        return pairs
-    one = labels.select(F.col("id").alias("src"), F.col("component").alias("c"))
-    other = labels.select(F.col("id").alias("dst"), F.col("component").alias("d"))
-    return pairs.join(one, "src", "left").join(other, "dst", "left").filter("c is null or d is null or c != d")
+def _hub_pairs(members: DataFrame, attempt: int, percent: int) -> DataFrame:
+    """Each text with one other text, ``src, dst``, from a bucket they share and not yet connected to it.
+
+    A bucket's hub is the text that comes first in an order that changes with the
+    attempt, and a text takes the first of its buckets' hubs.  So the members of a
+    large group nearly all meet the same hub.
+    """
+    first = F.struct(F.xxhash64("node", F.lit(attempt)).alias("r"), F.col("node").alias("dst"), F.col("n").alias("m"), "component")
+    hubs = persist(members.groupBy("bucket").agg(F.min(first).alias("hub")))
+    met = members.join(hubs, "bucket").filter((F.col("component") != F.col("hub.component")) & _may_link(percent, "n", "hub.m"))
+    return met.groupBy(F.col("node").alias("src")).agg(F.min("hub").alias("hub")).select("src", "hub.dst")
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Likely links ``src, dst`` that connect what is still apart in each bucket.
+
+    The members of a bucket are dealt into blocks, and every two blocks meet in one
+    group.  Shingles are cut to 32 bits here, as the links are confirmed later.
+    """
+
+    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = []
+            for _, part in text_slices(batch.column("text")):
+                shingles, ends = shingle_hashes(*word_hashes(part), words)
+                sets += [np.unique(shingles[a:b].astype(np.uint32)).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.record_batch([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
+
+    def connect(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_pylist()
+        _, own = np.unique(np.array([c.hex() for c in group["component"].to_pylist()]), return_inverse=True)
+        sets = [np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+        links = []
+        # Members of the largest component need not look for partners: all others do.
+        for i in np.flatnonzero(own != np.bincount(own).argmax()):
+            mine = np.zeros(len(distinct), np.int64)
+            mine[places[starts[i] : starts[i] + sizes[i]]] = 1
+            shared = np.add.reduceat(mine[places], starts)
+            near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (own != own[i])
+            reached, partners = np.unique(own[near], return_index=True)
+            links += [(nodes[i], nodes[k]) for k in np.flatnonzero(near)[partners]]
+            own[np.isin(own, reached)] = own[i]
+        return pa.table(
+            {"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())}
+        )
+
+    sets = texts.join(members.select("node").distinct(), "node", "left_semi")
+    sets = persist(sets.select("node", "text").mapInArrow(shingle_sets, "node binary, shingles binary"))
+    blocks = persist(members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")))
+    dealt = members.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "node", "component")
+    return dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(connect, "src binary, dst binary").distinct()
 
 
 def _still_open(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one group."""
-    own = members.join(labels.withColumnRenamed("id", "node"), "node", "left")
-    group = F.coalesce("component", "node")
-    split = own.groupBy("bucket").agg(F.min(group).alias("a"), F.max(group).alias("b")).filter("a != b").select("bucket")
-    return persist(members.join(split, "bucket", "left_semi"))
+    """Members, with their new components, of the buckets that still hold more than one."""
+    own = members.drop("component").join(labels.withColumnRenamed("id", "node"), "node", "left")
+    own = persist(own.withColumn("component", F.coalesce("component", "node")))
+    spread = own.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return persist(own.join(spread.filter("a != b").select("bucket"), "bucket", "left_semi"))
