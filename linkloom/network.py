@@ -41,7 +41,7 @@ from linkloom.schema import NetworkSchema
 _LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
 _LOCKS_GUARD = threading.Lock()
 
-BASE_MARKER = "_BASE"
+BASES = "_bases"
 
 
 def _label_lock(path: str) -> threading.Lock:
@@ -85,7 +85,7 @@ class Network:
 
     def _covered(self, kind: str, label: str, batch: int) -> list[int] | None:
         """The batches that a base replaces; null for a batch that is no base."""
-        marker = f"{self.label_path(kind, label)}/batch={batch}/{BASE_MARKER}"
+        marker = f"{self.label_path(kind, label)}/{BASES}/{batch}"
         return json.loads(fs.read_text(self.spark, marker)) if fs.exists(self.spark, marker) else None
 
     def _age(self, kind: str, label: str, batches: list[int]) -> Column:
@@ -184,9 +184,10 @@ class Network:
         with _label_lock(path):
             n = batch if batch is not None else self.reserve_batch(kind, label)
             target = f"{path}/batch={n}"
-            rows.write.mode("overwrite").parquet(target)
             if covered is not None:
-                fs.write_text(self.spark, f"{target}/{BASE_MARKER}", json.dumps(covered), overwrite=True)
+                # Written first, so a committed base is never taken for an ordinary batch.
+                fs.write_text(self.spark, f"{path}/{BASES}/{n}", json.dumps(covered), overwrite=True)
+            rows.write.mode("overwrite").parquet(target)
         return n
 
     def reserve_batch(self, kind: str, label: str) -> int:

@@ -100,24 +100,40 @@ def batch_recipe_updates(spark: SparkSession, folder: str) -> DataFrame:
     return network.vertices(RECIPE)
 
 
-def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Time travel over the recipe label: its state after each monthly update batch.
+def _monthly_upserts(spark: SparkSession, folder: str, compact: bool = False) -> Network:
+    """Recipes loaded as batch 0, then the update lines upserted by month of arrival (UTC), oldest first.
 
-    Loads the recipes as batch 0, then upserts the update lines one calendar
-    month of arrival (UTC) at a time, oldest first, the way a monthly backfill
-    would run, and returns every version of every recipe touched: ``id,
-    label, recipe_id, batch`` and the properties after that batch.  The last
-    version of each recipe equals the backfill in one batch.
+    With ``compact``, the label is compacted half-way and at the end.
     """
-    network = Network(spark, new_work_dir(spark, "recipe-history"), "catalogue", RECIPE_NETWORK)
+    network = Network(spark, new_work_dir(spark, "monthly-updates"), "catalogue", RECIPE_NETWORK)
     recipes = read_table(spark, folder, "recipes")
     network.upsert_vertices(RECIPE, LoadPlan(RECIPE_LOAD, {"recipes": recipes}).vertices(RECIPE))
     lines = update_lines(spark, folder).withColumn(
         "month", utc_text(F.col("arrival_ts")).substr(1, 7)
     )
     months = [r["month"] for r in lines.select("month").distinct().orderBy("month").collect()]
-    for month in months:
+    for done, month in enumerate(months, 1):
         apply_update_batch(network, lines.filter(F.col("month") == month).drop("month"))
+        if compact and done in (len(months) // 2, len(months)):
+            network.compact("vertices", RECIPE)
+    return network
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The recipe vertices after monthly updates and two compactions: the same as without any."""
+    return _monthly_upserts(spark, folder, compact=True).vertices(RECIPE)
+
+
+def recipe_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Time travel over the recipe label: its state after each monthly update batch.
+
+    Loads the recipes as batch 0, then upserts the update lines one calendar
+    month of arrival (UTC) at a time, oldest first, the way a monthly backfill
+    would run, and returns every version of every recipe touched: ``id,
+    label, recipe_id, batch`` and the properties after that batch.  The last
+    version of each recipe equals the backfill in one batch.
+    """
+    network = _monthly_upserts(spark, folder)
     return network.history("vertices", RECIPE)
 
 

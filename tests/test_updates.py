@@ -16,6 +16,7 @@ CASES = [
     (updates.recipe_change_history, sql.RECIPE_CHANGE_HISTORY_SQL),
     (updates.late_file_report, sql.LATE_FILE_REPORT_SQL),
     (updates.recipe_history, sql.RECIPE_HISTORY_SQL),
+    (updates.store_compaction, sql.BATCH_RECIPE_UPDATES_SQL),
 ]
 
 
