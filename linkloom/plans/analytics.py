@@ -321,7 +321,7 @@ def _pair_counts(e: DataFrame) -> DataFrame:
     )
 
 
-def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows: int = 100_000) -> DataFrame:
+def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4) -> DataFrame:
     """Pairs of recipes whose ingredient sets have Jaccard similarity >= ``threshold``.
 
     An exact prefix-filtering similarity join (PPJoin, Xiao et al. 2008).
@@ -334,21 +334,17 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows
     Jaccard >= t requires, ``ceil(t / (1 + t) * (|x| + |y|))``.  Survivors
     are verified by counting shared edges with joins, in integer arithmetic.
     """
-    num, den = threshold.as_integer_ratio()
+    num, den = Fraction(str(threshold)).as_integer_ratio()
     e = g.edges(CONTAINS).select("src", "dst")
-    size = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_size)
-    e = e.join(size, "src")
-    freq = e.groupBy("dst").agg(F.count(F.lit(1)).alias("f"))
-    e = persist(e.join(freq, "dst"))
-    # Position of each ingredient in its recipe's rarest-first order.  Lists
-    # up to ``window_rows`` long are numbered by a per-recipe window; longer
-    # ones by one global sort, which spreads a huge list over several tasks.
-    small = e.filter(F.col("n") <= window_rows)
-    small = small.withColumn("pos", F.row_number().over(Window.partitionBy("src").orderBy("f", "dst")))
-    ranked = dense_order_ids(e.filter(F.col("n") > window_rows), ["src", "f", "dst"], "g")
-    first = ranked.groupBy("src").agg(F.min("g").alias("g0"))
-    large = ranked.join(first, "src").select(*e.columns, (F.col("g") - F.col("g0") + 1).alias("pos"))
-    positioned = small.unionByName(large)
+    # Written before they are joined, the counts are plain tables, and Spark can split a join on a frequent key.
+    size = persist(e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_size))
+    freq = persist(e.groupBy("dst").agg(F.count(F.lit(1)).alias("f")))
+    e = persist(e.join(size, "src").join(freq, "dst"))
+    # Position of each ingredient in its recipe's rarest-first order, from one global sort:
+    # a huge list spreads over several tasks.
+    ranked = persist(dense_order_ids(e, ["src", "f", "dst"], "g"))
+    first = persist(ranked.groupBy("src").agg(F.min("g").alias("g0")))
+    positioned = ranked.join(first, "src").withColumn("pos", F.col("g") - F.col("g0") + 1)
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
     prefix = positioned.filter(F.col("pos") <= prefix_len).select("src", "dst", "n", "pos")
     # Size bands [r^k, r^(k+1)) with r = 1/t: sets that can reach the threshold
@@ -386,11 +382,14 @@ def recipe_similarity(g, threshold: float = 0.75, min_size: int = 4, window_rows
 
 
 def _size_band(n: Column, ratio_num: int, ratio_den: int, limit: int = 10**15) -> Column:
-    """``k`` with ``r^k <= n < r^(k+1)`` for ``r = ratio_num / ratio_den > 1``, in exact integers.
+    """``k`` with ``r^k <= n < r^(k+1)`` for ``r = ratio_num / ratio_den``, in exact integers.
 
     ``ceil(r^k) <= n`` exactly when ``r^k <= n`` for an integer ``n``, so the
     band boundaries are the integers ``ceil(r^k)``, computed with fractions.
+    With ``r = 1`` only equal sizes can match, and every size is a band.
     """
+    if ratio_num == ratio_den:
+        return n
     r = Fraction(ratio_num, ratio_den)
     bounds, x = [], Fraction(1)
     while x <= limit:

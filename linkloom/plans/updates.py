@@ -26,7 +26,7 @@ from linkloom.functions.text import text_form, utc_text
 from linkloom.network import Network
 from linkloom.operators.merge import merge_latest
 from linkloom.plans.load import LoadPlan
-from linkloom.plans.ranking import dense_order_ids, previous_value, running_max
+from linkloom.plans.ranking import dense_order_ids, previous_value, running_sum
 from linkloom.session import new_work_dir, persist
 from linkloom.sources.tables import read_table
 
@@ -220,29 +220,25 @@ def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Update files that arrived after files with greater names (created later).
 
     A file's first arrival is its smallest ``arrival_ts``; ``overtaken_by``
-    counts files with a greater name and a smaller first arrival.  Files are
-    numbered in name order (``d``).  The files that arrived before file ``i``
-    reach at most number ``reach(i)``, a running maximum of ``d`` in arrival
-    order, so only files numbered in ``(d(i), reach(i)]`` can have overtaken
-    it.  Those ranges are joined in blocks of numbers, so the work follows
-    how far files were actually overtaken, and both scans run as global
-    sorts split across tasks.
+    counts files with a greater name and a smaller first arrival.
+
+    Files are numbered in name order and the numbers are halved again and again:
+    any two files lie in the two halves of exactly one range.  So a file is
+    overtaken, at each level, by the earlier arrivals in the right half next to its own
+    left half.  One running sum in order of arrival counts them for all ranges,
+    and the work is a sort of ``n log n`` rows however late the files are.
     """
-    block = 1024
     files = update_lines(spark, folder).groupBy("file_name").agg(F.min("arrival_ts").alias("first_arrival"))
-    files = dense_order_ids(files, "file_name", "d")
-    files = persist(running_max(files, ["first_arrival", "d"], "d", "reach"))
-    suspects = files.filter(F.col("reach") > F.col("d")).select(
-        "file_name",
-        "first_arrival",
-        "d",
-        "reach",
-        F.explode(F.sequence(F.floor((F.col("d") + 1) / block), F.floor(F.col("reach") / block))).alias("blk"),
-    )
-    others = files.select(
-        F.col("d").alias("d2"), F.col("first_arrival").alias("a2"), F.floor(F.col("d") / block).alias("blk")
-    )
-    hits = suspects.join(others, "blk").filter(
-        (F.col("d2") > F.col("d")) & (F.col("d2") <= F.col("reach")) & (F.col("a2") < F.col("first_arrival"))
-    )
-    return hits.groupBy("file_name", "first_arrival").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    files = persist(dense_order_ids(files, "file_name", "number"))
+    n, levels, earlier = files.count(), [], 0
+    for half in [1 << level for level in range(max(n.bit_length(), 1))]:
+        # ``earlier`` is how many files lie in the right halves of all finer levels.
+        levels.append(F.struct(F.lit(half).cast("long").alias("half"), F.lit(earlier).cast("long").alias("earlier")))
+        earlier += n // (2 * half) * half + max(0, n % (2 * half) - half)
+    place = F.floor(F.col("number") / F.col("half"))
+    halves = files.select("*", F.inline(F.array(*levels))).withColumns({"pair": F.floor(place / 2), "is_right": place % 2})
+    counted = running_sum(halves, ["half", "pair", "first_arrival", "is_right", "number"], "is_right", "upto")
+    # All pairs to the left of this one are complete and hold ``half`` files on their right.
+    overtaken = F.col("upto") - F.col("earlier") - F.col("pair") * F.col("half")
+    late = counted.filter("is_right = 0").groupBy("file_name", "first_arrival").agg(F.sum(overtaken).alias("overtaken_by"))
+    return late.filter("overtaken_by > 0")

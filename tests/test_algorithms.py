@@ -166,16 +166,18 @@ def test_pair_cooccurrence_matches_brute_force_when_pruning(spark):
     assert sorted(got) == sorted((k + 1, a, b, n) for k, ((a, b), n) in enumerate(best))
 
 
-def test_recipe_similarity_matches_brute_force(spark):
+@pytest.mark.parametrize("threshold", [0.75, 0.8, 1.0])
+def test_recipe_similarity_matches_brute_force(spark, threshold):
     contains = _random_contains(6, n_recipes=120, n_ings=10)
     # Near copies: recipes 1000-1003 share most of one list.
     base = [f"incredient:i{i:02d}" for i in range(8)]
     contains += [("recipe:1000", x) for x in base] + [("recipe:1001", x) for x in base[:7]]
     contains += [("recipe:1002", x) for x in base[1:] + ["incredient:zz"]] + [("recipe:1003", x) for x in base[:4]]
-    got = {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in analytics.recipe_similarity(NetworkView(spark, contains)).collect()}
-    # The same with every list numbered by the global sort used for huge lists.
-    split = analytics.recipe_similarity(NetworkView(spark, contains), window_rows=5).collect()
-    assert {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in split} == got
+    # Two very long lists, one ingredient apart, and an exact copy.
+    long = [f"incredient:long{i}" for i in range(1500)]
+    contains += [("recipe:1004", x) for x in long] + [("recipe:1005", x) for x in long[1:]] + [("recipe:1006", x) for x in long]
+    similar = analytics.recipe_similarity(NetworkView(spark, contains), threshold)
+    got = {(r.recipe_a, r.recipe_b): (r.n_shared, r.jaccard) for r in similar.collect()}
     sets = defaultdict(set)
     for r, i in contains:
         sets[int(r.split(":")[1])].add(i)
@@ -186,10 +188,10 @@ def test_recipe_similarity_matches_brute_force(spark):
         for y in range(x + 1, len(keys)):
             a, b = big[keys[x]], big[keys[y]]
             inter = len(a & b)
-            if 4 * inter >= 3 * len(a | b):
+            if 100 * inter >= round(100 * threshold) * len(a | b):
                 expected[(keys[x], keys[y])] = (inter, inter / len(a | b))
     assert got == expected
-    assert (1000, 1001) in got
+    assert (1004, 1006) in got
 
 
 def test_key_folding():
