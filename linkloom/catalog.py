@@ -10,11 +10,14 @@ text.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from linkloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource
 from linkloom.schema import EdgeLabel, NetworkSchema, VertexLabel
+from linkloom.sources.delimited import read_delimited
 from linkloom.sources.tables import read_tables
 
 RECIPE = "recipe"
@@ -63,6 +66,12 @@ RECIPE_LOAD = LoadSpec(
     ),
 )
 
+# The same for ingredient links that carry no line numbers: repeated links merge by a fixed order of their values.
+UNNUMBERED_LOAD = replace(
+    RECIPE_LOAD,
+    edge_sources=(RECIPE_LOAD.edge_sources[0], replace(RECIPE_LOAD.edge_sources[1], order_by=None, row_ref=None)),
+)
+
 SOURCE_TABLES = ("recipes", "categories", "ingredients", "recipe_categories", "recipe_ingredients")
 UPDATE_TABLE = "update_lines"
 
@@ -87,6 +96,34 @@ def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return read_tables(spark, folder, list(SOURCE_TABLES))
 
 
+# Delimiter and columns of each source as a text file, in file order.
+SOURCE_FILES = {
+    "recipes": ("|", RECIPE_RECORD),
+    "categories": ("|", "category_id bigint, category string"),
+    "ingredients": (",", "incredient_name string"),
+    "recipe_categories": ("|", "recipe_id bigint, category_id bigint"),
+    "recipe_ingredients": (",", "recipe_id string, incredient_name string, comment string, qty string, unit string"),
+}
+
+
+def source_files(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The five sources read from delimited text files with a header; ``paths`` is keyed like ``SOURCE_TABLES``.
+
+    Quoted values may hold delimiters, doubled quotes and line breaks.  Because of the
+    line breaks one file is read by one task, so deliver large sources as folders of files.
+    """
+    return {
+        table: read_delimited(spark, paths[table], sep, schema, multiLine="true")
+        for table, (sep, schema) in SOURCE_FILES.items()
+    }
+
+
+def load_plan(tables: dict[str, DataFrame]) -> LoadPlan:
+    """The lazy catalogue network over source tables, whether or not ingredient links have line numbers."""
+    numbered = "line_no" in tables["recipe_ingredients"].columns
+    return LoadPlan(RECIPE_LOAD if numbered else UNNUMBERED_LOAD, tables)
+
+
 def recipe_plan(spark: SparkSession, folder: str) -> LoadPlan:
     """The lazy catalogue network over the source tables of ``folder``."""
     return LoadPlan(RECIPE_LOAD, source_tables(spark, folder))

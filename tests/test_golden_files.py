@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from linkloom.catalog import RECIPE_NETWORK
+from linkloom.__main__ import main
+from linkloom.catalog import RECIPE_NETWORK, SOURCE_TABLES
 from linkloom.network import Network
 from linkloom.plans.load import EdgeSource, LoadPlan, LoadSpec, VertexSource, load_network
 from linkloom.session import new_work_dir
@@ -152,3 +153,25 @@ def test_stream_of_json_files_after_load(spark, loaded):
     assert recipes[4].title == "Flatbread"
     rejected = sorted((r.file_name, r.line_no, r.reason) for r in spark.read.parquet(f"{work}/quarantine").collect())
     assert rejected == [("001.json", 3, "malformed"), ("002.json", 2, "null_key")]
+
+
+def test_command_line_loads_and_follows_files(spark):
+    work = new_work_dir(spark, "golden-cli")
+    folder = work.removeprefix("file:")
+    os.makedirs(f"{folder}/landing")
+    # Made up for the test: doubled quotes, a line break and outer spaces within quoted values.
+    texts = FILES | {"incredient_receipe.csv": FILES["incredient_receipe.csv"] + '3,ice,"a ""big"", cold\ncube ",1,\n'}
+    texts["landing/001.json"] = '{"recipe_id": 3, "rating": 1.5}\nnot json\n'
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    options = dict(zip(SOURCE_TABLES, FILES))
+    main(["load-files", work, *[x for table, name in options.items() for x in (f"--{table.replace('_', '-')}", f"{work}/{name}")]])
+    network = Network(spark, work, "catalogue", RECIPE_NETWORK)
+    edges = {(r.src, r.dst): r.comment for r in network.edges("contains").collect()}
+    assert len(edges) == 4 and edges["recipe:3", "incredient:ice"] == 'a "big", cold\ncube '
+    assert {r.category_id: r.category for r in network.vertices("categories").collect()} == {1: "Soup, Stew", 2: "#BAKEDAY", 3: "category"}
+    for _ in range(2):  # the second run finds nothing new
+        main(["stream", f"{work}/landing", work, f"{work}/checkpoint", "--json"])
+    recipes = {r.recipe_id: (r.title, r.rating, r.date) for r in network.vertices("recipe").collect()}
+    assert recipes[3] == ("Ice water", "1.5", "2010-01-05 00:00:00") and len(recipes) == 3
