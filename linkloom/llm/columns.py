@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-"""A word: a run of characters other than ASCII white space."""
+WORD = r"\S+"
+"""A word: a run of characters other than ASCII white space, which is all that ``\\s`` means to Spark."""
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
