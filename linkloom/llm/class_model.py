@@ -5,9 +5,9 @@ follows the class before it, times the share of the word in its class.  Exchange
 clustering finds the classes: each word moves to the class that most raises the
 likelihood of the corpus, given the classes of its neighbours.
 
-The class of a word is looked up by ``GROUPS`` hash groups, so the class table has
-a fixed size however many words the corpus holds.  Word counts are exact and stay
-in a Spark table.
+Every word has a class of its own choice, kept with its count in a Spark table.  The
+most frequent words weigh on the counts of whole classes, so they move one at a time;
+all rarer words move at once, each by the classes of its own neighbours.
 """
 
 from __future__ import annotations
@@ -17,19 +17,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.words import text_slices, word_hashes
 from linkloom.session import persist
 
-GROUPS = 1 << 16
 CLASSES = 32
 EXCHANGE_PASSES = 3
 HEAD_WORDS = 1 << 16
-"""Counts of the most frequent words are sent to every task; only rarer words are joined."""
+"""So many of the most frequent words are sent to every task; only rarer words are joined."""
 END = np.uint64(0x5EED)
 """Stands for the end of a text, which counts as a word and also comes before the first one."""
+RARE = 255
+"""Takes the place of the class of a word that is still to be joined."""
 
 
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,16 +43,12 @@ def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets + np.arange(len(offsets))
 
 
-def _group(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(GROUPS)).astype(np.int64)
-
-
-def _before(classes: np.ndarray, offsets: np.ndarray, end_class: int) -> np.ndarray:
-    """The class before each word; the end's class before a first word."""
-    out = np.empty_like(classes)
-    out[1:] = classes[:-1]
-    out[offsets[:-1]] = end_class
-    return out
+def _places(head: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word stands in the sorted ``head``; -1 for words not in it."""
+    if not len(head):
+        return np.full(len(words), -1)
+    at = np.minimum(np.searchsorted(head, words), len(head) - 1)
+    return np.where(head[at] == words, at, -1)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -65,52 +63,141 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _neighbour_counts(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """For each hash group, how often each class comes before (first half) and after it."""
-    width = 2 * CLASSES
-    names = [f"c{i}" for i in range(width)]
+def _head_pairs(texts: DataFrame, head: np.ndarray) -> DataFrame:
+    """Neighbours that are both in ``head``, as packed pairs of their places."""
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GROUPS * width, np.int64)
-        end_class = int(classes[_group(END[None])[0]])
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch.column("text")):
-                words, offsets = _with_ends(part)
-                groups = _group(words)
-                own = classes[groups].astype(np.int64)
-                before = _before(own, offsets, end_class)
-                after = np.append(own[1:], end_class)
-                is_end = np.zeros(len(words), bool)
-                is_end[offsets[1:] - 1] = True
-                total += np.bincount(groups * width + before, minlength=len(total))
-                inner = ~is_end
-                total += np.bincount(groups[inner] * width + CLASSES + after[inner], minlength=len(total))
-                # The end also stands before the first word of each text.
-                firsts = own[offsets[:-1]]
-                total += np.bincount(_group(END[None])[0] * width + CLASSES + firsts, minlength=len(total))
-        table = total.reshape(GROUPS, width)
+                right = _places(head, _with_ends(part)[0])
+                left = np.roll(right, 1)  # each text follows an end
+                both = (left >= 0) & (right >= 0)
+                packed = (left[both] << 16 | right[both]).astype(np.uint32)
+                yield pa.record_batch([pa.array([packed.tobytes()], pa.binary())], names=["pairs"])
+
+    return texts.mapInArrow(pairs, "pairs binary")
+
+
+def _rare_neighbours(texts: DataFrame, head: np.ndarray) -> DataFrame:
+    """The neighbours of each word that is not in ``head``.
+
+    ``near`` holds twice the place of a neighbour in ``head``, plus one if it comes
+    after the word, and ``near_n`` how often it does.  ``rare`` lists the other neighbours.
+    """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_slices(batch.column("text")):
+                right, _ = _with_ends(part)
+                right_at = _places(head, right)
+                left, left_at = np.roll(right, 1), np.roll(right_at, 1)
+                sides = ((right, right_at, left, left_at), (left, left_at, right, right_at))
+                for after, (word, at, other, other_at) in enumerate(sides):
+                    own = at < 0
+                    in_head = other_at[own] >= 0
+                    yield pa.record_batch(
+                        [
+                            pa.array(word[own].view(np.int64)),
+                            pa.array((2 * other_at[own] + after).astype(np.int32)),
+                            pa.array(np.where(in_head, np.uint64(0), other[own]).view(np.int64)),
+                        ],
+                        names=["word", "near", "other"],
+                    )
+
+    found = texts.mapInArrow(neighbours, "word bigint, near int, other bigint").repartition("word")
+    found = found.groupBy("word", "near", "other").agg(F.count(F.lit(1)).alias("n"))
+    in_head = F.col("near") >= 0
+    return found.groupBy("word").agg(
+        F.collect_list(F.when(in_head, F.col("near"))).alias("near"),
+        F.collect_list(F.when(in_head, F.col("n"))).alias("near_n"),
+        F.collect_list(F.when(~in_head, F.struct("other", (F.col("near") + 2).alias("after"), "n"))).alias("rare"),
+    )
+
+
+def _with_met(neighbours: DataFrame, rare: DataFrame) -> DataFrame:
+    """``rare`` with the classes each word meets in its rare neighbours (``met``), and how often (``met_n``)."""
+    links = neighbours.select("word", F.explode("rare").alias("link")).select("word", "link.*")
+    classes = rare.select(F.col("word").alias("other"), "class")
+    met = links.join(classes, "other").groupBy("word", (F.col("class") + CLASSES * F.col("after")).alias("met"))
+    met = met.agg(F.sum("n").alias("n")).groupBy("word")
+    return persist(rare.join(met.agg(F.collect_list("met").alias("met"), F.collect_list("n").alias("met_n")), "word", "left"))
+
+
+def _flat(batch: pa.RecordBatch, keys: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, key and count of every element of the lists ``keys`` and ``keys_n``."""
+    lengths = pc.fill_null(pc.list_value_length(batch.column(keys)), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    return rows, *[batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in (keys, f"{keys}_n")]
+
+
+def _met_classes(batch: pa.RecordBatch, head_classes: np.ndarray) -> np.ndarray:
+    """For each rare word of a batch, how often each class comes before (first half) and after it."""
+    width = 2 * CLASSES
+    rows, near, n = _flat(batch, "near")
+    keys = head_classes[near >> 1].astype(np.int64) + CLASSES * (near & 1)
+    out = np.bincount(rows * width + keys, n, batch.num_rows * width)
+    rows, met, n = _flat(batch, "met")
+    out += np.bincount(rows * width + met, n, batch.num_rows * width)
+    return out.reshape(-1, width)
+
+
+def _neighbour_counts(head_pairs: DataFrame, rare: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """For each word of the head, how often each class comes before (first half) and after it.
+
+    ``CLASSES`` more rows at the end hold the sums over the rare words of each class.
+    """
+    width, size = 2 * CLASSES, len(classes)
+    names = [f"c{i}" for i in range(width)]
+
+    def rows(total: np.ndarray) -> pa.RecordBatch:
+        table = total.reshape(-1, width).astype(np.int64)
         seen = np.flatnonzero(table.any(axis=1))
-        columns = [pa.array(seen), *[pa.array(table[seen, i]) for i in range(width)]]
-        yield pa.record_batch(columns, names=["word_group", *names])
-
-    schema = "word_group bigint, " + ", ".join(f"{name} bigint" for name in names)
-    summed = texts.mapInArrow(counts, schema).groupBy("word_group").agg(*[F.sum(name).alias(name) for name in names])
-    rows = summed.toArrow()  # GROUPS rows at most
-    out = np.zeros((GROUPS, width), np.int64)
-    out[rows["word_group"].to_numpy()] = np.stack([rows[name].to_numpy() for name in names], axis=1) if len(rows) else 0
+        return pa.record_batch([pa.array(seen), *[pa.array(table[seen, i]) for i in range(width)]], names=["place", *names])
+
+    def among_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * width, np.int64)
+        for batch in batches:
+            for packed in batch.column("pairs"):
+                pairs = np.frombuffer(packed.as_buffer(), np.uint32).astype(np.int64)
+                left, right = pairs >> 16, pairs & 0xFFFF
+                total += np.bincount(right * width + classes[left], minlength=len(total))
+                total += np.bincount(left * width + CLASSES + classes[right], minlength=len(total))
+        yield rows(total)
+
+    def with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + CLASSES, width))
+        for batch in batches:
+            own = batch.column("class").to_numpy()
+            np.add.at(total, size + own, _met_classes(batch, classes))
+            word, near, n = _flat(batch, "near")
+            # What comes before a rare word has that word after it.
+            np.add.at(total, (near >> 1, own[word] + CLASSES * (1 - (near & 1))), n)
+        yield rows(total)
+
+    schema = "place bigint, " + ", ".join(f"{name} bigint" for name in names)
+    found = head_pairs.mapInArrow(among_head, schema).unionByName(rare.mapInArrow(with_rare, schema))
+    table = found.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()  # HEAD_WORDS + CLASSES rows at most
+    out = np.zeros((size + CLASSES, width), np.int64)
+    if len(table):
+        out[table["place"].to_numpy()] = np.stack([table[name].to_numpy() for name in names], axis=1)
     return out
 
 
-def _exchange(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Move each hash group, the most frequent first, to its best class."""
-    before, after = neighbours[:, :CLASSES].astype(float), neighbours[:, CLASSES:].astype(float)
-    sizes, classes = before.sum(axis=1), classes.copy()
+def _class_pairs(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class (column) follows each other one (row)."""
     pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs.T, classes, before)
-    total = np.bincount(classes, sizes, CLASSES)
+    np.add.at(pairs.T, np.append(classes, np.arange(CLASSES)), neighbours[:, :CLASSES])
+    return pairs
+
+
+def _exchange(neighbours: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move each word of the head, the most frequent first, to its best class; also returns the new class pairs."""
+    pairs, classes = _class_pairs(neighbours, classes), classes.copy()
+    before, after = neighbours[: len(classes), :CLASSES].astype(float), neighbours[: len(classes), CLASSES:].astype(float)
+    sizes, total = before.sum(axis=1), pairs.sum(axis=0)
     information = lambda x: x * np.log(np.maximum(x, 1))
-    for group in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
-        own, left, right, n = classes[group], before[group], after[group], sizes[group]
+    for word in np.argsort(-sizes, kind="stable"):
+        own, left, right, n = classes[word], before[word], after[word], sizes[word]
         pairs[:, own] -= left
         pairs[own] -= right
         total[own] -= n
@@ -121,18 +208,43 @@ def _exchange(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
         pairs[:, best] += left
         pairs[best] += right
         total[best] += n
-        classes[group] = best
-    return classes
+        classes[word] = best
+    return classes, pairs
+
+
+def _move_rare(rare: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """``word, n, class``: every rare word in the class that suits its neighbours best."""
+    total = pairs.sum(axis=0)
+    logs = np.log(np.maximum(pairs, 0.5))
+    gains = np.concatenate([logs, logs.T])
+    cost = np.where(total > 0, 2 * np.log(np.maximum(total, 1)), np.inf)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = _met_classes(batch, classes)
+            n = met[:, :CLASSES].sum(axis=1)
+            best = (met @ gains - np.maximum(n, 1)[:, None] * cost).argmax(axis=1)
+            columns = [batch.column("word"), pa.array(n.astype(np.int64)), pa.array(best.astype(np.int32))]
+            yield pa.record_batch(columns, names=["word", "n", "class"])
+
+    return persist(rare.mapInArrow(move, "word bigint, n bigint, class int"))
 
 
 @dataclass
 class ClassModel:
-    """Base-10 logarithms and totals of a trained model; ``counts`` is the table ``word, n``."""
+    """Base-10 logarithms and totals of a trained model.
+
+    ``words`` is the table ``word, n, class`` of all words; the ``head`` arrays repeat
+    its most frequent ones, sorted by word.
+    """
 
-    classes: np.ndarray
+    head_words: np.ndarray
+    head_counts: np.ndarray
+    head_classes: np.ndarray
+    words: DataFrame
     transitions: np.ndarray
     class_totals: np.ndarray
-    counts: DataFrame
+    unknown_class: int
     n_tokens: int
     n_words: int
 
@@ -140,23 +252,37 @@ class ClassModel:
 def train_class_model(texts: DataFrame) -> ClassModel:
     """Learn classes and counts from the column ``text`` of all rows."""
     counts = persist(_word_counts(texts))
-    # ``pmod`` of the signed hash is the unsigned remainder, as GROUPS is a power of two.
-    by_group = counts.groupBy(F.pmod("word", F.lit(GROUPS)).alias("g")).agg(F.sum("n").alias("n"), F.count("n").alias("v"))
-    groups = np.zeros((GROUPS, 2), np.int64)  # tokens and distinct words
-    for g, n, v in by_group.collect():
-        groups[g] = n, v
-    # The most frequent groups start in classes of their own, all others in the last one.
-    classes = np.full(GROUPS, CLASSES - 1, np.uint8)
-    classes[np.argsort(-groups[:, 0], kind="stable")[: CLASSES - 1]] = np.arange(CLASSES - 1)
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    table = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()  # HEAD_WORDS rows at most
+    head = table["word"].to_numpy().view(np.uint64)
+    order = np.argsort(head)
+    head, head_counts = head[order], table["n"].to_numpy()[order]
+    head_pairs, neighbours = persist(_head_pairs(texts, head)), persist(_rare_neighbours(texts, head))
+
+    # The most frequent words start in classes of their own, all others in the last one.
+    classes = np.full(len(head), CLASSES - 1, np.uint8)
+    first = np.argsort(-head_counts, kind="stable")[: CLASSES - 1]
+    classes[first] = np.arange(len(first))
+    rare = neighbours.select("word", F.lit(CLASSES - 1).alias("class"))
     for _ in range(EXCHANGE_PASSES):
-        classes = _exchange(_neighbour_counts(texts, classes), classes)
-    after = _neighbour_counts(texts, classes)[:, CLASSES:]
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs, classes, after)
+        met = neighbours.drop("rare").join(_with_met(neighbours, rare), "word")
+        classes, pairs = _exchange(_neighbour_counts(head_pairs, met, classes), classes)
+        rare = _move_rare(met, classes, pairs)
+    met = neighbours.drop("rare").join(_with_met(neighbours, rare), "word")
+    pairs = _class_pairs(_neighbour_counts(head_pairs, met, classes), classes)
+
+    distinct = np.bincount(classes, minlength=CLASSES)
+    for own, n in rare.groupBy("class").count().collect():  # CLASSES rows at most
+        distinct[own] += n
     transitions = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
-    sizes = np.stack([np.bincount(classes, groups[:, i], CLASSES) for i in range(2)])
-    class_totals = np.log10(sizes[0] + 0.5 * (sizes[1] + 1))
-    return ClassModel(classes, transitions, class_totals, counts, int(groups[:, 0].sum()), int(groups[:, 1].sum()))
+    class_totals = np.log10(pairs.sum(axis=0) + 0.5 * (distinct + 1))
+    columns = [pa.array(head.view(np.int64)), pa.array(head_counts, pa.int64()), pa.array(classes.astype(np.int32))]
+    frequent = texts.sparkSession.createDataFrame(pa.table(columns, names=["word", "n", "class"]))
+    words = persist(frequent.unionByName(rare.select("word", "n", "class")))
+    # New words are most like rare ones, so they count to the class with the most distinct words.
+    return ClassModel(
+        head, head_counts, classes, words, transitions, class_totals, int(distinct.argmax()), int(n_tokens), int(n_words)
+    )
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -168,61 +294,77 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     probability zero.  A null text is scored as an empty one: its end alone.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
-    head = model.counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS)
-    table = head.toArrow()  # HEAD_WORDS rows at most
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    head_words, head_logs = words[order], np.log10(table["n"].to_numpy()[order] + 0.5)
-    classes, transitions, class_totals = model.classes, model.transitions, model.class_totals
+    head, head_classes = model.head_words, np.append(model.head_classes, np.uint8(RARE))
+    head_logs = np.append(np.log10(model.head_counts + 0.5), 0.0)
+    transitions, class_totals, unknown = model.transitions, model.class_totals, model.unknown_class
+    base = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end_class = int(classes[_group(END[None])[0]])
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in text_slices(batch.column("text")):
                 words, offsets = _with_ends(part)
-                own = classes[_group(words)].astype(np.int64)
-                steps = transitions[_before(own, offsets, end_class), own] - class_totals[own]
-                at = np.minimum(np.searchsorted(head_words, words), max(len(head_words) - 1, 0))
-                known = head_words[at] == words if len(head_words) else np.zeros(len(words), bool)
-                logs = np.where(known, head_logs[at], 0.0) if len(head_words) else np.zeros(len(words))
-                rare = np.concatenate([[0], np.cumsum(np.add.reduceat(~known, offsets[:-1], dtype=np.int64))])
+                places = _places(head, words)  # -1 takes the last element of the arrays
+                own, rare = head_classes[places].tobytes(), places < 0
+                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, offsets[:-1], dtype=np.int64))])
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").slice(first, len(part)),
                         batch.column("text_key").slice(first, len(part)),
-                        pa.array(np.diff(offsets)),
-                        pa.array(np.add.reduceat(known, offsets[:-1], dtype=np.int64)),
-                        pa.array(np.add.reduceat(logs, offsets[:-1])),
-                        pa.array(np.add.reduceat(steps, offsets[:-1])),
-                        pa.LargeListArray.from_arrays(pa.array(rare), pa.array(words[~known].view(np.int64))).cast(
+                        pa.array([own[a:b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
+                        pa.array(np.add.reduceat(head_logs[places], offsets[:-1])),
+                        pa.LargeListArray.from_arrays(pa.array(ends), pa.array(words[rare].view(np.int64))).cast(
                             pa.list_(pa.int64())
                         ),
                     ],
-                    names=["doc_id", "text_key", "n_tokens", "known", "logs", "steps", "rare"],
+                    names=["doc_id", "text_key", "classes", "logs", "rare"],
                 )
 
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = pc.binary_length(batch.column("classes")).to_numpy().astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
+            own = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).astype(np.int64)
+            joined = batch.column("rare_classes").flatten().to_numpy(zero_copy_only=False)
+            own[own == RARE] = np.where(joined < 0, unknown, joined)
+            before = np.roll(own, 1)
+            before[starts] = own[starts + sizes - 1]  # the end of a text also comes before its first word
+            steps = np.add.reduceat(transitions[before, own] - class_totals[own], starts)
+            logs = batch.column("logs").to_numpy()
+            yield pa.record_batch(
+                [
+                    batch.column("doc_id"),
+                    pa.array(sizes),
+                    pa.array(sizes - batch.column("unknown").to_numpy()),
+                    pa.array(np.full(len(sizes), n_tokens)),
+                    pa.array(logs - sizes * base),
+                    pa.array(logs + steps),
+                    batch.column("text_key"),
+                ],
+                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "text_key"],
+            )
+
+    n_tokens = model.n_tokens
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    schema = (
-        f"doc_id {id_type}, text_key bigint, n_tokens bigint, known bigint, logs double, steps double, rare array<bigint>"
-    )
-    rows = persist(rows.mapInArrow(scores, schema))
-    # A null among the rare words marks one copy of the text, so copies can be averaged out.
-    marked = rows.filter(F.size("rare") > 0).select("text_key", F.explode(F.concat("rare", F.array(F.lit(None)))).alias("word"))
-    looked_up = marked.join(model.counts, "word", "left")
-    log = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5))
-    copies = F.count(F.when(F.col("word").isNull(), 1))
+    schema = f"doc_id {id_type}, text_key bigint, classes binary, logs double, rare array<bigint>"
+    rows = persist(rows.mapInArrow(look_up, schema))
+    # Copies of a text are looked up once.
+    texts = rows.filter(F.size("rare") > 0).groupBy("text_key").agg(F.first("rare").alias("rare"))
+    looked_up = texts.select("text_key", F.posexplode("rare").alias("k", "word")).join(model.words, "word", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("k", F.coalesce("class", F.lit(-1)).alias("class"))))
     rare = looked_up.groupBy("text_key").agg(
-        (F.sum(log) / copies).alias("rare_logs"), (F.count("n") / copies).cast("bigint").alias("rare_known")
+        F.transform(in_order, lambda one: one["class"]).alias("rare_classes"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
+        F.count(F.when(F.col("n").isNull(), 1)).alias("unknown"),
     )
-    rare = persist(rare)
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    base = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
-    return rows.join(rare, "text_key", "left").select(
+    rows = rows.drop("rare").join(persist(rare), "text_key", "left").select(
         "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.lit(base)).alias("base_score"),
-        (logs + F.col("steps")).alias("score"),
         "text_key",
+        "classes",
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
+        "rare_classes",
+        F.coalesce("unknown", F.lit(0)).alias("unknown"),
     )
+    schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, text_key bigint"
+    return rows.mapInArrow(scores, schema)
