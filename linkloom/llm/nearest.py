@@ -107,7 +107,8 @@ def top_matches(
 
     Returns ``query_id, rank, vec_id, score``.  Components are scaled to whole numbers,
     ``floor(scale * x)``, so scores are exact.  ``is_query`` is a condition on the input
-    rows.  A query does not match rows of its own id.  Rows with a null id, a null
+    rows.  A query does not match rows of its own id.  Rows equal in id and scaled
+    vector count as one.  Rows with a null id, a null
     or empty vector, or a null or non-finite component take no part, nor do
     vectors whose length differs from the most common one.
     """
@@ -118,6 +119,7 @@ def top_matches(
         F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
         is_query.alias("is_query"),
     )
+    rows = persist(rows.groupBy("id", "vector").agg(F.max("is_query").alias("is_query")))
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
@@ -126,7 +128,7 @@ def top_matches(
     pivots = np.unique(np.array([r["vector"] for r in chosen], np.float64), axis=0)
 
     blocks = persist(_packed(rows, pivots))
-    queries = persist(_packed(rows.filter("is_query").dropDuplicates(["id", "vector"]), pivots))
+    queries = persist(_packed(rows.filter("is_query"), pivots))
     queries = queries.select(
         F.col("cell").alias("home"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.xxhash64("ids").alias("block")
     )
@@ -158,5 +160,5 @@ def top_matches(
 
     sent = queries.mapInArrow(needed, "query_ids array<bigint>, queries binary, floors array<double>, cells array<int>")
     sent = sent.select("query_ids", "queries", "floors", F.explode("cells").alias("cell"))
-    found = _solved(sent.join(blocks, "cell"), pivots, k).distinct()
+    found = _solved(sent.join(blocks, "cell"), pivots, k)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
