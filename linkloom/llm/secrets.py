@@ -1,6 +1,8 @@
 """Find credentials in texts and tell them from harmless look-alikes.
 
-A pattern finds strings that could be secrets.  A random forest then removes false
+A pattern finds strings that could be secrets, by their form or by what stands before
+them: whatever is assigned to a password, secret, token or key, the password in an
+address, and the header of a private key.  A random forest then removes false
 positives.  It sees the length of a string, how its characters follow each other,
 how much of it dictionary words cover, whether it is part of a path, and the words
 next to it.  The forest learns from labelled findings: a team's own, or the made-up
@@ -15,8 +17,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9]|AKIA[A-Z]{16})[A-Za-z0-9_+/\-]{12,}+={0,2}"
+_KEY = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9]|AKIA[A-Z]{16})[A-Za-z0-9_+/\-]{12,}+={0,2}"
 """A string of 12 or more characters as keys have them, with a digit or the prefix of an access key."""
+# The shorter looks back come first, as they rule out most places at little cost.
+_ASSIGNED = (
+    r"""(?<=[\s:=>"'])(?<=[:=>]\s{0,4}["']?)"""
+    r"""(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[0-9]{0,2}["']?\s{0,4}[:=]{1,2}>?\s{0,4}["']?)"""
+    r"""(?:(?<=["'])[^"'\r\n]++(?=["'])|[^\s"']*[^\s"',;.)\]}])"""
+)
+"""The whole value given to a password, secret, token or key, up to its closing quote or white space."""
+_LOGIN = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)"
+"""The password in an address such as ``scheme://user:password@host``."""
+_PRIVATE_KEY = "-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+CANDIDATE = f"{_PRIVATE_KEY}|{_LOGIN}|{_ASSIGNED}|{_KEY}"
 CONTEXT = 48
 """Characters looked at before and after a candidate."""
 
@@ -30,6 +43,11 @@ DICTIONARY = (
 ).split()
 CREDENTIAL_WORDS = "api auth bearer credential key pass passwd password private pwd secret token".split()
 HARMLESS_WORDS = "card checksum commit digest etag hash invoice isbn md5 order phone revision sha sha1 sha256 tracking uuid".split()
+PLACEHOLDER = (
+    r"(?i)^(?:<.*|\$.*|%.*%|\{.*|\[.*|\*+|x+|\.+|(?:my|your|the|some)?[-_ ]?(?:api|access|secret|db|user)?[-_ ]?"
+    r"(?:pass|passw(?:or)?d|pwd|secret|token|key)|your[-_ ].*|changeme|example|none|null|nil|true|false|[a-z_]\w*(?:\.\w+)*[(\[].*|[a-z_]\w*\.[a-z_][\w.]*)$"
+)
+"""Stands for a value or computes it: ``<password>``, ``${TOKEN}``, ``your_key``, ``read_token()``, ``config.secret``."""
 
 FEATURES = (
     "length",
@@ -43,6 +61,11 @@ FEATURES = (
     "dictionary_share",
     "in_path",
     "assigned",
+    "login",
+    "private_key",
+    "placeholder",
+    "plain_word",
+    "symbols",
     "credential_words",
     "harmless_words",
 )
@@ -66,6 +89,11 @@ def _features(value: Column, before: Column, after: Column) -> dict[str, Column]
         "dictionary_share": 1 - F.length(F.regexp_replace(lower, "|".join(DICTIONARY), "")) / length,
         "in_path": value.rlike("/.*/") | before.rlike(r"(?:[/\\.?&#]|://\S*)$") | after.rlike(r"^(?:\.[a-z]|[/\\])"),
         "assigned": before.rlike("""[=:]\\s*["']?$"""),
+        "login": before.rlike(r"://[^\s/@]*:$") & after.startswith("@"),
+        "private_key": value.startswith("-----BEGIN"),
+        "placeholder": value.rlike(PLACEHOLDER),
+        "plain_word": value.rlike("^(?:[A-Z]?[a-z]+|[0-9.]+)$"),
+        "symbols": F.regexp_count(value, F.lit("[^A-Za-z0-9]")),
         "credential_words": F.regexp_count(before, F.lit(any_of(CREDENTIAL_WORDS))),
         "harmless_words": F.regexp_count(before, F.lit(any_of(HARMLESS_WORDS))),
     }
@@ -89,6 +117,8 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     number = F.regexp_replace(F.concat(F.xxhash64(i), F.xxhash64(i, i)).cast("string"), "-", "")
     word = lambda k: F.element_at(F.array(*[F.lit(w) for w in DICTIONARY]), (F.pmod(F.xxhash64(i, F.lit(k)), F.lit(len(DICTIONARY))) + 1).cast("int"))
     cut = lambda text, least, most: F.substring(text, F.lit(1), (F.pmod(F.xxhash64(i, F.lit(9)), F.lit(most - least + 1)) + least).cast("int"))
+    name = lambda k, size: F.translate(F.substring(F.sha2(F.concat(i.cast("string"), F.lit(f"/{k}")), 256), 1, size), "0123456789abcdef", "aeioubcdlmnrstpk")
+    one_of = lambda *texts: F.element_at(F.array(*[F.lit(t) for t in texts]), (F.pmod(F.xxhash64(i, F.lit(8)), F.lit(len(texts))) + 1).cast("int"))
     # value, words before, words after, whether the value is a secret wherever it stands, is_secret
     kinds = [
         (F.concat(F.lit("AKIA"), F.substring(F.upper(letters), 1, 16)), "id ", " for", True, 1),
@@ -105,6 +135,15 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (F.concat_ws("-", word(1), word(2), F.substring(number, 1, 4)), "see ", " for", True, 0),
         (F.concat_ws("_", word(3), F.substring(number, 1, 3), word(4), word(5)), "key = ", "", True, 0),
         (F.concat(F.lit("/"), word(1), F.lit("/"), word(2), F.lit("/"), F.substring(hexadecimal, 1, 12)), "https://www.example.com", ".html", True, 0),
+        (F.concat(F.initcap(name(1, 6)), F.substring(number, 1, 4)), "password=", "", False, 1),
+        (F.concat_ws("-", name(1, 7), name(2, 5), name(3, 7)), 'password = "', '"', False, 1),
+        (F.concat(F.initcap(name(1, 2)), one_of("@", "#", "$", "%"), name(2, 5), one_of("!", "?", "&", "*"), F.substring(number, 1, 4)), "password: ", "", False, 1),
+        (F.concat(name(1, 6), F.substring(number, 1, 2), name(2, 3)), "postgres://app:", "@db/x", False, 1),
+        (one_of("-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----", "-----BEGIN OPENSSH PRIVATE KEY-----"), "", " ", True, 1),
+        (one_of("<password>", "${DB_PASSWORD}", "your_password", "changeme", "read_token()", "config.secret", "None", "********"), 'password = "', '"', False, 0),
+        (one_of("<password>", "${DB_PASSWORD}", "password", "secret"), "postgres://user:", "@host/x", False, 0),
+        (name(1, 7), "password: ", " and", False, 0),
+        (word(1), 'key = "', '"', False, 0),
     ]
     kind = F.pmod(i, F.lit(len(kinds))).cast("int")
     prose = F.pmod(F.xxhash64(i, F.lit(7)), F.lit(2)) == 0
