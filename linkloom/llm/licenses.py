@@ -68,6 +68,11 @@ MENTIONS = "(?i)licen[cs]|copyright|permi(?:t|ssion)|redistribut|released under|
 
 _BREAK = r"(?<=[.!?])\s+|(?<=[:;])\s*\n|\n\s*\n"
 
+_COMMENT_MARKS = r"(?m)^[ \t]*(?:#+|//+!?|/\*+|\*+/?|--+|;+|%+|<!--+)(?=\s|$)|[ \t]*(?:\*/|--+>)[ \t]*$"
+_COPYRIGHT_LINE = r"(?im)^[ \t]*(?:copyright\b[^\n]*(?:\(c\)|©|\b[0-9]{4}\b)|\(c\)[ \t]|©)[^\n]*$"
+_NOTICE = "(?<!not )\\b(?:licensed|released|distributed) under .*"
+"""In a normalised sentence, the part from a known opening on."""
+
 
 def normalised(sentence: str) -> str:
     """Lower case with one space for every run of characters other than letters and digits."""
@@ -92,18 +97,26 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``licenses`` lists the SPDX identifiers of the rules that fit, sorted;
     ``sentences`` the identifiers of the known sentences in the order of the text.
     Both are empty for null texts and texts without a licence.  A sentence may run
-    over several lines or stand on a line of its own after unfinished text.
+    over several lines, in a comment too, or stand on a line of its own after
+    unfinished text.  A short notice may also end a longer sentence.
     """
     known = known_sentences()
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     text = F.col(text_column)
     none = F.array().cast("array<string>")
-    parts = F.when(text.rlike(MENTIONS), F.split(text, _BREAK))
-    # A part is looked up whole and, if it has several lines, by each line as well.
-    candidates = F.flatten(
-        F.transform(parts, lambda part: F.when(part.contains("\n"), F.concat(F.array(part), F.split(part, "\n"))).otherwise(F.array(part)))
-    )
-    found = F.filter(F.transform(candidates, lambda s: F.element_at(table, _normalised(s))), lambda name: name.isNotNull())
+    # Empty comment lines and copyright lines end a sentence.
+    plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, ""), _COPYRIGHT_LINE, "\n$0\n\n")
+    parts = F.when(text.rlike(MENTIONS), F.split(plain, _BREAK))
+    whole = lambda part: F.element_at(table, _normalised(part))
+    notice = lambda part: F.element_at(table, F.regexp_extract(_normalised(part), _NOTICE, 0))
+    either = lambda part: F.coalesce(whole(part), notice(part))
+
+    def sentences_of(part: Column) -> Column:
+        """A part is looked up whole, then by each of its lines, then from a known opening on."""
+        lines = F.array_compact(F.transform(F.split(part, "\n"), either))
+        return F.when(whole(part).isNotNull(), F.array(whole(part))).when(F.size(lines) > 0, lines).otherwise(F.array(notice(part)))
+
+    found = F.array_compact(F.flatten(F.transform(parts, sentences_of)))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
 
     def fits(sentences: tuple[str, ...]) -> Column:
