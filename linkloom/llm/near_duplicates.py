@@ -109,7 +109,7 @@ def near_duplicates(
 
     Returns one row per input row: ``doc_id, n_shingles, component_id, kept,
     text_key``.  ``component_id`` is the smallest id in the row's group and
-    ``kept`` marks the row that has it.  ``text_key`` is ``xxhash64`` of the text.
+    ``kept`` marks the row that has it; of several, the one with the smallest ``text_key``.  ``text_key`` is ``xxhash64`` of the text.
 
     A text of fewer than ``words`` words is one shingle.  A null or empty text
     has no shingles and forms a group alone.  Rows with equal texts are linked
@@ -161,12 +161,13 @@ def near_duplicates(
     rows = rows.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
         "id", "n_shingles", F.coalesce("component", "node").alias("component"), "text_key"
     )
-    lowest = persist(rows.filter("component is not null").groupBy("component").agg(F.min("id").alias("component_id")))
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", F.col("text_key").alias("key"))
+    lowest = persist(rows.filter("component is not null").groupBy("component").agg(F.min(place).alias("first")))
     return rows.join(lowest, "component", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
-        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        (F.col("component").isNull() | F.col("id").eqNullSafe(F.col("component_id"))).alias("kept"),
+        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (F.col("component").isNull() | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.key")))).alias("kept"),
         "text_key",
     )
 
