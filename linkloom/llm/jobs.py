@@ -13,6 +13,8 @@ from linkloom.llm.mixing import mix_sources
 from linkloom.llm.near_duplicates import near_duplicates
 from linkloom.llm.nearest import top_matches
 from linkloom.llm.quality import score_quality, train_quality
+from linkloom.llm.quality_rules import apply_quality_rules
+from linkloom.llm.ranked_search import search_documents
 from linkloom.llm.secrets import example_findings, scan_secrets, train_secret_forest
 from linkloom.llm.token_counts import count_tokens
 
@@ -85,3 +87,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every string in the documents that could be a credential, judged."""
     forest = train_secret_forest(example_findings(spark))
     return scan_secrets(_table(spark, folder, "documents"), forest).drop("text_key")
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source."""
+    return apply_quality_rules(_table(spark, folder, "documents"))
