@@ -1,13 +1,13 @@
 """Score texts with a class-based bigram model.
 
-Words belong to classes.  The chance of a word is the chance that its class
-follows the class before it, times the share of the word in its class.  Exchange
-clustering finds the classes: each word moves to the class that most raises the
-likelihood of the corpus, given the classes of its neighbours.
-
-Every word has a class of its own choice, kept with its count in a Spark table.  The
-most frequent words weigh on the counts of whole classes, so they move one at a time;
-all rarer words move at once, each by the classes of its own neighbours.
+Words belong to classes.  The chance of a word is the chance that its class follows the
+word before it, times the share of the word in its class.  Exchange clustering finds the
+classes: in each pass every word moves to the class under which its neighbours are most
+likely, given the counts of the pass before.  All words move at once and by the same rule.
+
+Neighbours are known by a short key, the first bits of their hash.  A key has the class of
+its most frequent word.  So the classes of all neighbours fit into one array of fixed size,
+however many words the texts have, while every word keeps a count and a class of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +25,20 @@ from linkloom.session import persist
 
 CLASSES = 32
 EXCHANGE_PASSES = 3
+KEY_BITS = 20
+"""Neighbours are told apart by so many bits."""
 HEAD_WORDS = 1 << 16
-"""So many of the most frequent words are sent to every task; only rarer words are joined."""
+"""So many of the most frequent words are counted in arrays, all others in groups; the results are the same."""
+CHUNK_WORDS = 512
+"""The counts of so many of them are added up together."""
+GROUP_ROWS = 1 << 21
+"""The occurrences of rarer words are kept in groups of about this many."""
+SCORED_WORDS = 1 << 20
+"""Likewise for looking up words while scoring."""
 END = np.uint64(0x5EED)
 """Stands for the end of a text, which counts as a word and also comes before the first one."""
-RARE = 255
-"""Takes the place of the class of a word that is still to be joined."""
+
+_SHIFT = np.uint64(64 - KEY_BITS)
 
 
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +50,20 @@ def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets + np.arange(len(offsets))
 
 
-def _places(head: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Where each word stands in the sorted ``head``; -1 for words not in it."""
-    if not len(head):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(head, words), len(head) - 1)
-    return np.where(head[at] == words, at, -1)
+class _Words:
+    """Where words stand in a sorted list; hashes are even, so their first bits lead close to the place."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = np.append(words, np.uint64((1 << 64) - 1))
+        self.starts = np.searchsorted(words, np.arange(1 << KEY_BITS, dtype=np.uint64) << _SHIFT)
+        self.steps = int(np.diff(np.append(self.starts, len(words))).max(initial=0))
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """-1 for words that are not in the list."""
+        at = self.starts[words >> _SHIFT]
+        for _ in range(self.steps):
+            at += self.words[at] < words
+        return np.where((self.words[at] == words) & (at < len(self.words) - 1), at, -1)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -57,191 +72,169 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.unique(_with_ends(part)[0], return_counts=True) for _, part in text_slices(batch.column("text"))]
-            for words, n in parts:
+            if parts:
+                words, where = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+                n = np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
                 yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     return texts.mapInArrow(counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _head_pairs(texts: DataFrame, head: np.ndarray) -> DataFrame:
-    """Neighbours that are both in ``head``, as packed pairs of their places."""
+def _encoded(texts: DataFrame, head: np.ndarray) -> DataFrame:
+    """The texts as packed codes, and the neighbours of every word that is not in ``head``.
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A code is the place of a word in ``head``, or its key after all those places.
+    Rows hold either ``codes``, or a ``word`` and the codes ``before`` and ``after`` it.
+    """
+    known, size = _Words(head), len(head)
+    schema = pa.schema([("codes", pa.binary()), ("word", pa.int64()), ("before", pa.int32()), ("after", pa.int32())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_slices(batch.column("text")):
-                right = _places(head, _with_ends(part)[0])
-                left = np.roll(right, 1)  # each text follows an end
-                both = (left >= 0) & (right >= 0)
-                packed = (left[both] << 16 | right[both]).astype(np.uint32)
-                yield pa.record_batch([pa.array([packed.tobytes()], pa.binary())], names=["pairs"])
+                words, _ = _with_ends(part)
+                places = known.places(words)
+                rare = np.flatnonzero(places < 0)
+                codes = np.where(places < 0, size + (words >> _SHIFT).astype(np.int64), places).astype(np.int32)
+                before, after = codes[rare - 1], codes[(rare + 1) % len(codes)]  # each text follows an end
+                nothing = pa.nulls(len(rare), pa.binary())
+                yield pa.record_batch([nothing, pa.array(words[rare].view(np.int64)), pa.array(before), pa.array(after)], schema=schema)
+                packed = [pa.array([codes.tobytes()], pa.binary()), *[pa.nulls(1, schema.field(i).type) for i in (1, 2, 3)]]
+                yield pa.record_batch(packed, schema=schema)
 
-    return texts.mapInArrow(pairs, "pairs binary")
+    return texts.mapInArrow(encode, "codes binary, word bigint, before int, after int")
 
 
-def _rare_neighbours(texts: DataFrame, head: np.ndarray) -> DataFrame:
-    """The neighbours of each word that is not in ``head``.
+def _grouped(rare: DataFrame, groups: int) -> DataFrame:
+    """The neighbours of rarer words in packed groups: sorted ``words``, where each one ``starts``, ``before`` and ``after``.
 
-    ``near`` holds twice the place of a neighbour in ``head``, plus one if it comes
-    after the word, and ``near_n`` how often it does.  ``rare`` lists the other neighbours.
+    Words of one key share a group.
     """
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in text_slices(batch.column("text")):
-                right, _ = _with_ends(part)
-                right_at = _places(head, right)
-                left, left_at = np.roll(right, 1), np.roll(right_at, 1)
-                sides = ((right, right_at, left, left_at), (left, left_at, right, right_at))
-                for after, (word, at, other, other_at) in enumerate(sides):
-                    own = at < 0
-                    in_head = other_at[own] >= 0
-                    yield pa.record_batch(
-                        [
-                            pa.array(word[own].view(np.int64)),
-                            pa.array((2 * other_at[own] + after).astype(np.int32)),
-                            pa.array(np.where(in_head, np.uint64(0), other[own]).view(np.int64)),
-                        ],
-                        names=["word", "near", "other"],
-                    )
-
-    found = texts.mapInArrow(neighbours, "word bigint, near int, other bigint").repartition("word")
-    found = found.groupBy("word", "near", "other").agg(F.count(F.lit(1)).alias("n"))
-    in_head = F.col("near") >= 0
-    return found.groupBy("word").agg(
-        F.collect_list(F.when(in_head, F.col("near"))).alias("near"),
-        F.collect_list(F.when(in_head, F.col("n"))).alias("near_n"),
-        F.collect_list(F.when(~in_head, F.struct("other", (F.col("near") + 2).alias("after"), "n"))).alias("rare"),
-    )
+    def pack(table: pa.Table) -> pa.Table:
+        words = table["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words, kind="stable")
+        own, starts = np.unique(words[order], return_index=True)
+        arrays = [own, starts, *[table[side].to_numpy()[order] for side in ("before", "after")]]
+        return pa.table([pa.array([x.tobytes()], pa.binary()) for x in arrays], names=["words", "starts", "before", "after"])
 
+    key = F.shiftrightunsigned("word", 64 - KEY_BITS)
+    group = F.shiftright(key * groups, KEY_BITS).cast("int").alias("group")
+    packed = rare.select(group, "word", "before", "after").groupBy("group")
+    return packed.applyInArrow(pack, "words binary, starts binary, before binary, after binary")
 
-def _with_met(neighbours: DataFrame, rare: DataFrame) -> DataFrame:
-    """``rare`` with the classes each word meets in its rare neighbours (``met``), and how often (``met_n``)."""
-    links = neighbours.select("word", F.explode("rare").alias("link")).select("word", "link.*")
-    classes = rare.select(F.col("word").alias("other"), "class")
-    met = links.join(classes, "other").groupBy("word", (F.col("class") + CLASSES * F.col("after")).alias("met"))
-    met = met.agg(F.sum("n").alias("n")).groupBy("word")
-    return persist(rare.join(met.agg(F.collect_list("met").alias("met"), F.collect_list("n").alias("met_n")), "word", "left"))
 
+def _class_pairs(codes: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each class (column) follows each other one (row).  ``classes`` gives the class of every code."""
 
-def _flat(batch: pa.RecordBatch, keys: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, key and count of every element of the lists ``keys`` and ``keys_n``."""
-    lengths = pc.fill_null(pc.list_value_length(batch.column(keys)), 0).to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    return rows, *[batch.column(name).flatten().to_numpy(zero_copy_only=False) for name in (keys, f"{keys}_n")]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for packed in batch.column("codes"):
+                own = classes[np.frombuffer(packed.as_buffer(), np.int32)].astype(np.int64)
+                total += np.bincount(np.roll(own, 1) * CLASSES + own, minlength=len(total))
+        yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["pair", "n"])
 
+    found = codes.mapInArrow(count, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = np.zeros(CLASSES * CLASSES)
+    for pair, n in found.collect():  # one row for each pair of classes
+        pairs[pair] = n
+    return pairs.reshape(CLASSES, CLASSES)
 
-def _met_classes(batch: pa.RecordBatch, head_classes: np.ndarray) -> np.ndarray:
-    """For each rare word of a batch, how often each class comes before (first half) and after it."""
-    width = 2 * CLASSES
-    rows, near, n = _flat(batch, "near")
-    keys = head_classes[near >> 1].astype(np.int64) + CLASSES * (near & 1)
-    out = np.bincount(rows * width + keys, n, batch.num_rows * width)
-    rows, met, n = _flat(batch, "met")
-    out += np.bincount(rows * width + met, n, batch.num_rows * width)
-    return out.reshape(-1, width)
 
+def _fit(pairs: np.ndarray) -> np.ndarray:
+    """How much each class before (first half) or after a word speaks for each class of the word."""
+    before = np.log((pairs + 0.5) / (pairs.sum(axis=0) + 0.5 * CLASSES))
+    after = np.log((pairs.T + 0.5) / (pairs.sum(axis=1) + 0.5 * CLASSES))
+    return np.concatenate([before, after])
 
-def _neighbour_counts(head_pairs: DataFrame, rare: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """For each word of the head, how often each class comes before (first half) and after it.
 
-    ``CLASSES`` more rows at the end hold the sums over the rare words of each class.
-    """
-    width, size = 2 * CLASSES, len(classes)
-    names = [f"c{i}" for i in range(width)]
+def _best(met: np.ndarray, fit: np.ndarray) -> np.ndarray:
+    """The class that suits each word best, from how often it meets each class before and after it."""
+    return np.round(met @ fit, 6).argmax(axis=1).astype(np.int32)
 
-    def rows(total: np.ndarray) -> pa.RecordBatch:
-        table = total.reshape(-1, width).astype(np.int64)
-        seen = np.flatnonzero(table.any(axis=1))
-        return pa.record_batch([pa.array(seen), *[pa.array(table[seen, i]) for i in range(width)]], names=["place", *names])
 
-    def among_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * width, np.int64)
-        for batch in batches:
-            for packed in batch.column("pairs"):
-                pairs = np.frombuffer(packed.as_buffer(), np.uint32).astype(np.int64)
-                left, right = pairs >> 16, pairs & 0xFFFF
-                total += np.bincount(right * width + classes[left], minlength=len(total))
-                total += np.bincount(left * width + CLASSES + classes[right], minlength=len(total))
-        yield rows(total)
-
-    def with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + CLASSES, width))
+def _frequent_classes(codes: DataFrame, classes: np.ndarray, fit: np.ndarray, size: int) -> np.ndarray:
+    """The best class of each of the ``size`` words of the head."""
+    chunks = -(-size // CHUNK_WORDS)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, chunks * CHUNK_WORDS * CLASSES), np.int64)
         for batch in batches:
-            own = batch.column("class").to_numpy()
-            np.add.at(total, size + own, _met_classes(batch, classes))
-            word, near, n = _flat(batch, "near")
-            # What comes before a rare word has that word after it.
-            np.add.at(total, (near >> 1, own[word] + CLASSES * (1 - (near & 1))), n)
-        yield rows(total)
-
-    schema = "place bigint, " + ", ".join(f"{name} bigint" for name in names)
-    found = head_pairs.mapInArrow(among_head, schema).unionByName(rare.mapInArrow(with_rare, schema))
-    table = found.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()  # HEAD_WORDS + CLASSES rows at most
-    out = np.zeros((size + CLASSES, width), np.int64)
-    if len(table):
-        out[table["place"].to_numpy()] = np.stack([table[name].to_numpy() for name in names], axis=1)
-    return out
-
-
-def _class_pairs(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class (column) follows each other one (row)."""
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs.T, np.append(classes, np.arange(CLASSES)), neighbours[:, :CLASSES])
-    return pairs
-
-
-def _exchange(neighbours: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move each word of the head, the most frequent first, to its best class; also returns the new class pairs."""
-    pairs, classes = _class_pairs(neighbours, classes), classes.copy()
-    before, after = neighbours[: len(classes), :CLASSES].astype(float), neighbours[: len(classes), CLASSES:].astype(float)
-    sizes, total = before.sum(axis=1), pairs.sum(axis=0)
-    information = lambda x: x * np.log(np.maximum(x, 1))
-    for word in np.argsort(-sizes, kind="stable"):
-        own, left, right, n = classes[word], before[word], after[word], sizes[word]
-        pairs[:, own] -= left
-        pairs[own] -= right
-        total[own] -= n
-        gain = (information(pairs + left[:, None]) - information(pairs)).sum(axis=0)
-        gain += (information(pairs + right) - information(pairs)).sum(axis=1)
-        gain -= 2 * (information(total + n) - information(total))
-        best = int(gain.argmax())
-        pairs[:, best] += left
-        pairs[best] += right
-        total[best] += n
-        classes[word] = best
-    return classes, pairs
-
-
-def _move_rare(rare: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """``word, n, class``: every rare word in the class that suits its neighbours best."""
-    total = pairs.sum(axis=0)
-    logs = np.log(np.maximum(pairs, 0.5))
-    gains = np.concatenate([logs, logs.T])
-    cost = np.where(total > 0, 2 * np.log(np.maximum(total, 1)), np.inf)
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in batch.column("codes"):
+                words = np.frombuffer(packed.as_buffer(), np.int32)
+                own, met = words < size, classes[words]
+                for side, other in enumerate((np.roll(met, 1), np.roll(met, -1))):
+                    total[side] += np.bincount(words[own].astype(np.int64) * CLASSES + other[own], minlength=total.shape[1])
+        counts = np.moveaxis(total.reshape(2, chunks, CHUNK_WORDS, CLASSES), 0, 2)
+        packed = [part.tobytes() for part in np.ascontiguousarray(counts)]
+        yield pa.record_batch([pa.array(range(chunks), pa.int32()), pa.array(packed, pa.binary())], names=["chunk", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in table["counts"])
+        return pa.table({"chunk": table["chunk"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    # Added up in two steps, so no task meets the counts of all others.
+    found = codes.mapInArrow(neighbours, "chunk int, counts binary")
+    found = found.withColumn("part", F.shiftright(F.spark_partition_id(), 9))
+    found = found.groupBy("chunk", "part").applyInArrow(add, "chunk int, counts binary")
+    found = found.groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met = _met_classes(batch, classes)
-            n = met[:, :CLASSES].sum(axis=1)
-            best = (met @ gains - np.maximum(n, 1)[:, None] * cost).argmax(axis=1)
-            columns = [batch.column("word"), pa.array(n.astype(np.int64)), pa.array(best.astype(np.int32))]
-            yield pa.record_batch(columns, names=["word", "n", "class"])
+            best = [_best(np.frombuffer(c.as_buffer(), np.int64).reshape(-1, 2 * CLASSES).astype(float), fit) for c in batch.column("counts")]
+            yield pa.record_batch([batch.column("chunk"), pa.array([b.tobytes() for b in best], pa.binary())], names=["chunk", "best"])
+
+    table = found.mapInArrow(choose, "chunk int, best binary").toArrow()  # HEAD_WORDS classes at most
+    best = np.zeros((chunks, CHUNK_WORDS), np.int32)
+    for chunk, packed in zip(table["chunk"].to_pylist(), table["best"].to_pylist()):
+        best[chunk] = np.frombuffer(packed, np.int32)
+    return best.ravel()[:size]
 
-    return persist(rare.mapInArrow(move, "word bigint, n bigint, class int"))
+
+def _rarer_classes(groups: DataFrame, classes: np.ndarray, fit: np.ndarray, top_only: bool) -> DataFrame:
+    """``word, n, class`` of the words outside the head; of all, or only of the most frequent one of each key."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, starts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["starts"], np.int64)
+                sides = [classes[np.frombuffer(row[side], np.int32)] for side in ("before", "after")]
+                n = np.diff(np.append(starts, len(sides[0])))
+                for i in range(0, len(words), 1 << 15):
+                    own = slice(i, i + (1 << 15))
+                    at = slice(starts[i], starts[i] + n[own].sum())
+                    place = np.repeat(np.arange(len(n[own])), n[own]) * 2 * CLASSES
+                    met = sum(np.bincount(place + k * CLASSES + side[at], minlength=len(n[own]) * 2 * CLASSES) for k, side in enumerate(sides))
+                    yield _word_rows(words[own], n[own], _best(met.reshape(-1, 2 * CLASSES).astype(float), fit), top_only)
+
+    return groups.mapInArrow(choose, "word bigint, n bigint, class int")
+
+
+def _word_rows(words: np.ndarray, n: np.ndarray, classes: np.ndarray, top_only: bool) -> pa.RecordBatch:
+    if top_only:
+        order = np.lexsort((words, n, words >> _SHIFT))
+        order = order[np.append(np.diff(words[order] >> _SHIFT) > 0, np.full(min(len(words), 1), True))]
+        words, n, classes = words[order], n[order], classes[order]
+    return pa.record_batch([pa.array(words.view(np.int64)), pa.array(n), pa.array(classes)], names=["word", "n", "class"])
+
+
+def _key_classes(*tables: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The class of every key: that of its most frequent word."""
+    words, n, classes = (np.concatenate([table[name].to_numpy() for table in tables]) for name in ("word", "n", "class"))
+    words = words.view(np.uint64)
+    order = np.lexsort((words, n))
+    found = np.full(1 << KEY_BITS, CLASSES - 1, np.uint8)
+    found[words[order] >> _SHIFT] = classes[order]  # the last one stays
+    return found
 
 
 @dataclass
 class ClassModel:
-    """Base-10 logarithms and totals of a trained model.
+    """``words`` is the table ``word, n, class`` of all training words; the arrays are base-10 logarithms and totals."""
 
-    ``words`` is the table ``word, n, class`` of all words; the ``head`` arrays repeat
-    its most frequent ones, sorted by word.
-    """
-
-    head_words: np.ndarray
-    head_counts: np.ndarray
-    head_classes: np.ndarray
     words: DataFrame
+    key_classes: np.ndarray
     transitions: np.ndarray
     class_totals: np.ndarray
     unknown_class: int
@@ -251,120 +244,94 @@ class ClassModel:
 
 def train_class_model(texts: DataFrame) -> ClassModel:
     """Learn classes and counts from the column ``text`` of all rows."""
+    spark = texts.sparkSession
     counts = persist(_word_counts(texts))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     table = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()  # HEAD_WORDS rows at most
-    head = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(head)
-    head, head_counts = head[order], table["n"].to_numpy()[order]
-    head_pairs, neighbours = persist(_head_pairs(texts, head)), persist(_rare_neighbours(texts, head))
+    head, by_count = np.sort(table["word"].to_numpy().view(np.uint64)), table["word"].to_numpy().view(np.uint64)
+    head_counts = table["n"].to_numpy()[np.argsort(by_count)]
+    encoded = persist(_encoded(texts, head))
+    codes = encoded.filter("codes is not null").select("codes")
+    groups = persist(_grouped(encoded.filter("word is not null"), int(n_tokens - head_counts.sum()) // GROUP_ROWS + 1))
 
     # The most frequent words start in classes of their own, all others in the last one.
-    classes = np.full(len(head), CLASSES - 1, np.uint8)
-    first = np.argsort(-head_counts, kind="stable")[: CLASSES - 1]
-    classes[first] = np.arange(len(first))
-    rare = neighbours.select("word", F.lit(CLASSES - 1).alias("class"))
+    own = np.full(len(head), CLASSES - 1, np.int32)
+    own[np.searchsorted(head, by_count[: CLASSES - 1])] = np.arange(len(by_count[: CLASSES - 1]))
+    keys = _key_classes(_word_rows(head, head_counts, own, True))
     for _ in range(EXCHANGE_PASSES):
-        met = neighbours.drop("rare").join(_with_met(neighbours, rare), "word")
-        classes, pairs = _exchange(_neighbour_counts(head_pairs, met, classes), classes)
-        rare = _move_rare(met, classes, pairs)
-    met = neighbours.drop("rare").join(_with_met(neighbours, rare), "word")
-    pairs = _class_pairs(_neighbour_counts(head_pairs, met, classes), classes)
-
-    distinct = np.bincount(classes, minlength=CLASSES)
-    for own, n in rare.groupBy("class").count().collect():  # CLASSES rows at most
-        distinct[own] += n
+        classes = np.concatenate([keys[head >> _SHIFT], keys])
+        fit = _fit(_class_pairs(codes, classes))
+        frequent = _word_rows(head, head_counts, _frequent_classes(codes, classes, fit, len(head)), False)
+        keys = _key_classes(frequent, _rarer_classes(groups, classes, fit, True).toArrow())  # a few rows for each key at most
+    words = persist(spark.createDataFrame(pa.Table.from_batches([frequent])).unionByName(_rarer_classes(groups, classes, fit, False)))
+    pairs = _class_pairs(codes, np.concatenate([keys[head >> _SHIFT], keys]))
+
+    distinct, totals = np.zeros(CLASSES), np.zeros(CLASSES)
+    for own, n, total in words.groupBy("class").agg(F.count("n"), F.sum("n")).collect():  # CLASSES rows at most
+        distinct[own], totals[own] = n, total
     transitions = np.log10((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
-    class_totals = np.log10(pairs.sum(axis=0) + 0.5 * (distinct + 1))
-    columns = [pa.array(head.view(np.int64)), pa.array(head_counts, pa.int64()), pa.array(classes.astype(np.int32))]
-    frequent = texts.sparkSession.createDataFrame(pa.table(columns, names=["word", "n", "class"]))
-    words = persist(frequent.unionByName(rare.select("word", "n", "class")))
     # New words are most like rare ones, so they count to the class with the most distinct words.
     return ClassModel(
-        head, head_counts, classes, words, transitions, class_totals, int(distinct.argmax()), int(n_tokens), int(n_words)
+        words, keys, transitions, np.log10(totals + 0.5 * (distinct + 1)), int(distinct.argmax()), int(n_tokens), int(n_words)
     )
 
 
 def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probabilities of every row's whole text, its end included.
 
-    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score,
-    text_key``.  ``base_score`` uses word frequencies alone.  Half a count is added
-    to every word, and to one unknown word in each class, so no text has
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, one row for
+    each row of ``docs``.  ``base_score`` uses word frequencies alone.  Half a count is
+    added to every word, and to one unknown word in each class, so no text has
     probability zero.  A null text is scored as an empty one: its end alone.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
-    head, head_classes = model.head_words, np.append(model.head_classes, np.uint8(RARE))
-    head_logs = np.append(np.log10(model.head_counts + 0.5), 0.0)
-    transitions, class_totals, unknown = model.transitions, model.class_totals, model.unknown_class
-    base = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
+    table = model.words.orderBy(F.desc("n"), "word").limit(SCORED_WORDS).toArrow()  # SCORED_WORDS rows at most
+    order = np.argsort(table["word"].to_numpy().view(np.uint64))
+    known = _Words(table["word"].to_numpy().view(np.uint64)[order])
+    logs = np.append(np.log10(table["n"].to_numpy()[order] + 0.5), 0.0).astype(np.float64)
+    classes = np.append(table["class"].to_numpy()[order], 0).astype(np.uint8)
+    follows, key_classes = model.transitions - model.class_totals, model.key_classes
+    names = ["row", "doc_id", "n_tokens", "logs", "steps", "word", "before"]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with sums for each text, and one for each word that is still to be joined."""
         for batch in batches:
+            ids = batch.column("doc_id")
             for first, part in text_slices(batch.column("text")):
                 words, offsets = _with_ends(part)
-                places = _places(head, words)  # -1 takes the last element of the arrays
-                own, rare = head_classes[places].tobytes(), places < 0
-                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, offsets[:-1], dtype=np.int64))])
-                yield pa.record_batch(
-                    [
-                        batch.column("doc_id").slice(first, len(part)),
-                        batch.column("text_key").slice(first, len(part)),
-                        pa.array([own[a:b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
-                        pa.array(np.add.reduceat(head_logs[places], offsets[:-1])),
-                        pa.LargeListArray.from_arrays(pa.array(ends), pa.array(words[rare].view(np.int64))).cast(
-                            pa.list_(pa.int64())
-                        ),
-                    ],
-                    names=["doc_id", "text_key", "classes", "logs", "rare"],
-                )
-
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            sizes = pc.binary_length(batch.column("classes")).to_numpy().astype(np.int64)
-            starts = np.cumsum(sizes) - sizes
-            own = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).astype(np.int64)
-            joined = batch.column("rare_classes").flatten().to_numpy(zero_copy_only=False)
-            own[own == RARE] = np.where(joined < 0, unknown, joined)
-            before = np.roll(own, 1)
-            before[starts] = own[starts + sizes - 1]  # the end of a text also comes before its first word
-            steps = np.add.reduceat(transitions[before, own] - class_totals[own], starts)
-            logs = batch.column("logs").to_numpy()
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes),
-                    pa.array(sizes - batch.column("unknown").to_numpy()),
-                    pa.array(np.full(len(sizes), n_tokens)),
-                    pa.array(logs - sizes * base),
-                    pa.array(logs + steps),
-                    batch.column("text_key"),
-                ],
-                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "text_key"],
-            )
-
-    n_tokens = model.n_tokens
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
-    schema = f"doc_id {id_type}, text_key bigint, classes binary, logs double, rare array<bigint>"
+                places = known.places(words)  # -1 takes the last element of the arrays
+                before = np.roll(key_classes[words >> _SHIFT], 1)  # each text follows an end
+                found = places >= 0
+                steps = np.where(found, follows[before, classes[places]], 0.0)
+                rows, sizes = batch.column("row").slice(first, len(part)), np.diff(offsets)
+                sums = [pa.array(np.add.reduceat(x, offsets[:-1])) for x in (logs[places], steps)]
+                empty = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int32())]
+                yield pa.record_batch([rows, ids.slice(first, len(part)), pa.array(sizes), *sums, *empty], names=names)
+                rare = np.flatnonzero(~found)
+                empty = [pa.nulls(len(rare), kind) for kind in (ids.type, pa.int64(), pa.float64(), pa.float64())]
+                own = rows.to_numpy()[np.repeat(np.arange(len(part)), sizes)[rare]]
+                missing = [pa.array(words[rare].view(np.int64)), pa.array(before[rare].astype(np.int32))]
+                yield pa.record_batch([pa.array(own), *empty, *missing], names=names)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    schema = f"row bigint, doc_id {id_type}, n_tokens bigint, logs double, steps double, word bigint, before int"
     rows = persist(rows.mapInArrow(look_up, schema))
-    # Copies of a text are looked up once.
-    texts = rows.filter(F.size("rare") > 0).groupBy("text_key").agg(F.first("rare").alias("rare"))
-    looked_up = texts.select("text_key", F.posexplode("rare").alias("k", "word")).join(model.words, "word", "left")
-    in_order = F.array_sort(F.collect_list(F.struct("k", F.coalesce("class", F.lit(-1)).alias("class"))))
-    rare = looked_up.groupBy("text_key").agg(
-        F.transform(in_order, lambda one: one["class"]).alias("rare_classes"),
+    joined = rows.filter("word is not null").select("row", "word", "before").join(model.words, "word", "left")
+    steps = F.array(*[F.lit(float(x)) for x in follows.ravel()])
+    step = F.element_at(steps, F.col("before") * CLASSES + F.coalesce("class", F.lit(model.unknown_class)) + 1)
+    rare = joined.groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
+        F.sum(step).alias("rare_steps"),
         F.count(F.when(F.col("n").isNull(), 1)).alias("unknown"),
     )
-    rows = rows.drop("rare").join(persist(rare), "text_key", "left").select(
+    nothing = F.lit(0.0)
+    logs_sum = F.col("logs") + F.coalesce("rare_logs", nothing)
+    base = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
+    return rows.filter("word is null").drop("word", "before").join(rare, "row", "left").select(
         "doc_id",
-        "text_key",
-        "classes",
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
-        "rare_classes",
-        F.coalesce("unknown", F.lit(0)).alias("unknown"),
+        "n_tokens",
+        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        (logs_sum - F.col("n_tokens") * base).alias("base_score"),
+        (logs_sum + F.col("steps") + F.coalesce("rare_steps", nothing)).alias("score"),
     )
-    schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, text_key bigint"
-    return rows.mapInArrow(scores, schema)
