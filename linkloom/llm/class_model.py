@@ -31,7 +31,7 @@ HEAD_WORDS = 1 << 16
 """So many of the most frequent words are counted in arrays, all others in groups; the results are the same."""
 CHUNK_WORDS = 512
 """The counts of so many of them are added up together."""
-GROUP_ROWS = 1 << 21
+GROUP_ROWS = 1 << 19
 """The occurrences of rarer words are kept in groups of about this many."""
 SCORED_WORDS = 1 << 20
 """Likewise for looking up words while scoring."""
