@@ -7,6 +7,8 @@ markers and writing small JSON documents.
 
 from __future__ import annotations
 
+import time
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -44,13 +46,18 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
-def create(spark: SparkSession, path: str) -> bool:
-    """Make an empty file that must not exist yet; false if another writer made it first."""
+def age_seconds(spark: SparkSession, path: str) -> float:
+    """How long ago a file was written."""
     fs, p = _path(spark, path)
-    if fs.exists(p):
+    return time.time() - fs.getFileStatus(p).getModificationTime() / 1000
+
+
+def create(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Make a file that must not exist yet; false if another writer made it first."""
+    if exists(spark, path):
         return False
     try:
-        fs.create(p, False).close()
+        write_text(spark, path, text)
     except Py4JJavaError as error:
         if "FileAlreadyExists" in str(error.java_exception):
             return False

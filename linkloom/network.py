@@ -7,30 +7,28 @@ Layout under ``<root>/<name>``::
     edges/<label>/batch=<n>/...
 
 Every upsert writes its (already merged) rows to a new ``batch=<n>``
-directory, so a write never touches a path that a plan reads.  A writer
-reserves ``n`` by making the file ``_reserved/<n>``, which must not exist yet, so
-two writers never share a number, whatever process they run in.  Readers take only batches whose ``_SUCCESS``
-marker exists: an unfinished batch is invisible.  Across batches the merge
-rule is the same as within one: per key and property, the non-null value of
-the latest batch wins, and a null never erases a value.
-
-A write is proportional to its batch, but a read of several batches merges
-the whole label with one shuffle.  :meth:`Network.compact` writes the merged
-state as a new *base* batch; reads then start at the newest base.  A base
-records which batches it covers.  A batch committed while the base was being
-written is not covered: readers merge it as newer than the base.
-
-Labels are written by one writer at a time (a lock per label), so vertex
-and edge labels can be loaded from several threads at once.
+directory, so a write never touches a path that a plan reads.  Readers take
+only batches whose ``_SUCCESS`` marker exists: an unfinished batch is invisible.
+Across batches the merge rule is the same as within one: per key and property, the
+non-null value of the latest batch wins, and a null never erases a value.
+
+A *base* is a batch that holds the whole label and replaces all batches before it.
+:meth:`Network.compact` writes the merged state as a base, so later reads merge less;
+:meth:`Network.replace` writes a new state.  Readers see the old state or the new one.
+
+One writer at a time holds a label, whatever process it runs in.  It takes the next
+number by making the file ``_turns/<n>``, and its turn ends when its batch is committed.
+A writer that fails gives its turn up.  After a crash the turn is given up by the same
+owner when it starts again (a stream does), or by the next writer once
+``turn_seconds`` have passed.  A batch whose turn was given up is never read, and a writer
+that finds its turn gone raises.
 """
 
 from __future__ import annotations
 
-import json
-import threading
-from collections import defaultdict
+import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom import fs
@@ -38,15 +36,7 @@ from linkloom.functions.ids import vertex_id
 from linkloom.operators.merge import latest_non_null
 from linkloom.schema import NetworkSchema
 
-_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
-_LOCKS_GUARD = threading.Lock()
-
-BASES = "_bases"
-
-
-def _label_lock(path: str) -> threading.Lock:
-    with _LOCKS_GUARD:
-        return _LOCKS[path]
+TURNS, GIVEN_UP, BASES = "_turns", "_given_up", "_bases"
 
 
 class Network:
@@ -55,7 +45,8 @@ class Network:
     Re-opening with the same schema is a no-op; a different schema raises.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: NetworkSchema):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: NetworkSchema, turn_seconds: float = 24 * 3600):
+        self.turn_seconds = turn_seconds
         self.spark = spark
         self.name = name
         self.schema = schema
@@ -83,32 +74,20 @@ class Network:
                     continue
         return sorted(out)
 
-    def _covered(self, kind: str, label: str, batch: int) -> list[int] | None:
-        """The batches that a base replaces; null for a batch that is no base."""
-        marker = f"{self.label_path(kind, label)}/{BASES}/{batch}"
-        return json.loads(fs.read_text(self.spark, marker)) if fs.exists(self.spark, marker) else None
-
-    def _age(self, kind: str, label: str, batches: list[int]) -> Column:
-        """What orders the batches: their number, but for a base that of the newest batch it covers."""
-        age = F.col("batch")
-        for batch in batches:
-            covered = self._covered(kind, label, batch)
-            if covered is not None:
-                return F.when(age == batch, F.lit(max(covered, default=-1))).otherwise(age)
-        return age
+    def _marked(self, kind: str, label: str, mark: str) -> set[int]:
+        names = fs.list_files(self.spark, f"{self.label_path(kind, label)}/{mark}")
+        return {int(name) for name in names if name.isdigit()}
 
     def committed_batches(self, kind: str, label: str) -> list[int]:
-        """Batches readers see: the newest committed base and all committed ones that it does not cover."""
-        base = self.label_path(kind, label)
-        seen, covered = [], None
+        """Batches readers see: the newest committed base and all committed ones after it."""
+        bases, given_up = self._marked(kind, label, BASES), self._marked(kind, label, GIVEN_UP)
+        seen = []
         for n in reversed(self._batch_numbers(kind, label)):
-            if (covered and n in covered) or not fs.exists(self.spark, f"{base}/batch={n}/_SUCCESS"):
+            if n in given_up or not self.batch_committed(kind, label, n):
                 continue
-            own = self._covered(kind, label, n)
-            if own is not None and covered is not None:
-                continue  # an older base, which the newer one was made from
-            covered = set(own) if own is not None else covered
             seen.append(n)
+            if n in bases:
+                break
         return sorted(seen)
 
     # ----------------------------------------------------------------- reads
@@ -128,7 +107,7 @@ class Network:
         else:
             keys, props = ["src", "dst"], list(self.schema.edge(label).properties)
         if props:
-            merged = rows.groupBy(*keys).agg(*[latest_non_null(p, self._age(kind, label, batches)) for p in props])
+            merged = rows.groupBy(*keys).agg(*[latest_non_null(p, F.col("batch")) for p in props])
         else:
             merged = rows.select(*keys).distinct()
         if kind == "vertices":
@@ -157,7 +136,7 @@ class Network:
             empty = self.spark.createDataFrame([], struct)
             return empty.withColumn("batch", F.lit(None).cast("int"))
         rows = self.spark.read.option("basePath", base).parquet(*[f"{base}/batch={n}" for n in batches])
-        upto = Window.partitionBy(*keys).orderBy(self._age(kind, label, batches)).rowsBetween(Window.unboundedPreceding, 0)
+        upto = Window.partitionBy(*keys).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
         versions = rows.select(*keys, "batch", *[F.last(p, ignorenulls=True).over(upto).alias(p) for p in props])
         if kind == "vertices":
             versions = versions.withColumns({"id": vertex_id(label, F.col(keys[0])), "label": F.lit(label)})
@@ -177,44 +156,65 @@ class Network:
         return _union([self._read("edges", e.name) for e in self.schema.edges])
 
     # ---------------------------------------------------------------- writes
-    def _write(self, kind: str, label: str, rows: DataFrame, covered: list[int] | None = None, batch: int | None = None) -> int:
+    def take_turn(self, kind: str, label: str, owner: str = "") -> int:
+        """Wait until no other writer holds the label, then hold it; returns the number of the batch to write.
+
+        An ``owner`` who comes back after a crash gives up the turn it held.
+        """
+        path = self.label_path(kind, label)
+        while True:
+            taken = self._marked(kind, label, TURNS)
+            last = max([*taken, *self._batch_numbers(kind, label)], default=-1)
+            if last in taken and not self._over(kind, label, last):
+                turn = f"{path}/{TURNS}/{last}"
+                if not (owner and fs.read_text(self.spark, turn) == owner) and fs.age_seconds(self.spark, turn) < self.turn_seconds:
+                    time.sleep(0.2)
+                    continue
+                self.give_up(kind, label, last)
+            if fs.create(self.spark, f"{path}/{TURNS}/{last + 1}", owner):
+                return last + 1
+
+    def _over(self, kind: str, label: str, batch: int) -> bool:
+        return self.batch_committed(kind, label, batch) or batch in self._marked(kind, label, GIVEN_UP)
+
+    def give_up(self, kind: str, label: str, batch: int) -> None:
+        """End a turn without its batch, which no reader will see."""
+        fs.create(self.spark, f"{self.label_path(kind, label)}/{GIVEN_UP}/{batch}")
+
+    def _write(self, kind: str, label: str, rows: DataFrame, batch: int, base: bool = False) -> int:
         struct = self.schema.vertex_struct(label) if kind == "vertices" else self.schema.edge_struct(label)
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
         path = self.label_path(kind, label)
-        with _label_lock(path):
-            n = batch if batch is not None else self.reserve_batch(kind, label)
-            target = f"{path}/batch={n}"
-            if covered is not None:
-                # Written first, so a committed base is never taken for an ordinary batch.
-                fs.write_text(self.spark, f"{path}/{BASES}/{n}", json.dumps(covered), overwrite=True)
-            rows.write.mode("overwrite").parquet(target)
-        return n
-
-    def reserve_batch(self, kind: str, label: str) -> int:
-        """A batch number that no other writer has or will get."""
-        reserved = f"{self.label_path(kind, label)}/_reserved"
-        taken = [int(name) for name in fs.list_files(self.spark, reserved) if name.isdigit()]
-        n = max([*taken, *self._batch_numbers(kind, label)], default=-1) + 1
-        while not fs.create(self.spark, f"{reserved}/{n}"):
-            n += 1
-        return n
+        try:
+            if base:  # marked first, so a committed base is never taken for an ordinary batch
+                fs.create(self.spark, f"{path}/{BASES}/{batch}")
+            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields])
+            rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+        except BaseException:
+            self.give_up(kind, label, batch)
+            raise
+        if batch in self._marked(kind, label, GIVEN_UP):
+            raise RuntimeError(f"batch {batch} of {label} took longer than its turn and was not stored")
+        return batch
 
     def upsert_vertices(self, label: str, rows: DataFrame, batch: int | None = None) -> int:
         """Store merged vertex rows (``id, label, key, properties``) as a new batch."""
-        return self._write("vertices", label, rows, batch=batch)
+        return self._write("vertices", label, rows, self.take_turn("vertices", label) if batch is None else batch)
 
     def upsert_edges(self, label: str, rows: DataFrame, batch: int | None = None) -> int:
         """Store merged edge rows (``src, dst, label, properties``) as a new batch."""
-        return self._write("edges", label, rows, batch=batch)
+        return self._write("edges", label, rows, self.take_turn("edges", label) if batch is None else batch)
 
     def batch_committed(self, kind: str, label: str, batch: int) -> bool:
         return fs.exists(self.spark, f"{self.label_path(kind, label)}/batch={batch}/_SUCCESS")
 
     def compact(self, kind: str, label: str) -> int:
-        """Write the merged state of a label as a new base batch."""
-        # Listed first: a batch that is committed during the read may be merged twice, but never lost.
-        covered = self.committed_batches(kind, label)
-        return self._write(kind, label, self._read(kind, label, covered), covered=covered)
+        """Write the merged state of a label as a new base."""
+        batch = self.take_turn(kind, label)
+        return self._write(kind, label, self._read(kind, label), batch, base=True)
+
+    def replace(self, kind: str, label: str, rows: DataFrame) -> int:
+        """Make ``rows`` the whole state of a label; what they lack is gone."""
+        return self._write(kind, label, rows, self.take_turn(kind, label), base=True)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -1,6 +1,8 @@
 """The batch store, the load and its report, on small tables built here."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,19 +161,57 @@ def _category_rows(spark, *rows):
     return spark.createDataFrame([(f"categories:{k}", "categories", k, name) for k, name in rows], "id string, label string, category_id bigint, category string")
 
 
-def test_a_batch_committed_during_compaction_is_kept(spark):
+def _names(store):
+    return {r.category_id: r.category for r in store.vertices("categories").collect()}
+
+
+def test_three_compactions_keep_what_came_before_and_between(spark):
     store = Network(spark, new_work_dir(spark, "store"), "n", RECIPE_NETWORK)
-    store.upsert_vertices("categories", _category_rows(spark, (1, "old"), (2, "same")))
-    covered = store.committed_batches("vertices", "categories")
-    state = store._read("vertices", "categories", covered)
-    store.upsert_vertices("categories", _category_rows(spark, (1, "new")))
-    store._write("vertices", "categories", state, covered=covered)
-    assert {r.category_id: r.category for r in store.vertices("categories").collect()} == {1: "new", 2: "same"}
+    for turn in range(3):
+        store.upsert_vertices("categories", _category_rows(spark, (turn, f"first {turn}"), (9, f"turn {turn}")))
+        store.upsert_vertices("categories", _category_rows(spark, (turn, f"then {turn}"), (8, None)))
+        before = _names(store)
+        base = store.compact("vertices", "categories")
+        assert store.committed_batches("vertices", "categories") == [base]
+        assert _names(store) == before
+    assert before == {0: "then 0", 1: "then 1", 2: "then 2", 8: None, 9: "turn 2"}
 
 
-def test_a_reserved_batch_number_is_not_given_twice(spark):
+def test_a_compaction_waits_for_the_writer_before_it(spark):
     root = new_work_dir(spark, "store")
-    stream, backfill = (Network(spark, root, "n", RECIPE_NETWORK) for _ in range(2))
-    reserved = stream.reserve_batch("vertices", "categories")
-    assert backfill.upsert_vertices("categories", _category_rows(spark, (1, "backfill"))) != reserved
-    assert not stream.batch_committed("vertices", "categories", reserved)
+    slow, other = (Network(spark, root, "n", RECIPE_NETWORK) for _ in range(2))
+    other.upsert_vertices("categories", _category_rows(spark, (1, "old")))
+    turn = slow.take_turn("vertices", "categories")
+    with ThreadPoolExecutor() as pool:
+        compaction = pool.submit(other.compact, "vertices", "categories")
+        time.sleep(1)
+        assert not compaction.done()
+        slow.upsert_vertices("categories", _category_rows(spark, (1, "new")), batch=turn)
+        assert compaction.result(60) > turn
+    assert _names(other) == {1: "new"}
+
+
+def test_turns_end_after_a_failure_or_a_crash(spark):
+    root = new_work_dir(spark, "store")
+    store = Network(spark, root, "n", RECIPE_NETWORK)
+    store.upsert_vertices("categories", _category_rows(spark, (1, "a")))
+    with pytest.raises(Exception):  # these rows lack the columns of the label
+        store.upsert_vertices("categories", spark.range(1))
+    assert store.upsert_vertices("categories", _category_rows(spark, (2, "b"))) == 2
+    crashed = store.take_turn("vertices", "categories", owner="stream")
+    again = store.take_turn("vertices", "categories", owner="stream")  # the owner starts again
+    impatient = Network(spark, root, "n", RECIPE_NETWORK, turn_seconds=0)
+    impatient.upsert_vertices("categories", _category_rows(spark, (3, "c")))
+    for late in (crashed, again):
+        with pytest.raises(RuntimeError, match="longer than its turn"):
+            store.upsert_vertices("categories", _category_rows(spark, (1, "late")), batch=late)
+    assert _names(store) == {1: "a", 2: "b", 3: "c"}
+
+
+def test_replace_leaves_nothing_of_the_old_state(spark):
+    store = Network(spark, new_work_dir(spark, "store"), "n", RECIPE_NETWORK)
+    store.upsert_vertices("categories", _category_rows(spark, (1, "a"), (2, "b")))
+    old = store.vertices("categories")
+    store.replace("vertices", "categories", _category_rows(spark, (2, None), (3, "c")))
+    assert _names(store) == {2: None, 3: "c"}
+    assert {r.category_id for r in old.collect()} == {1, 2}  # a reader that began before sees the old state
