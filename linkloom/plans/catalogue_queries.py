@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.catalog import recipe_plan
-from linkloom.plans import algorithms, analytics
+from linkloom.catalog import RECIPE_NETWORK, recipe_plan
+from linkloom.network import Network
+from linkloom.plans import algorithms, analytics, ingredients
+from linkloom.session import new_work_dir
 from linkloom.sources.tables import read_table
 
 
@@ -114,3 +116,17 @@ def ingredient_distance(spark: SparkSession, folder: str, source: str = "kosher
 
 def category_affinity_propagation(spark: SparkSession, folder: str) -> DataFrame:
     return algorithms.category_affinity_propagation(recipe_plan(spark, folder))
+
+
+def ingredient_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredients.ingredient_amounts(recipe_plan(spark, folder))
+
+
+def ingredient_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredients.ingredient_rules(recipe_plan(spark, folder))
+
+
+def ingredient_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    """The recipe links of a new store in which spelling variants of an ingredient are one vertex."""
+    network = Network(spark, new_work_dir(spark, "consolidated"), "catalogue", RECIPE_NETWORK)
+    return ingredients.consolidate_ingredients(recipe_plan(spark, folder), network)
