@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.catalog import RECIPE_NETWORK, recipe_plan
 from linkloom.network import Network
-from linkloom.plans import algorithms, analytics, ingredients
+from linkloom.plans import algorithms, analytics, ingredients, related
 from linkloom.session import new_work_dir
 from linkloom.sources.tables import read_table
 
@@ -130,3 +130,7 @@ def ingredient_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     """The recipe links of a new store in which spelling variants of an ingredient are one vertex."""
     network = Network(spark, new_work_dir(spark, "consolidated"), "catalogue", RECIPE_NETWORK)
     return ingredients.consolidate_ingredients(recipe_plan(spark, folder), network)
+
+
+def related_recipes(spark: SparkSession, folder: str) -> DataFrame:
+    return related.related_recipes(recipe_plan(spark, folder))
