@@ -75,9 +75,9 @@ def train_profiles(docs: DataFrame, text_column: str = "text", language_column:
 
 
 def page_text(html: Column) -> Column:
-    """The visible text of a page: no comments, scripts, styles or tags."""
-    hidden = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
-    return F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "), "<[^>]*+>|&[a-zA-Z0-9#]{1,8};", " ")
+    """The visible text of a page: no comments, scripts, styles or tags.  One that is never closed runs to the end."""
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+    return F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "), r"<[a-zA-Z/!?][^>]*+(?:>|\z)|&[a-zA-Z0-9#]{1,8};", " ")
 
 
 def _shares(pages: DataFrame, by: str) -> DataFrame:
@@ -112,6 +112,9 @@ def identify_languages(
             parts = [np.zeros((0, len(profiles.languages)))]
             for _, part in text_slices(batch.column("text")):
                 grams, ends = _trigrams(part)
+                if len(part) == 1:  # counted first, as the text may be very long
+                    parts.append((profiles.logs @ np.bincount(grams, minlength=GRAMS) / 3)[None])
+                    continue
                 # Each byte lies in three trigrams, so their logarithms count a third.
                 sums = np.cumsum(np.pad(profiles.logs[:, grams].astype(np.float64), ((0, 0), (1, 0))), axis=1) / 3
                 parts.append((sums[:, ends[1:]] - sums[:, ends[:-1]]).T)

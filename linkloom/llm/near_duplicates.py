@@ -135,15 +135,10 @@ def near_duplicates(
     texts = persist(texts.select("text_key", "text").dropDuplicates(["text_key"]).join(nodes, "text_key"))
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        """Confirmed links of candidate pairs ``src, dst``: by their signatures first, then by their full sets."""
-        one = texts.select(F.col("node").alias("src"), F.col("text").alias("one"), F.col("signature").alias("sig_one"))
-        other = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"), F.col("signature").alias("sig_other"))
-        signed = pairs.join(one.drop("one"), "src").join(other.drop("other"), "dst")
-        agreeing = F.size(F.filter(F.zip_with("sig_one", "sig_other", lambda a, b: a == b), lambda same: same))
-        # Four standard deviations below the similarity asked for.
-        share = percent / 100
-        likely = signed.filter(agreeing >= coordinates * share - 4 * (coordinates * share * (1 - share)) ** 0.5)
-        both = likely.select("src", "dst").join(one.drop("sig_one"), "src").join(other.drop("sig_other"), "dst")
+        """The candidate pairs ``src, dst`` whose full sets reach the similarity."""
+        one = texts.select(F.col("node").alias("src"), F.col("text").alias("one"))
+        other = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"))
+        both = pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other")
         return persist(_linked(both, words, percent))
 
     links, labels, total = None, None, 0
@@ -191,10 +186,10 @@ def _hub_pairs(members: DataFrame, attempt: int, percent: int) -> DataFrame:
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Likely links ``src, dst`` that connect what is still apart in each bucket.
+    """Links ``src, dst`` that connect what is still apart in each bucket.
 
     The members of a bucket are dealt into blocks, and every two blocks meet in one
-    group.  Shingles are cut to 32 bits here, as the links are confirmed later.
+    group.
     """
 
     def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,13 +197,13 @@ def _remaining_links(members: DataFrame, texts: DataFrame, words: int, percent:
             sets = []
             for _, part in text_slices(batch.column("text")):
                 shingles, ends = shingle_hashes(*word_hashes(part), words)
-                sets += [np.unique(shingles[a:b].astype(np.uint32)).tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                sets += [np.unique(shingles[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
             yield pa.record_batch([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     def connect(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_pylist()
         _, own = np.unique(np.array([c.hex() for c in group["component"].to_pylist()]), return_inverse=True)
-        sets = [np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()]
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         starts = np.cumsum(sizes) - sizes
         distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
