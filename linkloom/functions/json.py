@@ -5,7 +5,7 @@ Rules, applied per field of the schema:
 * a field that is absent, JSON null, or of a JSON type that does not fit its
   column is null (a quoted number in an integer column, a string in a
   double column, ``5.0`` for an integer key);
-* a JSON number given for a text column yields its JSON text;
+* a JSON number given for a text column yields its JSON text as written (``1.50``, ``1e3``);
 * timestamps are ISO-8601 text read as UTC, and a number is no timestamp;
 * unknown fields are ignored.
 
@@ -25,16 +25,24 @@ from pyspark.sql import types as T
 _TEXT_COMPATIBLE = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+_NUMBER = r'(?s)\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+"""What stands before a number since the last one, strings skipped whole, and the number."""
+
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(body: Column) -> Column:
     """True when the text is a JSON object (``{}`` included), else false."""
-    # Text after the object goes unnoticed unless the body has to fit inside other JSON.
-    member = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o string", _STRICT)["o"]
-    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
-    whole = member.isNotNull() & (F.size(element) == 1)
-    return F.coalesce(F.json_object_keys(body).isNotNull() & whole, F.lit(False))
+    # Text after the object goes unnoticed unless more JSON, which no body can foresee, has to follow it.
+    mark = F.xxhash64(body).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT)
+    whole = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == mark)
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
+
+
+def _numbers_quoted(body: Column) -> Column:
+    """The body with every number turned into a string of the same characters."""
+    return F.regexp_replace(body, _NUMBER, '$1"$2"')
 
 
 def parse_json_record(body: Column, schema: T.StructType) -> Column:
@@ -48,6 +56,8 @@ def parse_json_record(body: Column, schema: T.StructType) -> Column:
     if not kinds:
         return parsed
     variant = F.try_parse_json(body)
+    texts = T.StructType([f for f in schema.fields if isinstance(f.dataType, T.StringType)])
+    as_written = F.from_json(_numbers_quoted(body), texts, _STRICT)  # else 1.50 would become 1.5
     fields = []
     for f in schema.fields:
         value = parsed[f.name]
@@ -55,6 +65,8 @@ def parse_json_record(body: Column, schema: T.StructType) -> Column:
             kind = F.schema_of_variant(F.try_variant_get(variant, f"$['{f.name}']", "variant"))
             # When the variant parse gives up (duplicate keys), keep from_json's value.
             ok = variant.isNull() | kind.rlike(kinds[f.name])
+            if isinstance(f.dataType, T.StringType):
+                value = F.when(value.isNotNull(), as_written[f.name])
             value = F.when(ok, value)
         fields.append(value.alias(f.name))
     return F.when(parsed.isNotNull(), F.struct(*fields))
