@@ -127,7 +127,10 @@ def near_duplicates(
         *[F.xxhash64(F.lit(b), F.slice("signature", b * band_width + 1, band_width)) for b in range(bands)]
     )
     members = nodes.select("node", "n", F.explode(band_keys).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("bucket")
+    # Similar texts share many buckets.  Of buckets with the same members, one is enough.
+    same_members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)]
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), *same_members).filter("size > 1")
+    crowded = crowded.groupBy("size", "members_1", "members_2").agg(F.min("bucket").alias("bucket")).select("bucket")
     open_members = persist(members.join(crowded, "bucket", "left_semi").withColumn("component", F.col("node")))
     texts = docs.withColumn("text_key", F.xxhash64("text")).join(
         nodes.join(open_members, "node", "left_semi").select("text_key"), "text_key", "left_semi"
