@@ -22,7 +22,7 @@ _KEY = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*+[0-9]|AKIA[A-Z]{16})[A-Za-z0-9_+
 # The shorter looks back come first, as they rule out most places at little cost.
 _ASSIGNED = (
     r"""(?<=[\s:=>"'])(?<=[:=>]\s{0,4}["']?)"""
-    r"""(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[0-9]{0,2}["']?\s{0,4}[:=]{1,2}>?\s{0,4}["']?)"""
+    r"""(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:(?<![a-z])|api|access|secret|private)key|(?-i:Key))[0-9]{0,2}["']?\s{0,4}[:=]{1,2}>?\s{0,4}["']?)"""
     r"""(?:(?<=["'])[^"'\r\n]++(?=["'])|[^\s"']*[^\s"',;.)\]}])"""
 )
 """The whole value given to a password, secret, token or key, up to its closing quote or white space."""
