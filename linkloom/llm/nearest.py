@@ -1,14 +1,16 @@
 """Exact top-k search by inner product over Voronoi cells.
 
 Pivots divide the space into cells.  Vectors and queries go to the cell of their
-nearest pivot and travel as packed matrices.  A query first meets a few vectors of
-its own cell, which gives a score its k-th best match must reach.  A cell's radius
-then bounds the best score any of its vectors can have, so queries are copied only
-to the cells that can still improve their result, and solved there.
+nearest pivot, of which there are more the more vectors there are, and travel as packed
+matrices.  A query first meets a few vectors of its own cell, which gives a score its k-th
+best match must reach.  A cell consists of rings around its pivot.  The radius of a ring
+bounds the best score any of its vectors can have, so queries are copied only to the
+rings that can still improve their result, and solved there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,45 +20,77 @@ from pyspark.sql import functions as F
 
 from linkloom.session import persist
 
-PIVOTS = 32
+FEWEST_PIVOTS = 8
 BLOCK_ROWS = 2048
 """At most so many vectors are packed into one matrix."""
+COMPARED = 1 << 22
+"""So many distances or bounds are worked out at once."""
 
-_BLOCK = "cell int, ids array<bigint>, vectors binary, radius double"
+_BLOCK = "cell int, ring int, ids array<bigint>, vectors binary, radius double"
+
+
+def pivot_count(rows: int) -> int:
+    """Grows with the root of the rows, so that cells gain in number and in size."""
+    return FEWEST_PIVOTS + math.isqrt(rows) // 4
+
+
+def _parts(rows: int, width: int) -> Iterator[slice]:
+    """Rows of a matrix ``width`` wide, in parts of about ``COMPARED`` values."""
+    step = max(COMPARED // max(width, 1), 1)
+    return (slice(i, i + step) for i in range(0, rows, step))
 
 
 def _matrix(packed: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(packed, np.float64).reshape(rows, -1)
 
 
-def _packed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Blocks of vectors of one cell: cell, ids, the matrix and its largest distance from the pivot."""
+def _in_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Vectors with the cell of their nearest pivot and the distance from it."""
+    squares = (pivots * pivots).sum(axis=1)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column("vector").flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
+            cells = np.concatenate([(squares - 2 * (x[part] @ pivots.T)).argmin(axis=1) for part in _parts(len(x), len(pivots))])
+            distance = np.linalg.norm(x - pivots[cells], axis=1)
+            columns = [*batch.columns, pa.array(cells.astype(np.int32)), pa.array(distance)]
+            yield pa.record_batch(columns, names=[*batch.schema.names, "cell", "distance"])
+
+    rows = vectors.select("id", "vector", "is_query")
+    return rows.mapInArrow(assign, "id bigint, vector array<bigint>, is_query boolean, cell int, distance double")
+
+
+def _packed(placed: DataFrame) -> DataFrame:
+    """Blocks of vectors of one cell at similar distances: cell, ring, ids, the matrix and its largest distance from the pivot."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch.column("id").to_numpy()
+            ids, cells, distance = (batch.column(name).to_numpy() for name in ("id", "cell", "distance"))
             x = batch.column("vector").flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-            squares = (x * x).sum(axis=1)[:, None] - 2 * (x @ pivots.T) + (pivots * pivots).sum(axis=1)
-            cells = squares.argmin(axis=1)
-            distance = np.sqrt(np.maximum(squares[np.arange(len(ids)), cells], 0))
-            # Vectors of similar distance share a block, which keeps the inner blocks' radius small.
-            order = np.lexsort((distance, cells))
-            for own in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+            rings = np.ceil(2 * np.log2(distance + 1)).astype(np.int32)
+            changes = np.flatnonzero(np.diff(cells) | np.diff(rings)) + 1
+            for own in np.split(np.arange(len(ids)), changes):
                 for i in range(0, len(own), BLOCK_ROWS):
                     rows = own[i : i + BLOCK_ROWS]
                     yield pa.record_batch(
                         [
-                            pa.array([int(cells[rows[0]])], pa.int32()),
+                            pa.array(cells[rows[:1]]),
+                            pa.array(rings[rows[:1]]),
                             pa.array([ids[rows]], pa.list_(pa.int64())),
                             pa.array([x[rows].tobytes()], pa.binary()),
                             pa.array([float(distance[rows].max())]),
                         ],
-                        names=["cell", "ids", "vectors", "radius"],
+                        names=["cell", "ring", "ids", "vectors", "radius"],
                     )
 
-    return vectors.select("id", "vector").mapInArrow(pack, _BLOCK)
+    # Dealt by ranges, so a crowded cell is shared by several tasks.
+    order = ["cell", "distance", "id"]
+    dealt = placed.select("id", "vector", "cell", "distance").repartitionByRange(*order).sortWithinPartitions(*order)
+    return dealt.mapInArrow(pack, _BLOCK)
 
 
 def _solved(pairs: DataFrame, pivots: np.ndarray, k: int) -> DataFrame:
@@ -124,11 +158,12 @@ def top_matches(
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     rows = rows.filter(F.size("vector") == lengths[0]["length"])
-    chosen = rows.orderBy(F.xxhash64("id"), "vector").limit(PIVOTS).collect()
+    chosen = rows.orderBy(F.xxhash64("id"), "vector").limit(pivot_count(rows.count())).collect()
     pivots = np.unique(np.array([r["vector"] for r in chosen], np.float64), axis=0)
 
-    blocks = persist(_packed(rows, pivots))
-    queries = persist(_packed(rows.filter("is_query"), pivots))
+    placed = persist(_in_cells(rows, pivots))
+    blocks = persist(_packed(placed))
+    queries = persist(_packed(placed.filter("is_query")))
     queries = queries.select(
         F.col("cell").alias("home"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.xxhash64("ids").alias("block")
     )
@@ -143,22 +178,27 @@ def top_matches(
     known = known.groupBy("block").agg(F.transform(in_order, lambda s: s["floor"]).alias("floors"))
     queries = persist(queries.join(known, "block"))
 
-    radii = blocks.groupBy("cell").agg(F.max("radius").alias("reach")).collect()  # PIVOTS rows at most
+    # A few rings for each pivot.
+    rings = blocks.groupBy("cell", "ring").agg(F.max("radius").alias("reach")).orderBy("cell", "ring").collect()
+    centres = np.array([r["cell"] for r in rings], np.int64)
+    reach = np.array([r["reach"] for r in rings]) * (1 + 1e-9)
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cells that can still improve some query of a block."""
+        """Rings that can still improve some query of a block."""
         for batch in batches:
-            cells = []
+            useful = []
             for row in batch.to_pylist():
-                q = _matrix(row["queries"], len(row["query_ids"]))
-                norms, floor = np.linalg.norm(q, axis=1), np.array(row["floors"])
-                cells.append([c for c, r in radii if (q @ pivots[c] + norms * r * (1 + 1e-9) + 1e-6 >= floor).any()])
+                q, floor = _matrix(row["queries"], len(row["query_ids"])), np.array(row["floors"])
+                norms, able = np.linalg.norm(q, axis=1), np.zeros(len(rings), bool)
+                for part in _parts(len(q), len(rings)):
+                    best = (q[part] @ pivots.T)[:, centres] + norms[part, None] * reach + 1e-6
+                    able |= (best >= floor[part, None]).any(axis=0)
+                useful.append([{"cell": rings[i]["cell"], "ring": rings[i]["ring"]} for i in np.flatnonzero(able)])
             names = ["query_ids", "queries", "floors"]
-            yield pa.record_batch(
-                [*[batch.column(n) for n in names], pa.array(cells, pa.list_(pa.int32()))], names=[*names, "cells"]
-            )
+            places = pa.array(useful, pa.list_(pa.struct([("cell", pa.int32()), ("ring", pa.int32())])))
+            yield pa.record_batch([*[batch.column(n) for n in names], places], names=[*names, "places"])
 
-    sent = queries.mapInArrow(needed, "query_ids array<bigint>, queries binary, floors array<double>, cells array<int>")
-    sent = sent.select("query_ids", "queries", "floors", F.explode("cells").alias("cell"))
-    found = _solved(sent.join(blocks, "cell"), pivots, k)
+    kept = "query_ids array<bigint>, queries binary, floors array<double>, places array<struct<cell: int, ring: int>>"
+    sent = queries.mapInArrow(needed, kept).select("query_ids", "queries", "floors", F.inline("places"))
+    found = _solved(sent.join(blocks, ["cell", "ring"]), pivots, k)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")

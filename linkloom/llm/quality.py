@@ -21,6 +21,21 @@ from linkloom.llm.words import text_bytes, text_slices
 KERNEL, STRIDE, BLOCK = 8, 4, 256
 """Bytes seen by a filter, bytes between its places, and half a chunk."""
 SLICE_BYTES = 1 << 17
+SCORED_BLOCKS = 512
+"""The filters respond to so many blocks at once."""
+LONGEST_SAMPLE = 1 << 17
+"""Longer texts, in characters, are scored but not learnt from."""
+
+
+def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a slice of texts, each in whole blocks with zeros after it, and the number of blocks of each."""
+    data, ends = text_bytes(texts)
+    blocks = (np.diff(ends) + KERNEL) // BLOCK + 1
+    first = np.concatenate([[0], np.cumsum(blocks)]) * BLOCK
+    laid = np.zeros(first[-1] + KERNEL, np.uint8)
+    for place, begin, end in zip(first, ends, ends[1:]):
+        laid[place : place + end - begin] = data[begin:end]
+    return laid, blocks
 
 
 class ByteNetwork:
@@ -36,20 +51,17 @@ class ByteNetwork:
             "out_offset": np.zeros(1, np.float32),
         }
 
-    def _forward(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """All layers for a slice of texts.  Every text is laid out in whole blocks, with zeros after it."""
-        w, (data, ends) = self.weights, text_bytes(texts)
-        lengths = np.diff(ends)
-        blocks = (lengths + KERNEL) // BLOCK + 1
-        first = np.concatenate([[0], np.cumsum(blocks)])
-        laid = np.zeros(first[-1] * BLOCK + KERNEL, np.uint8)
-        laid[np.arange(len(data)) + np.repeat(first[:-1] * BLOCK - ends[:-1], lengths)] = data
-        places = first[-1] * BLOCK // STRIDE
-        response = np.zeros((places, w["filters"].shape[2]), np.float32)
+    def _respond(self, laid: np.ndarray) -> np.ndarray:
+        """Every filter's response at every place of whole blocks, which are followed by ``KERNEL`` more bytes."""
+        filters, places = self.weights["filters"], (len(laid) - KERNEL) // STRIDE
+        response = np.zeros((places, filters.shape[2]), np.float32)
         for k in range(KERNEL):
-            response += w["filters"][k][laid[k : k + places * STRIDE : STRIDE]]
-        response = response.reshape(first[-1], BLOCK // STRIDE, -1)
-        peak = response.max(axis=1)
+            response += filters[k][laid[k : k + places * STRIDE : STRIDE]]
+        return response.reshape(-1, BLOCK // STRIDE, filters.shape[2])
+
+    def _judge(self, peak: np.ndarray, blocks: np.ndarray) -> dict[str, np.ndarray]:
+        """The layers above the filters, from the strongest responses in each block and the number of blocks of each text."""
+        w, first = self.weights, np.concatenate([[0], np.cumsum(blocks)])
         # A chunk is a block and the next one of the same text; a text of one block is one chunk.
         chunks = np.maximum(blocks - 1, 1)
         start = np.concatenate([[0], np.cumsum(chunks)])
@@ -61,10 +73,24 @@ class ByteNetwork:
         mean = np.add.reduceat(judged, start[:-1]) / chunks[:, None]
         features = np.concatenate([most, mean], axis=1)
         logit = features @ w["out"] + w["out_offset"]
-        return locals()
+        return {
+            "chunks": chunks, "left": left, "right": right, "pooled": pooled,
+            "judged": judged, "most": most, "features": features, "logit": logit,
+        }
+
+    def _forward(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """All layers for a slice of texts, kept for the gradients."""
+        laid, blocks = _laid_out(texts)
+        response = self._respond(laid)
+        peak = response.max(axis=1)
+        return {"laid": laid, "response": response, "peak": peak, **self._judge(peak, blocks)}
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        return self._forward(texts)["logit"].astype(np.float64)
+        """One number for each text.  Only a few blocks at a time meet the filters, so a long text takes little memory."""
+        laid, blocks = _laid_out(texts)
+        step, last = SCORED_BLOCKS * BLOCK, len(laid) - KERNEL
+        peaks = [self._respond(laid[i : min(i + step, last) + KERNEL]).max(axis=1) for i in range(0, last, step)]
+        return self._judge(np.concatenate(peaks), blocks)["logit"].astype(np.float64)
 
     def _gradients(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         w, f = self.weights, self._forward(texts)
@@ -122,7 +148,8 @@ def train_quality(
 
     ``labels`` has the id and ``quality`` (0 or 1; null rows are ignored).
     ``learn_from`` is a condition on the labelled rows.  The sample is the rows with
-    the smallest hashes of their ids, so it is the same in every run.
+    the smallest hashes of their ids, so it is the same in every run.  Texts of over
+    ``LONGEST_SAMPLE`` characters are left out of it, which bounds its size.
     """
     marked = labels.filter(learn_from).filter(F.col("quality").isin(0, 1)).select(F.col(id_column).alias("id"), "quality")
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
@@ -131,7 +158,7 @@ def train_quality(
         part = marked.filter(F.col("quality") == quality).orderBy(F.xxhash64("id"), "id").limit(sample // 2)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = sorted(((r["id"], r["text"], r["quality"]) for r in texts.join(chosen, "id").collect()), key=str)
+    rows = sorted(((r["id"], r["text"], r["quality"]) for r in texts.filter(F.length("text") <= LONGEST_SAMPLE).join(chosen, "id").collect()), key=str)
     network = ByteNetwork()
     if rows:
         network.fit([r[1] for r in rows], [r[2] for r in rows])
