@@ -156,3 +156,14 @@ PROPERTY_NULL_PROFILE_SQL = NETWORK + "\n" + "\nUNION ALL\n".join(
     + [_PROFILE.format(label="categories", p="category", table="category_v")]
     + [_PROFILE.format(label="contains", p=p, table="contains_e") for p in ("comment", "qty", "unit")]
 )
+
+INGREDIENT_SUBSTITUTES_SQL = NETWORK + """,
+basket AS (
+    SELECT src, list_sort(list(substr(dst, strpos(dst, ':') + 1))) AS items FROM contains_e GROUP BY src HAVING count(*) >= 4
+),
+member AS (SELECT src, items, unnest(items) AS name FROM basket),
+held AS (SELECT src, name, list_filter(items, lambda x: x <> name) AS context FROM member)
+SELECT a.name AS ingredient_a, b.name AS ingredient_b, count(DISTINCT a.context) AS n_contexts,
+       count(DISTINCT a.src) + count(DISTINCT b.src) AS n_recipes
+FROM held a JOIN held b ON a.context = b.context AND a.name < b.name GROUP BY a.name, b.name
+"""

@@ -10,10 +10,11 @@ ask the same questions of a loaded network.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.catalog import RECIPE_NETWORK, recipe_plan
 from linkloom.network import Network
-from linkloom.plans import algorithms, analytics, ingredients, related
+from linkloom.plans import algorithms, analytics, ingredients, learning, related
 from linkloom.session import new_work_dir
 from linkloom.sources.tables import read_table
 
@@ -134,3 +135,20 @@ def ingredient_consolidation(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_recipes(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_recipes(recipe_plan(spark, folder))
+
+
+def ingredient_substitutes(spark: SparkSession, folder: str) -> DataFrame:
+    return ingredients.ingredient_substitutes(recipe_plan(spark, folder))
+
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted ratings of every fifth recipe, learnt from the others."""
+    return learning.predict_ratings(recipe_plan(spark, folder), F.col("recipe_id") % 5 == 0)
+
+
+def ingredient_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.ingredient_vectors(recipe_plan(spark, folder))
+
+
+def recipe_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.cluster_recipes(recipe_plan(spark, folder))

@@ -146,3 +146,29 @@ def ingredient_rules(g, support_percent: int = 1, confidence_percent: int = 30)
     return rules.join(frequent.withColumnRenamed("name", "consequent"), "consequent").select(
         "antecedent", "consequent", "n_recipes", confidence.alias("confidence"), (confidence * n / F.col("n_single")).alias("lift")
     )
+
+
+# -------------------------------------------------------------- substitutes
+
+
+def ingredient_substitutes(g, min_ingredients: int = 4) -> DataFrame:
+    """Ingredients that replace each other: ``ingredient_a, ingredient_b, n_contexts, n_recipes``.
+
+    Two ingredients do so where two recipes are the same but for them; what the recipes share is
+    a context.  ``n_recipes`` counts the recipes that show it.  Recipes of fewer than
+    ``min_ingredients`` are too small to tell.  A set of ingredients is known by two
+    combined hashes, from which that of every smaller set follows without building it.
+    Recipes with equal sets are counted first, so copies of a recipe form no pairs.
+    """
+    hashes = {"h1": F.xxhash64("name"), "h2": F.xxhash64(F.lit("second"), "name")}
+    edges = persist(g.edges(CONTAINS).select("src", _name("dst").alias("name")).withColumns(hashes))
+    sets = edges.groupBy("src").agg(F.bit_xor("h1").alias("all1"), F.bit_xor("h2").alias("all2"), F.count(F.lit(1)).alias("size"))
+    sets = sets.filter(F.col("size") >= min_ingredients)
+    sets = sets.groupBy("all1", "all2", "size").agg(F.min("src").alias("src"), F.count(F.lit(1)).alias("n"))
+    context = [F.col("all1").bitwiseXOR(F.col("h1")).alias("rest1"), F.col("all2").bitwiseXOR(F.col("h2")).alias("rest2")]
+    held = persist(edges.join(sets, "src").select(*context, "size", "name", "n"))
+    other = held.withColumnsRenamed({"name": "ingredient_b", "n": "n_b"})
+    pairs = held.join(other, ["rest1", "rest2", "size"]).filter(F.col("name") < F.col("ingredient_b"))
+    return pairs.groupBy(F.col("name").alias("ingredient_a"), "ingredient_b").agg(
+        F.count(F.lit(1)).alias("n_contexts"), F.sum(F.col("n") + F.col("n_b")).alias("n_recipes")
+    )

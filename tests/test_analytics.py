@@ -24,6 +24,7 @@ CASES = [
     (q.recipe_card, sql.RECIPE_CARD_SQL),
     (q.vertex_properties_long, sql.VERTEX_PROPERTIES_LONG_SQL),
     (q.property_null_profile, sql.PROPERTY_NULL_PROFILE_SQL),
+    (q.ingredient_substitutes, sql.INGREDIENT_SUBSTITUTES_SQL),
 ]
 
 
