@@ -200,5 +200,6 @@ def top_matches(
 
     kept = "query_ids array<bigint>, queries binary, floors array<double>, places array<struct<cell: int, ring: int>>"
     sent = queries.mapInArrow(needed, kept).select("query_ids", "queries", "floors", F.inline("places"))
-    found = _solved(sent.join(blocks, ["cell", "ring"]), pivots, k)
+    # Packed vectors take far more memory than their files suggest, so they are never broadcast.
+    found = _solved(sent.join(blocks.hint("merge"), ["cell", "ring"]), pivots, k)
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
