@@ -36,7 +36,7 @@ def _table(packed: bytes) -> pa.Table:
 
 def _packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -118,9 +118,10 @@ def _search(queries: DataFrame, blocks: DataFrame, coder: Coder, count: int, k:
             for packed_queries, packed_vectors in zip(batch.column("queries"), batch.column("vectors")):
                 yield _meeting(_table(packed_queries.as_py()), _table(packed_vectors.as_py()), coder, k, same_label)
 
-    # Every block of queries meets every block of vectors; the copied queries are the small side.
+    # Every block of queries meets every block of vectors.  The copied queries grow faster than the rows
+    # and take far more memory than their files suggest, so neither side is ever broadcast.
     sent = queries.mapInArrow(pack, "queries binary").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    found = sent.join(blocks, "block").select("queries", "vectors").mapInArrow(
+    found = sent.join(blocks.hint("merge"), "block").select("queries", "vectors").mapInArrow(
         meet, "anchor_id bigint, positive_id bigint, positive_score bigint, id bigint, score bigint"
     )
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
@@ -203,7 +204,7 @@ def mine_hard_negatives(
     best = best.filter("score >= 0").select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
     low = F.expr(f"(positive_score * {percent[0]} + 99) div 100").alias("low")
     high = F.expr(f"(positive_score * {percent[1]}) div 100").alias("high")
-    second = persist(anchors.join(best, "anchor_id").select("anchor_id", "label", "vector", "positive_id", "positive_score", low, high))
+    second = persist(anchors.hint("merge").join(best, "anchor_id").select("anchor_id", "label", "vector", "positive_id", "positive_score", low, high))
     found = _search(second, blocks, coder, count, negatives, False)
     return found.select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")

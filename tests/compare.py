@@ -71,3 +71,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
     )
+
+
+def plan_text(df) -> str:
+    """The physical plan of a query, its result first and its sources last."""
+    return df._jdf.queryExecution().executedPlan().toString()

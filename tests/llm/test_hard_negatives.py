@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import hard_negatives
 from linkloom.llm.hard_negatives import Coder, mine_hard_negatives
+from tests.compare import plan_text
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, score string, rank int"
 
@@ -63,3 +64,9 @@ def test_bounds_hold_and_are_narrow():
         exact = x @ query
         assert (low <= exact).all() and (exact <= high).all()
         assert (high - low <= 0.5 * np.linalg.norm(query) * np.linalg.norm(x, axis=1) + 1e-6).all()
+
+
+def test_packed_vectors_are_never_broadcast(spark):
+    rows = [(i, [float(i % 7), 1.0], i % 3, None, None) for i in range(60)]
+    found = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
+    assert "BroadcastHashJoin" not in plan_text(found)
