@@ -39,7 +39,7 @@ def consolidate_ingredients(plan: LoadPlan, network: Network) -> DataFrame:
     accepted = conform_edges(plan.checked_edges(CONTAINS), plan.schema, CONTAINS).accepted
     # For each property the latest value with its order, so that edges can be merged once more.
     latest = [F.max(F.when(F.col(p).isNotNull(), F.struct("_order", p))).alias(p) for p in props]
-    edges = persist(accepted.groupBy("src", "dst").agg(*latest))
+    edges = persist(accepted.repartition("src", "dst").groupBy("src", "dst").agg(*latest))
 
     vertices = plan.vertices(INGREDIENT).select(F.col("incredient_name").alias("name"), F.lit(True).alias("has_vertex"))
     names = edges.select(_name("dst").alias("name"), F.lit(False).alias("has_vertex")).unionByName(vertices)
@@ -48,7 +48,7 @@ def consolidate_ingredients(plan: LoadPlan, network: Network) -> DataFrame:
     known = names.groupBy("folded").agg(F.max("has_vertex").alias("has_vertex"))
 
     renamed = edges.join(names.select(F.concat(F.lit(_PREFIX), "name").alias("dst"), "folded"), "dst")
-    merged = renamed.groupBy("src", "folded").agg(*[F.max(p)[p].alias(p) for p in props], F.count(F.lit(1)).alias("n_merged"))
+    merged = renamed.repartition("src", "folded").groupBy("src", "folded").agg(*[F.max(p)[p].alias(p) for p in props], F.count(F.lit(1)).alias("n_merged"))
     merged = persist(merged.join(known, "folded").withColumn("dst", vertex_id(INGREDIENT, F.col("folded"))))
 
     stored = known.filter("has_vertex").select(F.col("folded").alias("incredient_name"))
