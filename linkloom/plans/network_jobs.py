@@ -136,7 +136,7 @@ def edge_single(spark: SparkSession, folder: str) -> DataFrame:
     links = read_table(spark, folder, "recipe_ingredients")
     checked = check_edges(links, RECIPE_NETWORK, CONTAINS, "recipe_id", "incredient_name")
     accepted = conform_edges(checked, RECIPE_NETWORK, CONTAINS).accepted
-    merged = merge_latest(accepted, ["src", "dst"], list(CONTAINS_PROPERTIES))
+    merged = merge_latest(accepted.repartition("src", "dst"), ["src", "dst"], list(CONTAINS_PROPERTIES))
     return merged.select("src", "dst", F.lit(CONTAINS).alias("label"), *CONTAINS_PROPERTIES)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from linkloom.plans import network_jobs as jobs
 from linkloom.plans import network_sql as sql
-from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+from tests.compare import assert_same_rows, duckdb_rows, plan_text, spark_rows
 
 CASES = [
     (jobs.recipe_vertices, sql.RECIPE_VERTICES_SQL),
@@ -37,3 +37,14 @@ CASES = [
 def test_job_matches_reference(spark, request, folder_name, job, reference):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(spark_rows(job(spark, folder)), duckdb_rows(folder, reference))
+
+
+@pytest.mark.parametrize("job", [jobs.contains_edges, jobs.recipe_vertices, jobs.edge_single])
+def test_sources_are_moved_before_they_are_merged(spark, odd, job):
+    before_the_move = plan_text(job(spark, odd)).split("Exchange", 1)[1]
+    assert "Aggregate" not in before_the_move
+
+
+def test_stored_batches_are_moved_before_they_are_merged(spark, odd):
+    before_the_move = plan_text(jobs.edge_upsert(spark, odd)).split("Exchange", 1)[1]
+    assert "Aggregate" not in before_the_move
