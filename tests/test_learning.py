@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import recipe_plan
 from linkloom.plans.catalogue_queries import ingredient_embedding, rating_prediction
-from linkloom.plans.learning import cluster_recipes, ingredient_vectors, predict_ratings
+from linkloom.plans.learning import _recipe_profiles, cluster_recipes, ingredient_vectors, predict_ratings
+from tests.compare import plan_text
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
@@ -79,3 +80,10 @@ def test_clusters_are_tighter_than_random_ones(spark, odd):
         return sum(((points[groups == g] - points[groups == g].mean(axis=0)) ** 2).sum() for g in np.unique(groups))
 
     assert spread(clusters) < 0.95 * spread(np.random.default_rng(1).permutation(clusters))
+
+
+def test_edges_are_moved_before_they_become_profiles(spark):
+    edges = spark.createDataFrame([("recipe:1", 5, 10), ("recipe:1", 6, 20)], "src string, hash bigint, weight bigint")
+    profiles = _recipe_profiles(edges)
+    assert "Aggregate" not in plan_text(profiles).split("Exchange", 1)[1]
+    assert profiles.first()["n"] == 2
