@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.plans import algorithms, analytics
 from linkloom.functions.folding import fold_name
+from tests.compare import plan_text
 
 
 class NetworkView:
@@ -266,3 +267,13 @@ def test_connected_components_on_odd_tables(spark, odd):
     nodes = {r.id for label in ("recipe", "categories", "incredient") for r in g.vertices(label).select("id").collect()}
     nodes |= {a for a, _ in edges} | {b for _, b in edges}
     assert got == _union_find_components(sorted(nodes), edges)
+
+
+def test_equal_recipes_are_similar_to_each_other_and_to_the_same_ones(spark):
+    sets = {1: "abcdefgh", 2: "abcdefgh", 3: "abcdefgx", 4: "abcdefgx", 5: "klmnopqr", 6: "abc", 7: "abc"}
+    contains = [(f"recipe:{r}", f"incredient:{i}") for r, items in sets.items() for i in items]
+    found = analytics.recipe_similarity(NetworkView(spark, contains))
+    assert "bit_count" in plan_text(found) or "bit_count" in plan_text(found.select("n_shared"))
+    pairs = {(r["recipe_a"], r["recipe_b"]): (r["n_shared"], r["jaccard"]) for r in found.collect()}
+    equal, alike = (8, 1.0), (7, 7 / 9)
+    assert pairs == {(1, 2): equal, (3, 4): equal, (1, 3): alike, (1, 4): alike, (2, 3): alike, (2, 4): alike}
