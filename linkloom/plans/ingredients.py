@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Collection, Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +119,53 @@ def ingredient_amounts(g) -> DataFrame:
 
 # -------------------------------------------------------------------- rules
 
+SETS_AT_ONCE = 4096
+"""So many sets of ingredients are counted together, which bounds the memory it takes."""
+
+
+def _bitmaps(baskets: DataFrame, items: int) -> DataFrame:
+    """``bits``: for some thousand baskets at a time, one bit per basket for each of ``items`` ingredients."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("codes")
+            held = np.zeros((items, -(-len(column) // 64) * 64), bool)
+            held[column.flatten().to_numpy(), np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())] = True
+            yield pa.record_batch([pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())], names=["bits"])
+
+    return persist(baskets.mapInArrow(pack, "bits binary"))
+
+
+def _count_sets(bitmaps: DataFrame, items: int, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """In how many baskets each of some equally large sets of ingredients is."""
+    wanted = np.array(sets, np.int32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            for bits in batch.column("bits"):
+                held = np.frombuffer(bits.as_buffer(), np.uint64).reshape(items, -1)
+                for start in range(0, len(wanted), SETS_AT_ONCE):
+                    some = wanted[start : start + SETS_AT_ONCE]
+                    both = held[some[:, 0]]
+                    for codes in some.T[1:]:
+                        both &= held[codes]
+                    total[start : start + SETS_AT_ONCE] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        at = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["place", "n"])
+
+    counts = bitmaps.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    return {sets[r["place"]]: r["n"] for r in counts.collect()}
+
+
+def _larger_sets(sets: Collection[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets of one ingredient more, of which all sets of one less are among ``sets``."""
+    last: dict[tuple[int, ...], list[int]] = {}
+    for items in sorted(sets):
+        last.setdefault(items[:-1], []).append(items[-1])
+    larger = ((*start, a, b) for start, ends in last.items() for a, b in combinations(ends, 2))
+    return [items for items in larger if all(items[:k] + items[k + 1 :] in sets for k in range(len(items) - 2))]
+
 
 def ingredient_rules(g, support_percent: int = 1, confidence_percent: int = 30) -> DataFrame:
     """Rules "recipes with all of these also have that": ``antecedent, consequent, n_recipes, confidence, lift``.
@@ -122,28 +173,35 @@ def ingredient_rules(g, support_percent: int = 1, confidence_percent: int = 30)
     A rule holds in at least ``support_percent`` of the recipes and in at least
     ``confidence_percent`` of those with its antecedent, both limits included.  Rare
     ingredients can be in no rule, so only frequent ones are gathered for each recipe.
+    Sets are counted by size: a set can only be frequent if all smaller ones in it are.
+    Recipes are kept as one bit for each frequent ingredient, so counting a set reads few bytes,
+    and only the frequent sets, which are about as many as the rules, leave the tasks.
     """
     edges = persist(g.edges(CONTAINS).select("src", _name("dst").alias("name")))
-    n = edges.agg(F.count_distinct("src")).first()[0]
-    frequent = edges.groupBy("name").agg(F.count(F.lit(1)).alias("n_single")).filter(F.col("n_single") * 100 >= support_percent * n)
-    frequent = persist(frequent)
-    baskets = persist(edges.join(frequent, "name").groupBy("src").agg(F.collect_set("name").alias("items")))
-    n_baskets = baskets.count()
-    schema = "antecedent array<string>, consequent string, n_recipes bigint, confidence double, lift double"
-    if not n_baskets:
-        return edges.sparkSession.createDataFrame([], schema)
-    # Limits a little lower than asked for, so that rounding loses nothing; the exact ones follow.
-    least = max(-(-support_percent * n // 100) - 0.5, 0.5) / n_baskets
-    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence_percent / 100 - 1e-9).fit(baskets)
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        F.round(F.col("support") * n_baskets).cast("bigint").alias("n_recipes"),
-        F.round(F.col("support") * n_baskets / F.col("confidence")).cast("bigint").alias("n_antecedent"),
-    )
+    spark, n = edges.sparkSession, edges.agg(F.count_distinct("src")).first()[0]
+    is_frequent = F.col("n_single") * 100 >= support_percent * n
+    frequent = edges.groupBy("name").agg(F.count(F.lit(1)).alias("n_single")).filter(is_frequent).orderBy("name").collect()
+    if not frequent:
+        return spark.createDataFrame([], "antecedent array<string>, consequent string, n_recipes bigint, confidence double, lift double")
+    names = [r["name"] for r in frequent]
+    codes = spark.createDataFrame(list(enumerate(names)), "code int, name string")
+    baskets = edges.join(F.broadcast(codes), "name").groupBy("src").agg(F.collect_list("code").alias("codes"))
+    bitmaps = _bitmaps(baskets.select("codes"), len(names))
+    level = {(code,): r["n_single"] for code, r in enumerate(frequent)}
+    found = dict(level)
+    while larger := _larger_sets(level):
+        level = {items: k for items, k in _count_sets(bitmaps, len(names), larger).items() if k * 100 >= support_percent * n}
+        found |= level
+
+    rows = [([names[code] for code in items], k) for items, k in found.items()]
+    sets = persist(spark.createDataFrame(rows, "items array<string>, n_recipes bigint"))
+    rules = sets.filter(F.size("items") > 1).select("items", "n_recipes", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    rules = rules.join(sets.select(F.col("items").alias("antecedent"), F.col("n_recipes").alias("n_antecedent")), "antecedent")
     rules = rules.filter(F.col("n_recipes") * 100 >= F.col("n_antecedent") * confidence_percent)
+    single = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("n_recipes").alias("n_single"))
     confidence = F.col("n_recipes") / F.col("n_antecedent")
-    return rules.join(frequent.withColumnRenamed("name", "consequent"), "consequent").select(
+    return rules.join(single, "consequent").select(
         "antecedent", "consequent", "n_recipes", confidence.alias("confidence"), (confidence * n / F.col("n_single")).alias("lift")
     )
 

@@ -12,6 +12,7 @@ from linkloom.catalog import RECIPE_LOAD, RECIPE_NETWORK, recipe_plan, source_ta
 from linkloom.functions.folding import fold_name
 from linkloom.network import Network
 from linkloom.plans import catalogue_queries as q
+from linkloom.plans import ingredients
 from linkloom.plans.ingredients import UNITS, amount, consolidate_ingredients, ingredient_amounts, ingredient_rules
 from linkloom.plans.load import LoadPlan
 from linkloom.plans.refresh import refresh_network
@@ -100,6 +101,15 @@ def test_rules_include_both_limits(spark):
     assert ingredient_rules(_Edges(df.limit(0))).count() == 0
 
 
+def test_sets_are_counted_over_all_bitmaps(spark):
+    """Recipes are counted as bits, a bounded number of them at a time, and the counts are added up."""
+    baskets = spark.range(0, 25000, 1, 2).selectExpr("filter(array(0, 1, 2), k -> id % (k + 2) = 0) codes")
+    bitmaps = ingredients._bitmaps(baskets, 3)
+    assert bitmaps.count() > 2 and bitmaps.selectExpr("max(length(bits))").first()[0] <= 3 * 1256
+    counts = ingredients._count_sets(bitmaps, 3, [(0, 1), (0, 2), (1, 2)])
+    assert counts == {(0, 1): len(range(0, 25000, 6)), (0, 2): len(range(0, 25000, 4)), (1, 2): len(range(0, 25000, 12))}
+
+
 def test_consolidation(spark, odd, edges):
     plan, network = recipe_plan(spark, odd), Network(spark, new_work_dir(spark, "merged"), "n", RECIPE_NETWORK)
     found = {(r["src"], r["dst"]): tuple(r[c] for c in ("comment", "qty", "unit", "n_merged", "has_vertex")) for r in consolidate_ingredients(plan, network).collect()}
