@@ -87,3 +87,16 @@ def test_edges_are_moved_before_they_become_profiles(spark):
     profiles = _recipe_profiles(edges)
     assert "Aggregate" not in plan_text(profiles).split("Exchange", 1)[1]
     assert profiles.first()["n"] == 2
+
+
+def test_recipe_profiles_add_up_directions(spark):
+    """Each bit of an ingredient's hash adds or takes away its weight; the sums are made a recipe at a time, not a column at a time."""
+    rows = [(f"recipe:{k % 40}", (k * 0x9E3779B97F4A7C15 + 1) % 2**64 - 2**63, k % 7 + 1) for k in range(300)]
+    profiles = _recipe_profiles(spark.createDataFrame(rows, "src string, hash bigint, weight bigint"))
+    assert "sum(" not in plan_text(profiles)
+    found = {r["src"]: (r["profile"], r["n"]) for r in profiles.collect()}
+    expected = {}
+    for src in {r[0] for r in rows}:
+        own = [r[1:] for r in rows if r[0] == src]
+        expected[src] = ([sum(w if h >> bit & 1 else -w for h, w in own) for bit in range(64)], len(own))
+    assert found == expected
