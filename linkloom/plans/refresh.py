@@ -37,12 +37,15 @@ def refresh_network(network: Network, plan: LoadPlan) -> DataFrame:
 
 
 def _changes(before: DataFrame, after: DataFrame, keys: list[str], label: str) -> DataFrame:
+    # A 64-bit hash of a row's values stands for them, so the values themselves are not moved. Nulls leave a hash
+    # as it is, so where they stand is hashed as well.
     rest = [F.col(c) for c in before.columns if c not in keys]  # the label at least
-    old, new = before.select(*keys, F.struct(*rest).alias("old")), after.select(*keys, F.struct(*rest).alias("new"))
+    state = F.xxhash64(*rest, *[c.isNull() for c in rest])
+    old, new = before.select(*keys, state.alias("old")), after.select(*keys, state.alias("new"))
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+        .when(F.col("old") != F.col("new"), "changed")
     )
     found = old.join(new, keys, "full_outer").withColumn("change", change).filter(F.col("change").isNotNull())
     ends = [(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in ("id", "src", "dst")]

@@ -15,8 +15,9 @@ from linkloom.plans import catalogue_queries as q
 from linkloom.plans import ingredients
 from linkloom.plans.ingredients import UNITS, amount, consolidate_ingredients, ingredient_amounts, ingredient_rules
 from linkloom.plans.load import LoadPlan
-from linkloom.plans.refresh import refresh_network
+from linkloom.plans.refresh import _changes, refresh_network
 from linkloom.session import new_work_dir
+from tests.compare import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +144,12 @@ def test_refresh_removes_and_empties(spark, odd):
     assert changes == expected | {k: "changed" for k in old.keys() & new.keys() if old[k] != new[k]}
     assert state(network) == new
     assert refresh_network(network, second).count() == 0
+
+
+def test_refresh_compares_rows_by_hash(spark):
+    rows = [[(1, None, "a")], [(1, "a", None)]]  # a value moves to the property beside it
+    before, after = (spark.createDataFrame(r, "id long, title string, descr string") for r in rows)
+    changes = _changes(before, after, ["id"], "recipe")
+    assert "struct(" not in plan_text(changes)
+    assert [r["change"] for r in changes.collect()] == ["changed"]
+    assert _changes(before, before, ["id"], "recipe").isEmpty()

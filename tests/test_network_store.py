@@ -215,3 +215,11 @@ def test_replace_leaves_nothing_of_the_old_state(spark):
     store.replace("vertices", "categories", _category_rows(spark, (2, None), (3, "c")))
     assert _names(store) == {2: None, 3: "c"}
     assert {r.category_id for r in old.collect()} == {1, 2}  # a reader that began before sees the old state
+
+
+def test_batches_are_stored_with_zstd(spark):
+    g = _network(spark)
+    _upsert_categories(g, _categories(spark, [(1, "a")]))
+    folder = f"{g.label_path('vertices', 'categories')}/batch=0".removeprefix("file:")
+    files = [name for name in os.listdir(folder) if name.endswith(".parquet")]
+    assert files and all(".zstd." in name for name in files)
