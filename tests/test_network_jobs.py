@@ -2,8 +2,11 @@
 
 import pytest
 
+from linkloom.catalog import recipe_plan
+from linkloom.plans import analytics
 from linkloom.plans import network_jobs as jobs
 from linkloom.plans import network_sql as sql
+from linkloom.session import shuffle_parts
 from tests.compare import assert_same_rows, duckdb_rows, plan_text, spark_rows
 
 CASES = [
@@ -48,3 +51,9 @@ def test_sources_are_moved_before_they_are_merged(spark, odd, job):
 def test_stored_batches_are_moved_before_they_are_merged(spark, odd):
     before_the_move = plan_text(jobs.edge_upsert(spark, odd)).split("Exchange", 1)[1]
     assert "Aggregate" not in before_the_move
+
+
+@pytest.mark.parametrize("question", [analytics.category_top_ingredients])
+def test_questions_on_links_keep_all_parts(spark, odd, question):
+    parts = shuffle_parts(spark)
+    assert f", {parts}), REPARTITION_BY_NUM" in plan_text(question(recipe_plan(spark, odd)))
