@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkloom.catalog import recipe_plan
+from linkloom.catalog import CONTAINS, recipe_plan
 from linkloom.plans import analytics
 from linkloom.plans import network_jobs as jobs
 from linkloom.plans import network_sql as sql
@@ -53,7 +53,11 @@ def test_stored_batches_are_moved_before_they_are_merged(spark, odd):
     assert "Aggregate" not in before_the_move
 
 
-@pytest.mark.parametrize("question", [analytics.category_top_ingredients])
+def test_edges_of_a_view_are_merged_in_all_parts(spark, odd):
+    assert recipe_plan(spark, odd).edges(CONTAINS).rdd.getNumPartitions() == shuffle_parts(spark)
+
+
+@pytest.mark.parametrize("question", [analytics.category_top_ingredients, analytics.recipe_neighbors])
 def test_questions_on_links_keep_all_parts(spark, odd, question):
     parts = shuffle_parts(spark)
     assert f", {parts}), REPARTITION_BY_NUM" in plan_text(question(recipe_plan(spark, odd)))
