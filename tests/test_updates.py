@@ -48,3 +48,16 @@ def test_late_files_after_an_early_one_with_the_greatest_name(spark, n):
     counts = {a: sum(other > a and u < t for other, u in arrivals) for a, t in arrivals}
     found = {r.file_name: r.overtaken_by for r in updates.late_file_report(spark, folder).collect()}
     assert found == {name: k for name, k in counts.items() if k}
+
+
+def test_monthly_updates_are_parsed_once(spark, sf_small, monkeypatch):
+    parsed = []
+
+    def apply(network, lines):
+        parsed.append("reason" in lines.columns)
+        return apply_update_batch(network, lines)
+
+    apply_update_batch = updates.apply_update_batch
+    monkeypatch.setattr(updates, "apply_update_batch", apply)
+    updates.recipe_history(spark, sf_small)
+    assert parsed and all(parsed)
