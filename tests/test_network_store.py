@@ -106,6 +106,24 @@ def test_load_twice_equals_once(spark, sf_small):
     assert sorted(map(tuple, network.edges("contains").collect())) == once
 
 
+def _halves_stored_together(stored, key):
+    """How many stored files hold keys both below and from 100 on."""
+    sides = stored.groupBy(F.input_file_name()).agg(F.count_distinct(key >= 100).alias("sides"))
+    return sides.filter("sides > 1").count()
+
+
+def test_load_moves_only_vertices_with_repeated_keys(spark, sf_small):
+    """Two source parts with recipes of their own: each is stored from where it was read."""
+    tables = source_tables(spark, sf_small)
+    row = [F.col("id").alias("recipe_id"), *[F.lit(None).cast(t).alias(c) for c, t in tables["recipes"].dtypes[1:]]]
+    tables["recipes"] = spark.range(0, 200, numPartitions=2).select(*row)
+    network = Network(spark, new_work_dir(spark, "test-moves"), "g", RECIPE_NETWORK)
+    load_network(network, LoadPlan(RECIPE_LOAD, tables))
+    stored = network.vertices("recipe")
+    assert stored.count() == 200
+    assert _halves_stored_together(stored, F.col("recipe_id")) == 0
+
+
 def test_schema_check_stops_load_before_reading(spark, sf_small):
     assert {r.status for r in source_schema_check(spark, sf_small).collect()} == {"ok"}
     tables = source_tables(spark, sf_small)

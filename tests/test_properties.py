@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECIPE_NETWORK, RECIPE_LOAD, source_tables
 from linkloom.functions.ids import integer_key_from_text, vertex_id
 from linkloom.network import Network
-from linkloom.operators.merge import merge_latest
+from linkloom.operators import merge
+from linkloom.operators.merge import merge_latest, merge_repeated
 from linkloom.plans.load import LoadPlan, load_network
 from linkloom.session import new_work_dir
 
@@ -78,6 +79,16 @@ def test_merge_ignores_input_order_and_partitioning(spark, data, rnd):
     assert {r.k: (r.p, r.q) for r in a.collect()} == expected
 
 
+@pytest.mark.parametrize("places", [merge.PLACES, 64])
+def test_merging_repeated_keys_gives_the_rows_of_a_full_merge(spark, monkeypatch, places):
+    monkeypatch.setattr(merge, "PLACES", places)  # with few places most keys share one
+    data = [(k, o, None if (k + o) % 3 else f"p{o}", f"q{k}") for k in range(300) for o in range(1 + (k % 10 == 0) * 2)]
+    df = spark.createDataFrame([*data, data[0]], "k int, o int, p string, q string").repartition(3)
+    expected = merge_latest(df, ["k"], ["p", "q"], ["o"])
+    found = merge_repeated(df, ["k"], ["p", "q"], ["o"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
