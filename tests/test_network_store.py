@@ -124,6 +124,19 @@ def test_load_moves_only_vertices_with_repeated_keys(spark, sf_small):
     assert _halves_stored_together(stored, F.col("recipe_id")) == 0
 
 
+def test_load_moves_only_edges_with_repeated_ends(spark, sf_small):
+    tables = source_tables(spark, sf_small)
+    number = F.col("id").cast("string")
+    row = {"line_no": F.col("id"), "recipe_id": number, "incredient_name": F.lit("salt"), "comment": number}
+    links = spark.range(0, 200, numPartitions=2)
+    tables["recipe_ingredients"] = links.select(*[row.get(c, F.lit(None).cast("string")).alias(c) for c in tables["recipe_ingredients"].columns])
+    network = Network(spark, new_work_dir(spark, "test-moves"), "g", RECIPE_NETWORK)
+    load_network(network, LoadPlan(RECIPE_LOAD, tables))
+    stored = network.edges("contains")
+    assert stored.count() == 200
+    assert _halves_stored_together(stored, F.col("comment").cast("int")) == 0
+
+
 def test_schema_check_stops_load_before_reading(spark, sf_small):
     assert {r.status for r in source_schema_check(spark, sf_small).collect()} == {"ok"}
     tables = source_tables(spark, sf_small)
